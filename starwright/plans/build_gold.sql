@@ -1,0 +1,7 @@
+-- uses: silver_layer gold_layer
+SELECT 'dim_customer' AS "table", count(*) AS rows FROM g_dim_customer
+UNION ALL SELECT 'dim_seller', count(*) FROM g_dim_seller
+UNION ALL SELECT 'dim_product', count(*) FROM g_dim_product
+UNION ALL SELECT 'dim_date', count(*) FROM g_dim_date
+UNION ALL SELECT 'fact_sales', count(*) FROM g_fact_sales
+UNION ALL SELECT 'fact_orders', count(*) FROM g_fact_orders

@@ -1,0 +1,10 @@
+-- uses: silver_layer
+SELECT 'quarantine' AS "table", count(*) AS rows FROM s_ledger
+UNION ALL SELECT 'orders', count(*) FROM s_orders
+UNION ALL SELECT 'order_items', count(*) FROM s_order_items
+UNION ALL SELECT 'payments', count(*) FROM s_payments
+UNION ALL SELECT 'reviews', count(*) FROM s_reviews
+UNION ALL SELECT 'products', count(*) FROM s_products
+UNION ALL SELECT 'geolocation', count(*) FROM s_geolocation
+UNION ALL SELECT 'customers', count(*) FROM s_customers
+UNION ALL SELECT 'sellers', count(*) FROM s_sellers

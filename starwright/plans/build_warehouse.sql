@@ -1,0 +1,72 @@
+-- uses: silver_layer gold_layer
+WITH counts AS (
+    SELECT 1 AS check_no, 'silver.orders: order_id is unique' AS "check", 'silver' AS layer, 'error' AS severity,
+           (SELECT count(*) FROM (SELECT order_id FROM s_orders GROUP BY order_id HAVING count(*) > 1)) AS n
+    UNION ALL SELECT 2, 'silver.order_items: order_id, order_item_id is unique', 'silver', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM s_order_items GROUP BY order_id, order_item_id HAVING count(*) > 1))
+    UNION ALL SELECT 3, 'silver.reviews: order_id is unique', 'silver', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM s_reviews GROUP BY order_id HAVING count(*) > 1))
+    UNION ALL SELECT 4, 'silver.products: product_id is unique', 'silver', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM s_products GROUP BY product_id HAVING count(*) > 1))
+    UNION ALL SELECT 5, 'silver.orders.purchased_at is not null', 'silver', 'error',
+           (SELECT count(*) FROM s_orders WHERE purchased_at IS NULL)
+    UNION ALL SELECT 6, 'silver.products.category is not null', 'silver', 'error',
+           (SELECT count(*) FROM s_products WHERE category IS NULL)
+    UNION ALL SELECT 7, 'order_status has an accepted value', 'silver', 'error',
+           (SELECT count(*) FROM s_orders WHERE order_status NOT IN
+               ('delivered', 'shipped', 'canceled', 'unavailable', 'invoiced', 'processing', 'created', 'approved'))
+    UNION ALL SELECT 8, 'item price is positive', 'silver', 'error',
+           (SELECT count(*) FROM s_order_items WHERE price <= 0)
+    UNION ALL SELECT 9, 'review score is between 1 and 5', 'silver', 'error',
+           (SELECT count(*) FROM s_reviews WHERE review_score NOT BETWEEN 1 AND 5)
+    UNION ALL SELECT 10, 'delivery is not before purchase', 'silver', 'error',
+           (SELECT count(*) FROM s_orders WHERE delivered_at < purchased_at)
+    UNION ALL SELECT 11, 'delivered orders have a delivery date', 'silver', 'error',
+           (SELECT count(*) FROM s_orders WHERE order_status = 'delivered' AND delivered_at IS NULL)
+    UNION ALL SELECT 12, 'geolocation points are inside Brazil', 'silver', 'error',
+           (SELECT count(*) FROM s_geolocation WHERE lat NOT BETWEEN -34 AND 6 OR lng NOT BETWEEN -74 AND -34)
+    UNION ALL SELECT 13, 'customer zip has a known location', 'silver', 'warn',
+           (SELECT count(DISTINCT coalesce(c.zip_prefix, '<null>')) FROM s_customers c
+            WHERE NOT EXISTS (SELECT 1 FROM s_geolocation g WHERE g.zip_prefix = c.zip_prefix))
+    UNION ALL SELECT 14, 'gold.dim_customer: customer_key is unique', 'gold', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM g_dim_customer GROUP BY customer_key HAVING count(*) > 1))
+    UNION ALL SELECT 15, 'gold.dim_customer: customer_unique_id is unique', 'gold', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM g_dim_customer GROUP BY customer_unique_id HAVING count(*) > 1))
+    UNION ALL SELECT 16, 'gold.dim_product: product_key is unique', 'gold', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM g_dim_product GROUP BY product_key HAVING count(*) > 1))
+    UNION ALL SELECT 17, 'gold.dim_seller: seller_key is unique', 'gold', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM g_dim_seller GROUP BY seller_key HAVING count(*) > 1))
+    UNION ALL SELECT 18, 'gold.dim_date: date_key is unique', 'gold', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM g_dim_date GROUP BY date_key HAVING count(*) > 1))
+    UNION ALL SELECT 19, 'gold.fact_sales: order_id, order_item_id is unique', 'gold', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM g_fact_sales GROUP BY order_id, order_item_id HAVING count(*) > 1))
+    UNION ALL SELECT 20, 'gold.fact_orders: order_id is unique', 'gold', 'error',
+           (SELECT count(*) FROM (SELECT 1 FROM g_fact_orders GROUP BY order_id HAVING count(*) > 1))
+    UNION ALL SELECT 21, 'gold.fact_sales.customer_key exists in gold.dim_customer', 'gold', 'error',
+           (SELECT count(*) FROM g_fact_sales f WHERE NOT EXISTS
+               (SELECT 1 FROM g_dim_customer d WHERE d.customer_key = f.customer_key))
+    UNION ALL SELECT 22, 'gold.fact_sales.seller_key exists in gold.dim_seller', 'gold', 'error',
+           (SELECT count(*) FROM g_fact_sales f WHERE NOT EXISTS
+               (SELECT 1 FROM g_dim_seller d WHERE d.seller_key = f.seller_key))
+    UNION ALL SELECT 23, 'gold.fact_sales.product_key exists in gold.dim_product', 'gold', 'error',
+           (SELECT count(*) FROM g_fact_sales f WHERE NOT EXISTS
+               (SELECT 1 FROM g_dim_product d WHERE d.product_key = f.product_key))
+    UNION ALL SELECT 24, 'fact_sales.purchase_date_key exists in gold.dim_date', 'gold', 'error',
+           (SELECT count(*) FROM g_fact_sales f WHERE NOT EXISTS
+               (SELECT 1 FROM g_dim_date d WHERE d.date_key = f.purchase_date_key))
+    UNION ALL SELECT 25, 'every clean order reaches fact_orders', 'reconciliation', 'error',
+           (SELECT count(*) FROM s_orders o WHERE NOT EXISTS
+               (SELECT 1 FROM g_fact_orders f WHERE f.order_id = o.order_id))
+    UNION ALL SELECT 26, 'item revenue reconciles silver -> gold', 'reconciliation', 'error',
+           (SELECT count(*) FROM (SELECT sum(price) AS s FROM s_order_items), (SELECT sum(price) AS g FROM g_fact_sales)
+            WHERE s <> g)
+    UNION ALL SELECT 27, 'bronze orders = silver orders + quarantined', 'reconciliation', 'error',
+           (SELECT count(*) FROM (SELECT count(*) AS b FROM shop_orders), (SELECT count(*) AS s FROM s_orders),
+                (SELECT count(*) AS q FROM s_ledger WHERE source_table = 'orders') WHERE b <> s + q)
+    UNION ALL SELECT 28, 'payment total matches items + freight (within 1 BRL)', 'reconciliation', 'warn',
+           (SELECT count(*) FROM g_fact_orders WHERE items > 0 AND payment_value IS NOT NULL
+                AND abs(payment_value - (items_value + freight_value)) > 1)
+)
+SELECT CAST(check_no AS INTEGER) AS check_no, "check", layer, severity, CAST(n AS BIGINT) AS failing_rows,
+       n = 0 AS passed
+FROM counts ORDER BY check_no

@@ -1,0 +1,7 @@
+-- uses: silver_layer gold_layer
+SELECT d.year_month, p.category, count(DISTINCT f.order_id) AS orders, count(*) AS items,
+       sum(f.price) AS revenue
+FROM g_fact_sales f JOIN g_dim_date d ON f.purchase_date_key = d.date_key
+JOIN g_dim_product p ON f.product_key = p.product_key
+WHERE f.order_status NOT IN ('canceled', 'unavailable')
+GROUP BY d.year_month, p.category

@@ -1,0 +1,2 @@
+-- uses: silver_layer
+SELECT * FROM s_customers

@@ -1,0 +1,5 @@
+-- uses: silver_layer gold_layer
+SELECT c.customer_unique_id, count(DISTINCT c.zip_prefix) AS zips, count(*) AS rows,
+       any_value(d.zip_prefix) AS kept_zip
+FROM s_customers c JOIN g_dim_customer d ON c.customer_unique_id = d.customer_unique_id
+GROUP BY c.customer_unique_id HAVING count(DISTINCT c.zip_prefix) >= 2

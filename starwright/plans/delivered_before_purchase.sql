@@ -1,0 +1,2 @@
+-- uses: silver_layer
+SELECT order_id, purchased_at, delivered_at FROM s_orders WHERE delivered_at < purchased_at

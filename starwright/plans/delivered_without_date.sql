@@ -1,0 +1,6 @@
+-- uses: silver_layer
+SELECT o.order_id, o.order_status AS raw_status
+FROM shop_orders o
+WHERE (o.order_id IS NULL OR o.order_id NOT IN (SELECT order_id FROM s_rejected_orders))
+  AND lower(regexp_replace(o.order_status, '^\p{Zs}+|\p{Zs}+$', '', 'g')) = 'delivered'
+  AND o.order_delivered_customer_date IS NULL

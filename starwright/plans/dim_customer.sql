@@ -1,0 +1,2 @@
+-- uses: silver_layer gold_layer
+SELECT * FROM g_dim_customer

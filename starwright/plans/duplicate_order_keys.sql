@@ -1,0 +1,2 @@
+-- uses: silver_layer
+SELECT order_id, count(*) AS rows FROM s_orders GROUP BY order_id HAVING count(*) > 1

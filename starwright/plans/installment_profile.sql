@@ -1,0 +1,4 @@
+-- uses: silver_layer
+SELECT payment_type, payment_installments, count(*) AS payments, count(DISTINCT order_id) AS orders,
+       sum(payment_value) AS value
+FROM s_payments GROUP BY 1, 2

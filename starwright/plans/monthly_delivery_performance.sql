@@ -1,0 +1,5 @@
+-- uses: silver_layer gold_layer
+SELECT strftime(purchased_at, '%Y-%m') AS year_month, count(*) AS delivered_orders,
+       avg(delivery_days) AS avg_delivery_days, avg(promised_days) AS avg_promised_days,
+       avg(CAST(is_late AS INTEGER)) AS late_rate, avg(review_score) AS avg_review
+FROM g_fact_orders WHERE order_status = 'delivered' AND delivery_days IS NOT NULL GROUP BY 1

@@ -1,0 +1,5 @@
+-- uses: silver_layer
+SELECT r.order_id, count(*) AS reviews, count(DISTINCT r.review_score) AS scores,
+       any_value(k.review_id) AS kept_review_id
+FROM order_reviews r LEFT JOIN s_reviews k ON r.order_id = k.order_id
+GROUP BY r.order_id HAVING count(*) >= 2

@@ -1,0 +1,5 @@
+-- uses: silver_layer gold_layer
+SELECT b AS bronze_orders, s AS silver_orders, q AS quarantined_orders
+FROM (SELECT count(*) AS b FROM shop_orders), (SELECT count(*) AS s FROM s_orders),
+     (SELECT count(*) AS q FROM s_ledger WHERE source_table = 'orders')
+WHERE b <> s + q

@@ -1,0 +1,4 @@
+-- uses: silver_layer gold_layer
+SELECT strftime(purchased_at, '%Y-%m') AS year_month, order_status, count(*) AS orders,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY strftime(purchased_at, '%Y-%m')) AS share_pct
+FROM g_fact_orders GROUP BY 1, 2

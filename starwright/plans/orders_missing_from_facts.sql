@@ -1,0 +1,3 @@
+-- uses: silver_layer gold_layer
+SELECT o.order_id, o.customer_id FROM s_orders o
+WHERE NOT EXISTS (SELECT 1 FROM g_fact_orders f WHERE f.order_id = o.order_id)

@@ -1,0 +1,2 @@
+-- uses: silver_layer
+SELECT order_id, order_status FROM s_orders WHERE purchased_at IS NULL

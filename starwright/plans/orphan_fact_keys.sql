@@ -1,0 +1,9 @@
+-- uses: silver_layer gold_layer
+SELECT order_id, order_item_id, 'customer_key' AS key_name, customer_key AS key_value FROM g_fact_sales
+WHERE customer_key IS NULL OR customer_key NOT IN (SELECT customer_key FROM g_dim_customer)
+UNION ALL SELECT order_id, order_item_id, 'seller_key', seller_key FROM g_fact_sales
+WHERE seller_key IS NULL OR seller_key NOT IN (SELECT seller_key FROM g_dim_seller)
+UNION ALL SELECT order_id, order_item_id, 'product_key', product_key FROM g_fact_sales
+WHERE product_key IS NULL OR product_key NOT IN (SELECT product_key FROM g_dim_product)
+UNION ALL SELECT order_id, order_item_id, 'purchase_date_key', CAST(purchase_date_key AS BIGINT) FROM g_fact_sales
+WHERE purchase_date_key IS NULL OR purchase_date_key NOT IN (SELECT date_key FROM g_dim_date)

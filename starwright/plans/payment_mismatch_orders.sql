@@ -1,0 +1,5 @@
+-- uses: silver_layer gold_layer
+SELECT order_id, payment_value, items_value, freight_value,
+       payment_value - items_value - freight_value AS difference
+FROM g_fact_orders
+WHERE items > 0 AND payment_value IS NOT NULL AND abs(payment_value - (items_value + freight_value)) > 1

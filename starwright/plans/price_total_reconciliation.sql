@@ -1,0 +1,4 @@
+-- uses: silver_layer gold_layer
+SELECT s AS silver_total, g AS gold_total
+FROM (SELECT sum(price) AS s FROM s_order_items), (SELECT sum(price) AS g FROM g_fact_sales)
+WHERE s <> g

@@ -1,0 +1,5 @@
+-- uses: silver_layer
+SELECT 'unknown_category' AS issue, count(*) FILTER (WHERE category = 'unknown') AS products FROM s_products
+UNION ALL SELECT 'no_weight', count(*) FILTER (WHERE weight_g IS NULL) FROM s_products
+UNION ALL SELECT 'zero_weight', count(*) FILTER (WHERE weight_g = 0) FROM s_products
+UNION ALL SELECT 'no_volume', count(*) FILTER (WHERE volume_cm3 IS NULL) FROM s_products

@@ -1,0 +1,6 @@
+-- uses: silver_layer
+SELECT source_table,
+       CASE source_table WHEN 'orders' THEN 'status delivered but no delivery date'
+                         ELSE 'unknown payment type (not_defined)' END AS reason,
+       count(*) AS records
+FROM s_ledger GROUP BY ALL

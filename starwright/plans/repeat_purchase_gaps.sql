@@ -1,0 +1,11 @@
+-- uses: silver_layer gold_layer
+WITH a AS (
+    SELECT customer_key, order_id, purchased_at,
+           lag(order_id) OVER w AS previous_order_id,
+           lag(purchased_at) OVER w AS prev_at
+    FROM g_fact_orders WHERE order_status NOT IN ('canceled', 'unavailable')
+    WINDOW w AS (PARTITION BY customer_key ORDER BY purchased_at, order_id)
+)
+SELECT customer_key, order_id, previous_order_id,
+       CAST(date_diff('day', CAST(prev_at AS DATE), CAST(purchased_at AS DATE)) AS INTEGER) AS gap_days
+FROM a WHERE previous_order_id IS NOT NULL

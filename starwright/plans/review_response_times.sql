@@ -1,0 +1,5 @@
+-- uses: silver_layer
+SELECT review_score, count(*) AS reviews,
+       avg((epoch_us(answered_at) - epoch_us(reviewed_at)) / 3.6e9) AS avg_hours,
+       max((epoch_us(answered_at) - epoch_us(reviewed_at)) / 3.6e9) AS max_hours
+FROM s_reviews WHERE answered_at IS NOT NULL AND reviewed_at IS NOT NULL GROUP BY review_score

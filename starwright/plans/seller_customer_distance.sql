@@ -1,0 +1,7 @@
+-- uses: silver_layer gold_layer
+SELECT f.order_id, f.order_item_id,
+       2 * 6371.0 * asin(sqrt(pow(sin(radians(c.lat - s.lat) / 2), 2)
+           + cos(radians(s.lat)) * cos(radians(c.lat)) * pow(sin(radians(c.lng - s.lng) / 2), 2))) AS distance_km
+FROM g_fact_sales f JOIN g_dim_seller s ON f.seller_key = s.seller_key
+JOIN g_dim_customer c ON f.customer_key = c.customer_key
+WHERE s.lat IS NOT NULL AND s.lng IS NOT NULL AND c.lat IS NOT NULL AND c.lng IS NOT NULL

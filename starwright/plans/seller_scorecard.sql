@@ -1,0 +1,6 @@
+-- uses: silver_layer gold_layer
+SELECT d.seller_id, d.state, count(DISTINCT f.order_id) AS orders, count(*) AS items,
+       sum(f.price) AS revenue, sum(f.freight_value) AS freight,
+       avg(f.review_score) AS avg_review, avg(CAST(f.is_late AS INTEGER)) AS late_rate
+FROM g_fact_sales f JOIN g_dim_seller d ON f.seller_key = d.seller_key
+WHERE f.order_status = 'delivered' GROUP BY d.seller_id, d.state

@@ -1,0 +1,5 @@
+-- uses: silver_layer
+SELECT s.zip_prefix, count(*) AS sellers
+FROM s_sellers s
+WHERE NOT EXISTS (SELECT 1 FROM s_geolocation g WHERE g.zip_prefix = s.zip_prefix)
+GROUP BY s.zip_prefix

@@ -1,0 +1,7 @@
+-- uses: silver_layer gold_layer
+SELECT s.state AS seller_state, c.state AS customer_state, count(DISTINCT f.order_id) AS orders,
+       count(*) AS items, avg(f.delivery_days) AS avg_delivery_days,
+       avg(CAST(f.is_late AS INTEGER)) AS late_rate
+FROM g_fact_sales f JOIN g_dim_seller s ON f.seller_key = s.seller_key
+JOIN g_dim_customer c ON f.customer_key = c.customer_key
+WHERE f.order_status = 'delivered' GROUP BY 1, 2

@@ -1,0 +1,9 @@
+-- uses: silver_layer gold_layer
+WITH s AS (
+    SELECT d.state, d.seller_id, sum(f.price) AS revenue
+    FROM g_fact_sales f JOIN g_dim_seller d ON f.seller_key = d.seller_key
+    WHERE f.order_status = 'delivered' GROUP BY d.seller_key, d.state, d.seller_id
+)
+SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY revenue DESC, seller_id) AS INTEGER) AS rank,
+       seller_id, revenue
+FROM s QUALIFY rank <= 3

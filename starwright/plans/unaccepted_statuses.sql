@@ -1,0 +1,3 @@
+-- uses: silver_layer
+SELECT order_id, order_status FROM s_orders
+WHERE order_status NOT IN ('delivered', 'shipped', 'canceled', 'unavailable', 'invoiced', 'processing', 'created', 'approved')

@@ -26,8 +26,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starwright.operators.quality import RESULT_SCHEMA, gate
+from starwright.operators.quality import gate
 from starwright.plans import gold as gold_plan
 from starwright.plans import reports as report_plan
 from starwright.plans import silver as silver_plan
@@ -175,9 +176,16 @@ def save_check_results(run: Run, results: DataFrame) -> DataFrame:
 
 
 def _result_struct():
-    from pyspark.sql.types import StructType
-
-    return StructType.fromDDL(RESULT_SCHEMA)
+    return T.StructType(
+        [
+            T.StructField("check_no", T.IntegerType()),
+            T.StructField("check", T.StringType()),
+            T.StructField("layer", T.StringType()),
+            T.StructField("severity", T.StringType()),
+            T.StructField("failing_rows", T.LongType()),
+            T.StructField("passed", T.BooleanType()),
+        ]
+    )
 
 
 def export_gold_tables(run: Run, gold: dict[str, DataFrame]) -> DataFrame:

@@ -1,0 +1,6 @@
+-- uses: silver_layer gold_layer
+SELECT CAST(d.day_of_week AS INTEGER) AS day_of_week, d.day_name, count(DISTINCT f.order_id) AS orders,
+       sum(f.item_total) AS revenue,
+       CAST(sum(f.item_total) AS DOUBLE) / count(DISTINCT f.order_id) AS avg_order_value
+FROM g_fact_sales f JOIN g_dim_date d ON f.purchase_date_key = d.date_key
+WHERE f.order_status NOT IN ('canceled', 'unavailable') GROUP BY 1, 2

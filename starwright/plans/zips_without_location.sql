@@ -1,0 +1,5 @@
+-- uses: silver_layer
+SELECT c.zip_prefix, count(*) AS customers
+FROM s_customers c
+WHERE NOT EXISTS (SELECT 1 FROM s_geolocation g WHERE g.zip_prefix = c.zip_prefix)
+GROUP BY c.zip_prefix
