@@ -71,16 +71,13 @@ def surviving_orders(orders: DataFrame) -> DataFrame:
 
     Every row whose id belongs to a quarantined row is removed, so a good
     duplicate of a rejected order goes too; rows with a NULL id stay.  The
-    rule is evaluated per id with one window over ``order_id`` instead of a
-    second scan plus anti join, and the result comes out hash-partitioned by
-    ``order_id`` for the joins that follow.
+    rejected ids are de-duplicated map-side before they are shuffled, and the
+    orders are removed with an anti join, so an id repeated on a large share
+    of the rows never gathers them into one task (adaptive execution splits
+    such a partition, or broadcasts the id set when it is small).
     """
-    rejected = F.max(_undelivered_rule().cast("int")).over(Window.partitionBy("order_id"))
-    return (
-        orders.withColumn("__rejected", rejected)
-        .where(F.col("order_id").isNull() | (F.coalesce(F.col("__rejected"), F.lit(0)) == 0))
-        .drop("__rejected")
-    )
+    rejected = orders.where(_undelivered_rule()).select("order_id").distinct()
+    return orders.join(rejected, "order_id", "left_anti").select(*orders.columns)
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:

@@ -23,9 +23,8 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    shared = session.conf.get("spark.checkpoint.dir", None)
+    session.sparkContext.setCheckpointDir(shared or os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
