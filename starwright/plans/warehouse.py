@@ -100,13 +100,19 @@ class Run:
         runs.write_table(df, path)
         return self.spark.read.parquet(path)
 
+    def store_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write several independent tables of ``layer`` concurrently."""
+        return runs.run_concurrently(
+            {name: (lambda n=name, df=df: self.store(layer, n, df)) for name, df in tables.items()}
+        )
+
     def table(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
 
 def load_bronze(run: Run, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the nine raw tables unchanged into bronze with lineage columns."""
-    return {name: run.store("bronze", name, with_lineage(df, run.run_time)) for name, df in raw.items()}
+    return run.store_all("bronze", {name: with_lineage(df, run.run_time) for name, df in raw.items()})
 
 
 def _without_lineage(df: DataFrame) -> DataFrame:
@@ -114,13 +120,15 @@ def _without_lineage(df: DataFrame) -> DataFrame:
 
 
 def build_silver(run: Run, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Write the ledger first, then the eight silver tables."""
+    """Write the quarantine ledger and the eight silver tables.
+
+    The tables depend only on bronze, so they are written concurrently; the
+    ledger and the silver orders apply the same rule to the same stored
+    bronze rows, so they agree whichever finishes first.
+    """
     raw = {name: _without_lineage(df) for name, df in bronze.items()}
     ledger = silver_plan.quarantine_ledger(raw["shop_orders"], raw["order_payments"], run.run_time)
-    stored = {"quarantine": run.store("silver", "quarantine", ledger)}
-    for name, df in silver_plan.silver_tables(raw).items():
-        stored[name] = run.store("silver", name, df)
-    return stored
+    return run.store_all("silver", {"quarantine": ledger, **silver_plan.silver_tables(raw)})
 
 
 def build_gold(
@@ -128,18 +136,19 @@ def build_gold(
     silver: dict[str, DataFrame],
     calendar: tuple[dt.date, dt.date] = (gold_plan.CALENDAR_START, gold_plan.CALENDAR_END),
 ) -> dict[str, DataFrame]:
-    """Write the dimensions, then the shared order measures (kept outside the
-    published gold folder), then both facts built from the stored pieces."""
+    """Write the four dimensions (concurrently), then the shared order
+    measures (kept outside the published gold folder), then both facts
+    (concurrently) built from the stored pieces."""
     s = silver
-    stored: dict[str, DataFrame] = {}
-    stored["dim_customer"] = run.store(
-        "gold", "dim_customer", gold_plan.dim_customer(s["customers"], s["geolocation"])
-    )
-    stored["dim_seller"] = run.store(
-        "gold", "dim_seller", gold_plan.dim_seller(s["sellers"], s["geolocation"])
+    stored = run.store_all(
+        "gold",
+        {
+            "dim_customer": gold_plan.dim_customer(s["customers"], s["geolocation"]),
+            "dim_seller": gold_plan.dim_seller(s["sellers"], s["geolocation"]),
+            "dim_product": gold_plan.dim_product(s["products"]),
+            "dim_date": gold_plan.dim_date(run.spark, *calendar),
+        },
     )
-    stored["dim_product"] = run.store("gold", "dim_product", gold_plan.dim_product(s["products"]))
-    stored["dim_date"] = run.store("gold", "dim_date", gold_plan.dim_date(run.spark, *calendar))
     measures = run.store(
         "work",
         "order_measures",
@@ -147,14 +156,13 @@ def build_gold(
             s["orders"], s["customers"], stored["dim_customer"], s["reviews"], s["payments"]
         ),
     )
-    stored["fact_sales"] = run.store(
-        "gold",
-        "fact_sales",
-        gold_plan.fact_sales(s["order_items"], measures, stored["dim_seller"], stored["dim_product"]),
-    )
-    stored["fact_orders"] = run.store(
-        "gold", "fact_orders", gold_plan.fact_orders(measures, s["order_items"])
-    )
+    facts = {
+        "fact_sales": gold_plan.fact_sales(
+            s["order_items"], measures, stored["dim_seller"], stored["dim_product"]
+        ),
+        "fact_orders": gold_plan.fact_orders(measures, s["order_items"]),
+    }
+    stored.update(run.store_all("gold", facts))
     return stored
 
 
@@ -192,11 +200,13 @@ def export_gold_tables(run: Run, gold: dict[str, DataFrame]) -> DataFrame:
     """Write each published gold table to ``<table>.parquet`` in this run's
     export folder and count the rows read back."""
     folder = f"{run.root.rstrip('/')}/exports/{run.run_id}"
-    written = {}
-    for name in gold_plan.GOLD_TABLES:
+
+    def export(name: str) -> DataFrame:
         path = f"{folder}/{name}.parquet"
         runs.write_table(gold[name], path)
-        written[name] = run.spark.read.parquet(path)
+        return run.spark.read.parquet(path)
+
+    written = runs.run_concurrently({n: (lambda n=n: export(n)) for n in gold_plan.GOLD_TABLES})
     return _count_rows(run.spark, written)
 
 
@@ -209,11 +219,14 @@ def publish_reports(
     """Write each report as one CSV file (header, quoted where needed, NULL
     empty, rows in report order) and count the data rows read back."""
     folder = f"{run.root.rstrip('/')}/reports/{run.run_id}"
-    written = {}
-    for name, df in report_plan.all_reports(gold, start, end).items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder}/{name}.csv"
         write_csv(df, path, single_file=True)
-        written[name] = read_csv(run.spark, path, df.schema)
+        return read_csv(run.spark, path, df.schema)
+
+    reports = report_plan.all_reports(gold, start, end)
+    written = runs.run_concurrently({n: (lambda n=n, df=df: write(n, df)) for n, df in reports.items()})
     return _count_rows(run.spark, written, label="report")
 
 

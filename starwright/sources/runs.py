@@ -13,11 +13,18 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _PUBLISHED = "_published"
+# Spark jobs submitted at once by ``run_concurrently``.
+CONCURRENT_JOBS = 8
+
+T = TypeVar("T")
 
 
 def new_run_id(run_time: dt.datetime) -> str:
@@ -53,6 +60,26 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def run_concurrently(actions: Mapping[str, Callable[[], T]], jobs: int = CONCURRENT_JOBS) -> dict[str, T]:
+    """Run independent Spark actions (table writes) at the same time.
+
+    Spark schedules jobs from several threads side by side, so while one
+    write is in its last few tasks the others keep the remaining cores busy;
+    on small tables, whose writes are a single task each, this is the
+    difference between one busy core and all of them.  Every action is
+    waited for; the first failure is raised after all have finished, so no
+    write is left running behind the caller.
+    """
+    if len(actions) <= 1 or jobs <= 1:
+        return {name: act() for name, act in actions.items()}
+    with ThreadPoolExecutor(max_workers=min(jobs, len(actions))) as pool:
+        futures = {name: pool.submit(act) for name, act in actions.items()}
+        errors = [f.exception() for f in futures.values() if f.exception() is not None]
+    if errors:
+        raise errors[0]
+    return {name: f.result() for name, f in futures.items()}
+
+
 def publish(spark: SparkSession, root: str, run_id: str, published_at: dt.datetime) -> None:
     """Append the publication record that makes ``run_id`` current."""
     record = spark.createDataFrame(
