@@ -20,7 +20,6 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "lineSep": "\n",
@@ -30,6 +29,12 @@ _CSV_OPTIONS = {
 }
 
 
+# The reader maps both an unquoted empty field and a quoted empty pair to the
+# null text unless the pair reads as a marker of its own; a NUL character never
+# occurs in the tables' text.
+_EMPTY_MARK = "\u0000"
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV under a new folder ``path``.
 
@@ -37,13 +42,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     small, already-aggregated reports whose row order matters.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**_CSV_OPTIONS).csv(path)
+    # An empty string is written as a quoted pair so it reads back apart from NULL.
+    out.write.mode("errorifexists").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with a header and cast each declared column by name."""
     text = (
         spark.read.options(**_CSV_OPTIONS)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("inferSchema", "false")
@@ -52,7 +59,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     cols = []
     for field in schema.fields:
         c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
+        if isinstance(field.dataType, T.StringType):
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        elif isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
             c = F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss"))
         cols.append(c.cast(field.dataType).alias(field.name))
     return text.select(*cols)
