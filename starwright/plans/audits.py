@@ -182,7 +182,7 @@ def untranslated_categories(products: DataFrame, translation: DataFrame) -> Data
         F.col("product_category_name").isNotNull()
         & ~F.col("product_category_name").isin(*CATEGORY_OVERRIDES)
     )
-    keys = F.broadcast(translation.select("product_category_name").distinct())
+    keys = translation.select("product_category_name").distinct()
     return (
         named.join(keys, "product_category_name", "left_anti")
         .groupBy(F.col("product_category_name").alias("category"))

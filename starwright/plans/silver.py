@@ -168,15 +168,14 @@ def category_overrides(name_col: str = "product_category_name"):
 def clean_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Silver products with an English category, fixed names and volume.
 
-    The translation is the fixed lookup of product categories (one row per
-    category, a few dozen rows whatever the data volume); it is broadcast,
-    which keeps the product table where it is.
+    The translation is the lookup of product categories.  Its size is not
+    forced: the planner broadcasts it when its measured size is under the
+    broadcast threshold (a few dozen rows in practice) and shuffles both
+    sides otherwise, so a larger lookup can never overload the executors.
     """
-    lookup = F.broadcast(
-        translation.select(
-            F.col("product_category_name").alias("__raw_category"),
-            F.col("product_category_name_english").alias("__english"),
-        )
+    lookup = translation.select(
+        F.col("product_category_name").alias("__raw_category"),
+        F.col("product_category_name_english").alias("__english"),
     )
     joined = products.join(
         lookup, products["product_category_name"] == lookup["__raw_category"], "left"
