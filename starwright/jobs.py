@@ -352,6 +352,15 @@ def weekday_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.weekday_revenue(g["fact_sales"], g["dim_date"])
 
 
+def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return insights.freight_share_by_category(g["fact_sales"], g["dim_product"])
+
+
+def basket_size_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.basket_size_mix(_gold(spark, raw_dir)["fact_orders"])
+
+
 def order_status_funnel(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.order_status_funnel(_gold(spark, raw_dir)["fact_orders"])
 

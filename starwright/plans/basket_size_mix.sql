@@ -1,0 +1,9 @@
+-- uses: silver_layer gold_layer
+SELECT CAST(items AS BIGINT) AS items, count(*) AS orders,
+       count(*) * 100.0 / sum(count(*)) OVER () AS orders_pct,
+       CAST(avg(items_value) AS DOUBLE) AS avg_items_value,
+       CAST(avg(freight_value) AS DOUBLE) AS avg_freight,
+       avg(review_score) AS avg_review
+FROM g_fact_orders
+WHERE order_status NOT IN ('canceled', 'unavailable')
+GROUP BY items

@@ -1,0 +1,8 @@
+-- uses: silver_layer gold_layer
+SELECT p.category, count(*) AS items, sum(f.price) AS revenue, sum(f.freight_value) AS freight,
+       CAST(sum(f.freight_value) AS DOUBLE) / CAST(sum(f.price) + sum(f.freight_value) AS DOUBLE) AS freight_share,
+       sum(CASE WHEN p.weight_g > 0 THEN f.freight_value END) * 1000.0
+         / sum(CASE WHEN p.weight_g > 0 THEN p.weight_g END) AS freight_per_kg
+FROM g_fact_sales f JOIN g_dim_product p ON f.product_key = p.product_key
+WHERE f.order_status = 'delivered'
+GROUP BY p.category

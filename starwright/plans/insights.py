@@ -251,3 +251,58 @@ def installment_profile(payments: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.sum("payment_value").alias("value"),
     )
+
+
+def freight_share_by_category(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Shipping cost per product category over delivered lines.
+
+    ``freight_share`` is freight over goods plus freight, as a fraction of
+    what buyers paid for the lines; ``freight_per_kg`` divides freight by the
+    weight of the lines whose product weight is known (NULL when none is).
+    Lines of every category are kept, 'unknown' included.
+    """
+    products = dim_product.select("product_key", "category", "weight_g")
+    lines = sales.where(delivered()).join(products, "product_key", "inner")
+    weighed = F.col("weight_g").isNotNull() & (F.col("weight_g") > 0)
+    per = lines.groupBy("category").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("price").alias("revenue"),
+        F.sum("freight_value").alias("freight"),
+        F.sum(F.when(weighed, F.col("freight_value"))).alias("__weighed_freight"),
+        F.sum(F.when(weighed, F.col("weight_g"))).alias("__weight_g"),
+    )
+    return per.select(
+        "category",
+        "items",
+        "revenue",
+        "freight",
+        (F.col("freight") / (F.col("revenue") + F.col("freight"))).cast("double").alias("freight_share"),
+        (F.col("__weighed_freight") * 1000.0 / F.col("__weight_g")).cast("double").alias("freight_per_kg"),
+    )
+
+
+def basket_size_mix(orders: DataFrame) -> DataFrame:
+    """Active orders grouped by how many lines they hold.
+
+    Per basket size: orders, their share of all active orders, mean goods
+    value, mean freight and mean review score (orders without a score are
+    left out of that mean).  Orders without any line form size 0.
+    """
+    scope = orders.where(active())
+    per = scope.groupBy(F.col("items").cast("bigint").alias("items")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg(F.col("items_value").cast("double")).alias("avg_items_value"),
+        F.avg(F.col("freight_value").cast("double")).alias("avg_freight"),
+        F.avg("review_score").alias("avg_review"),
+    )
+    # The total is a one-row aggregate, so broadcasting it is safe however
+    # many basket sizes there are.
+    total = F.broadcast(scope.agg(F.count(F.lit(1)).alias("__all")))
+    return per.crossJoin(total).select(
+        "items",
+        "orders",
+        (F.col("orders") * 100.0 / F.col("__all")).alias("orders_pct"),
+        "avg_items_value",
+        "avg_freight",
+        "avg_review",
+    )
