@@ -357,6 +357,10 @@ def freight_share_by_category(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.freight_share_by_category(g["fact_sales"], g["dim_product"])
 
 
+def seller_retention_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return insights.seller_retention_curve(_gold(spark, raw_dir)["fact_sales"])
+
+
 def basket_size_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.basket_size_mix(_gold(spark, raw_dir)["fact_orders"])
 

@@ -32,16 +32,18 @@ def _month_text(idx):
     return F.format_string("%04d-%02d", F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"))
 
 
-def cohort_retention_curve(orders: DataFrame) -> DataFrame:
-    """Share of each first-purchase cohort active in each later month, up to
-    the latest active month; months without activity are included as 0."""
-    months = orders.where(active()).select(
-        "customer_key", _month_index("purchased_at").alias("m")
-    ).distinct()
-    # Per person there is at most one row per month, so this window stays small.
-    tagged = months.withColumn("c", F.min("m").over(Window.partitionBy("customer_key")))
+def _activity_curve(months: DataFrame, who: str, newcomers: str) -> DataFrame:
+    """Shared shape of the cohort curves.
+
+    ``months`` holds distinct (``who``, month index ``m``) pairs.  Each member
+    joins the cohort of its first month; the curve counts, for every later
+    month up to the latest one seen, how many members of each cohort were
+    active then.  Months without activity are included as 0.
+    """
+    # Per member there is at most one row per month, so this window stays small.
+    tagged = months.withColumn("c", F.min("m").over(Window.partitionBy(who)))
     sizes = tagged.where(F.col("m") == F.col("c")).groupBy("c").agg(
-        F.count(F.lit(1)).alias("new_customers")
+        F.count(F.lit(1)).alias(newcomers)
     )
     activity = (
         tagged.where(F.col("m") > F.col("c"))
@@ -58,12 +60,36 @@ def cohort_retention_curve(orders: DataFrame) -> DataFrame:
     return curve.select(
         _month_text(F.col("c")).alias("cohort_month"),
         F.col("months_since").cast("int"),
-        "new_customers",
+        newcomers,
         F.coalesce(F.col("active"), F.lit(0)).cast("bigint").alias("active"),
-        (F.coalesce(F.col("active"), F.lit(0)) * 100.0 / F.col("new_customers")).alias("active_pct"),
+        (F.coalesce(F.col("active"), F.lit(0)) * 100.0 / F.col(newcomers)).alias("active_pct"),
     )
 
 
+def cohort_retention_curve(orders: DataFrame) -> DataFrame:
+    """Share of each first-purchase cohort active in each later month, up to
+    the latest active month; months without activity are included as 0."""
+    months = orders.where(active()).select(
+        "customer_key", _month_index("purchased_at").alias("m")
+    ).distinct()
+    return _activity_curve(months, "customer_key", "new_customers")
+
+
+def seller_retention_curve(sales: DataFrame) -> DataFrame:
+    """Share of each first-sale cohort of sellers still selling in each later
+    month: a seller is active in a month when it has a line of an active
+    order purchased then.  Months without activity are included as 0."""
+    key = F.col("purchase_date_key")
+    month = (_idiv_col(key, 10000) * 12 + F.pmod(_idiv_col(key, 100), F.lit(100)) - 1).cast("int")
+    months = sales.where(active() & key.isNotNull()).select("seller_key", month.alias("m")).distinct()
+    return _activity_curve(months, "seller_key", "new_sellers")
+
+
+def _idiv_col(c, d: int):
+    """Integer division of a non-negative integer column."""
+    return F.floor(c / F.lit(d)).cast("int")
+
+
 def seller_scorecard(sales: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Delivered orders, lines, revenue, freight, score and late share per seller."""
     per_seller = sales.where(delivered()).groupBy("seller_key").agg(

@@ -1,0 +1,23 @@
+-- uses: silver_layer gold_layer
+WITH m AS (
+    SELECT DISTINCT seller_key,
+           (purchase_date_key // 10000) * 12 + (purchase_date_key // 100) % 100 - 1 AS mi
+    FROM g_fact_sales
+    WHERE order_status NOT IN ('canceled', 'unavailable') AND purchase_date_key IS NOT NULL
+),
+c AS (SELECT seller_key, min(mi) AS ci FROM m GROUP BY seller_key),
+sizes AS (SELECT ci, count(*) AS new_sellers FROM c GROUP BY ci),
+last AS (SELECT max(mi) AS li FROM m),
+grid AS (
+    SELECT s.ci, s.new_sellers, k AS months_since
+    FROM sizes s, last, range(1, 1000) t(k) WHERE k <= last.li - s.ci
+),
+act AS (
+    SELECT c.ci, m.mi - c.ci AS months_since, count(*) AS active
+    FROM m JOIN c ON m.seller_key = c.seller_key WHERE m.mi > c.ci GROUP BY 1, 2
+)
+SELECT printf('%04d-%02d', g.ci // 12, g.ci % 12 + 1) AS cohort_month,
+       CAST(g.months_since AS INTEGER) AS months_since, g.new_sellers,
+       coalesce(a.active, 0) AS active,
+       coalesce(a.active, 0) * 100.0 / g.new_sellers AS active_pct
+FROM grid g LEFT JOIN act a ON g.ci = a.ci AND g.months_since = a.months_since

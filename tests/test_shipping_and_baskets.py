@@ -54,3 +54,24 @@ def test_basket_sizes_count_empty_orders_and_skip_missing_scores(spark):
     assert got[1]["avg_review"] == pytest.approx(5.0)
     assert got[0]["avg_review"] is None
     assert sum(r["orders"] for r in got.values()) == 4
+
+
+def test_seller_curve_counts_each_seller_once_per_month(spark):
+    from starwright.plans.insights import seller_retention_curve
+
+    sales = spark.createDataFrame(
+        [
+            (1, 20170105, "delivered"),
+            (1, 20170120, "delivered"),  # same month again: still one active seller
+            (1, 20170310, "shipped"),
+            (2, 20170201, "delivered"),
+            (2, 20170315, "canceled"),  # canceled: not activity
+            (3, None, "delivered"),  # no purchase date: left out
+        ],
+        "seller_key long, purchase_date_key int, order_status string",
+    )
+    got = {(r["cohort_month"], r["months_since"]): r for r in seller_retention_curve(sales).collect()}
+    assert set(got) == {("2017-01", 1), ("2017-01", 2), ("2017-02", 1)}
+    assert got[("2017-01", 1)]["active"] == 0
+    assert got[("2017-01", 2)]["active"] == 1 and got[("2017-01", 2)]["active_pct"] == pytest.approx(100.0)
+    assert got[("2017-02", 1)]["new_sellers"] == 1 and got[("2017-02", 1)]["active"] == 0
