@@ -361,6 +361,11 @@ def seller_retention_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.seller_retention_curve(_gold(spark, raw_dir)["fact_sales"])
 
 
+def category_review_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return insights.category_review_trend(g["fact_sales"], g["dim_date"], g["dim_product"])
+
+
 def basket_size_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.basket_size_mix(_gold(spark, raw_dir)["fact_orders"])
 

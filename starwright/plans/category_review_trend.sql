@@ -1,0 +1,10 @@
+-- uses: silver_layer gold_layer
+WITH o AS (
+    SELECT DISTINCT f.order_id, d.year_month, p.category, f.review_score
+    FROM g_fact_sales f JOIN g_dim_date d ON f.purchase_date_key = d.date_key
+    JOIN g_dim_product p ON f.product_key = p.product_key
+    WHERE f.order_status NOT IN ('canceled', 'unavailable') AND f.review_score IS NOT NULL
+)
+SELECT year_month, category, count(*) AS orders, avg(review_score) AS avg_review,
+       count(*) FILTER (WHERE review_score <= 2) * 100.0 / count(*) AS negative_pct
+FROM o GROUP BY year_month, category

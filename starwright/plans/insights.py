@@ -332,3 +332,30 @@ def basket_size_mix(orders: DataFrame) -> DataFrame:
         "avg_freight",
         "avg_review",
     )
+
+
+def category_review_trend(
+    sales: DataFrame, dim_date: DataFrame, dim_product: DataFrame
+) -> DataFrame:
+    """Review scores per product category and purchase month.
+
+    An order counts once per category it bought from, however many lines of
+    that category it holds, so large baskets do not outweigh single buys.
+    Only active orders with a score count; ``negative_pct`` is the share of
+    those orders scored 1 or 2.  A category whose scores fall month after
+    month shows slipping service before its revenue does.
+    """
+    days = F.broadcast(dim_date.select("date_key", "year_month"))
+    products = dim_product.select("product_key", "category")
+    scored = (
+        sales.where(active() & F.col("review_score").isNotNull())
+        .join(days, sales["purchase_date_key"] == days["date_key"], "inner")
+        .join(products, "product_key", "inner")
+        .select("order_id", "year_month", "category", "review_score")
+        .distinct()
+    )
+    return scored.groupBy("year_month", "category").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.avg("review_score").alias("avg_review"),
+        (F.count_if(F.col("review_score") <= 2) * 100.0 / F.count(F.lit(1))).alias("negative_pct"),
+    )

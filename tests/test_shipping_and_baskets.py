@@ -75,3 +75,34 @@ def test_seller_curve_counts_each_seller_once_per_month(spark):
     assert got[("2017-01", 1)]["active"] == 0
     assert got[("2017-01", 2)]["active"] == 1 and got[("2017-01", 2)]["active_pct"] == pytest.approx(100.0)
     assert got[("2017-02", 1)]["new_sellers"] == 1 and got[("2017-02", 1)]["active"] == 0
+
+
+def test_review_trend_counts_an_order_once_per_category(spark):
+    from starwright.plans.insights import category_review_trend
+
+    sales = spark.createDataFrame(
+        [
+            ("o1", 1, 20170105, "delivered", 5),
+            ("o1", 1, 20170105, "delivered", 5),  # second line of the same product
+            ("o1", 2, 20170105, "delivered", 5),  # other product, same category
+            ("o2", 1, 20170111, "delivered", 1),
+            ("o3", 1, 20170112, "delivered", None),  # no score: left out
+            ("o4", 1, 20170113, "canceled", 2),  # canceled: left out
+            ("o5", 3, 20170214, "invoiced", 4),
+        ],
+        "order_id string, product_key long, purchase_date_key int, order_status string, review_score int",
+    )
+    products = spark.createDataFrame(
+        [(1, "toys"), (2, "toys"), (3, "tools")], "product_key long, category string"
+    )
+    days = spark.createDataFrame(
+        [(20170105, "2017-01"), (20170111, "2017-01"), (20170112, "2017-01"),
+         (20170113, "2017-01"), (20170214, "2017-02")],
+        "date_key int, year_month string",
+    )
+    got = {(r["year_month"], r["category"]): r for r in category_review_trend(sales, days, products).collect()}
+    assert set(got) == {("2017-01", "toys"), ("2017-02", "tools")}
+    toys = got[("2017-01", "toys")]
+    assert toys["orders"] == 2
+    assert toys["avg_review"] == pytest.approx(3.0)
+    assert toys["negative_pct"] == pytest.approx(50.0)
