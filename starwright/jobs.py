@@ -366,6 +366,13 @@ def category_review_trend(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.category_review_trend(g["fact_sales"], g["dim_date"], g["dim_product"])
 
 
+def late_delivery_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return insights.late_delivery_drivers(
+        g["fact_orders"], g["fact_sales"], g["dim_seller"], g["dim_customer"]
+    )
+
+
 def basket_size_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.basket_size_mix(_gold(spark, raw_dir)["fact_orders"])
 

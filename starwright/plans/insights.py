@@ -359,3 +359,42 @@ def category_review_trend(
         F.avg("review_score").alias("avg_review"),
         (F.count_if(F.col("review_score") <= 2) * 100.0 / F.count(F.lit(1))).alias("negative_pct"),
     )
+
+
+def promise_band(days: str = "promised_days"):
+    """Band of promised delivery days (purchase to estimate), upper bounds included."""
+    d = F.col(days)
+    return (
+        F.when(d <= 7, "1. up to 7 days")
+        .when(d <= 14, "2. 8-14 days")
+        .when(d <= 21, "3. 15-21 days")
+        .when(d <= 30, "4. 22-30 days")
+        .otherwise("5. over 30 days")
+    )
+
+
+def late_delivery_drivers(
+    orders: DataFrame, sales: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame
+) -> DataFrame:
+    """Late share of delivered orders by seller state, customer state and
+    promise band, to tell slow routes from tight promises.
+
+    Only delivered orders whose lateness is known count.  An order shipped
+    by sellers in two states counts once for each state.  The customer state
+    is the person's state in the customer dimension.
+    """
+    scope = orders.where(delivered() & F.col("is_late").isNotNull() & F.col("promised_days").isNotNull())
+    seller_states = (
+        sales.select("order_id", "seller_key")
+        .join(dim_seller.select("seller_key", F.col("state").alias("seller_state")), "seller_key", "inner")
+        .select("order_id", "seller_state")
+        .distinct()
+    )
+    people = dim_customer.select("customer_key", F.col("state").alias("customer_state"))
+    rows = scope.join(seller_states, "order_id", "inner").join(people, "customer_key", "inner")
+    return rows.groupBy("seller_state", "customer_state", promise_band().alias("promise_band")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        (F.avg(F.col("is_late").cast("int")) * 100.0).alias("late_pct"),
+        F.avg("delivery_days").alias("avg_delivery_days"),
+        F.avg("promised_days").alias("avg_promised_days"),
+    )

@@ -1,0 +1,22 @@
+-- uses: silver_layer gold_layer
+WITH ss AS (
+    SELECT DISTINCT f.order_id, d.state AS seller_state
+    FROM g_fact_sales f JOIN g_dim_seller d ON f.seller_key = d.seller_key
+),
+o AS (
+    SELECT ss.seller_state, c.state AS customer_state,
+           CASE WHEN o.promised_days <= 7 THEN '1. up to 7 days'
+                WHEN o.promised_days <= 14 THEN '2. 8-14 days'
+                WHEN o.promised_days <= 21 THEN '3. 15-21 days'
+                WHEN o.promised_days <= 30 THEN '4. 22-30 days'
+                ELSE '5. over 30 days' END AS promise_band,
+           o.is_late, o.delivery_days, o.promised_days
+    FROM g_fact_orders o
+    JOIN ss ON o.order_id = ss.order_id
+    JOIN g_dim_customer c ON o.customer_key = c.customer_key
+    WHERE o.order_status = 'delivered' AND o.is_late IS NOT NULL AND o.promised_days IS NOT NULL
+)
+SELECT seller_state, customer_state, promise_band, count(*) AS orders,
+       avg(CAST(is_late AS INTEGER)) * 100.0 AS late_pct,
+       avg(delivery_days) AS avg_delivery_days, avg(promised_days) AS avg_promised_days
+FROM o GROUP BY seller_state, customer_state, promise_band

@@ -106,3 +106,34 @@ def test_review_trend_counts_an_order_once_per_category(spark):
     assert toys["orders"] == 2
     assert toys["avg_review"] == pytest.approx(3.0)
     assert toys["negative_pct"] == pytest.approx(50.0)
+
+
+def test_late_drivers_count_an_order_once_per_seller_state(spark):
+    from starwright.plans.insights import late_delivery_drivers
+
+    orders = spark.createDataFrame(
+        [
+            ("o1", 1, "delivered", True, 20, 10),
+            ("o2", 1, "delivered", False, 5, 10),
+            ("o3", 2, "delivered", None, None, 10),  # lateness unknown: left out
+            ("o4", 2, "shipped", True, 30, 10),  # not delivered: left out
+            ("o5", 2, "delivered", False, 40, 45),
+        ],
+        "order_id string, customer_key long, order_status string, is_late boolean, "
+        "delivery_days int, promised_days int",
+    )
+    sales = spark.createDataFrame(
+        [("o1", 10), ("o1", 11), ("o1", 11), ("o2", 10), ("o3", 10), ("o4", 10), ("o5", 12)],
+        "order_id string, seller_key long",
+    )
+    sellers = spark.createDataFrame([(10, "SP"), (11, "RJ"), (12, "SP")], "seller_key long, state string")
+    people = spark.createDataFrame([(1, "MG"), (2, "SP")], "customer_key long, state string")
+    got = {
+        (r["seller_state"], r["customer_state"], r["promise_band"]): r
+        for r in late_delivery_drivers(orders, sales, sellers, people).collect()
+    }
+    assert set(got) == {("SP", "MG", "2. 8-14 days"), ("RJ", "MG", "2. 8-14 days"), ("SP", "SP", "5. over 30 days")}
+    sp_mg = got[("SP", "MG", "2. 8-14 days")]
+    assert sp_mg["orders"] == 2 and sp_mg["late_pct"] == pytest.approx(50.0)
+    assert got[("RJ", "MG", "2. 8-14 days")]["orders"] == 1
+    assert got[("SP", "SP", "5. over 30 days")]["late_pct"] == pytest.approx(0.0)
