@@ -2,8 +2,9 @@
 
 A subset starts from a set of keys and follows references with semi joins,
 so every kept child names a kept parent and nothing is duplicated.  Samples
-are exact-size and repeatable: rows are ranked by a seeded hash of their key
-with the distributed ranking operator, never by ``limit`` over a shuffle.
+are exact-size and repeatable: keys are ordered by a seeded hash with the key
+itself as tie-break, a total order, so the first n do not depend on how the
+input is split.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.ranking import with_positions
 
 
 def hash_sample_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
@@ -22,8 +22,10 @@ def hash_sample_keys(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     the same set however the input is split or ordered."""
     keys = df.select(key).where(F.col(key).isNotNull()).distinct()
     scored = keys.withColumn("__h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = with_positions(scored, [F.col("__h").asc(), F.col(key).asc()], position="__pos")
-    return ranked.where(F.col("__pos") <= n).select(key)
+    # A top-n over a total order: every task keeps only its n smallest keys
+    # and the final merge holds n rows at a time, so the cost is one pass over
+    # the keys and memory in n (a sample size, a few thousand), not in the data.
+    return scored.orderBy(F.col("__h").asc(), F.col(key).asc()).limit(n).select(key)
 
 
 def keep_referenced(df: DataFrame, col: str, keys: DataFrame, key_col: str | None = None) -> DataFrame:

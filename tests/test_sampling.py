@@ -27,6 +27,20 @@ def test_sample_has_exact_size_and_is_repeatable(spark):
     assert _ids(sampling.sample_order_keys(df, n=120, seed=7)) != ids
 
 
+def test_sample_is_the_smallest_seeded_hashes(spark):
+    rows = [(f"k{i}",) for i in range(300)] + [("k5",), (None,)]
+    df = spark.createDataFrame(rows, "order_id string").repartition(5)
+    got = _ids(sampling.sample_order_keys(df, n=40, seed=9))
+    # Brute force: hash every distinct key on the driver-side copy and sort.
+    hashed = (
+        df.where(F.col("order_id").isNotNull()).distinct()
+        .select("order_id", F.xxhash64(F.lit(9), F.col("order_id")).alias("h"))
+        .collect()
+    )
+    expected = {k for k, _ in sorted(((r["order_id"], r["h"]) for r in hashed), key=lambda t: (t[1], t[0]))[:40]}
+    assert got == expected
+
+
 def test_sample_larger_than_input_returns_every_id(spark):
     df = spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "order_id string")
     assert _ids(sampling.sample_order_keys(df, n=10, seed=1)) == {"a", "b"}
