@@ -18,9 +18,11 @@ empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import zlib
+import string
 from array import array
 from collections.abc import Iterator
+from functools import cache
+from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +32,7 @@ MAX_LENGTH = 2048
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 # Words whose ids a task remembers at most twice over, to bound its memory.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
@@ -57,10 +59,12 @@ class Remembered(dict):
         return value
 
 
+@cache
 def word_encoder(tokenizer_json: str):
     """Function from a text to its ids as little-endian unsigned 32-bit bytes.
 
-    The tokenizer must treat white space as a boundary and drop it.
+    The tokenizer must treat white space as a boundary and drop it.  Workers
+    keep the function, and the words it remembers, from one task to the next.
     """
     from tokenizers import Tokenizer
 
@@ -69,8 +73,17 @@ def word_encoder(tokenizer_json: str):
     split = tokenizer.pre_tokenizer.pre_tokenize_str
     tokenize = tokenizer.model.tokenize
     pieces = Remembered(lambda piece: array("I", [t.id for t in tokenize(piece)]).tobytes())
+    spelling = Remembered(lambda letter: split(letter)[0][0])
+    # Most words are letters and closing marks.  Tokenizers that lower-case them
+    # and part them there, as this one is asked to show, need not be called for it.
+    parts_marks = [piece for piece, _ in split(normalize("Ab,."))] == ["ab", ",."]
 
     def word_ids(word: str) -> bytes:
+        core = word.rstrip(string.punctuation)
+        lower = core if core.islower() else core.lower()
+        if parts_marks and lower.isalpha() and "\u03a3" not in core and is_normalized("NFC", core):
+            first = lower if lower.isascii() else "".join(map(spelling.__getitem__, lower))
+            return pieces[first] + (pieces[word[len(core) :]] if len(core) < len(word) else b"")
         return b"".join([pieces[piece] for piece, _ in split(normalize(word))])
 
     words = Remembered(word_ids)
