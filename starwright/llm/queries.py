@@ -39,7 +39,8 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, normalise the archives, and list the records read back."""
     root = scratch_root(spark, "warc")
     archives = warc.write_archives(read(spark, folder, "pages"), f"{root}/received")
-    records = warc.read_archives(warc.normalise(archives, f"{root}/normalised"), f"{root}/normalised")
+    normalised = warc.normalise(archives, f"{root}/normalised")
+    records = warc.read_archives(normalised, f"{root}/normalised", payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

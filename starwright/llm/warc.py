@@ -203,12 +203,12 @@ def read_record(member: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
     return fields, parse_header(http), payload
 
 
-def read_archives(archives: DataFrame, folder: str) -> DataFrame:
+def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
     """Every record of normalised archives, found through their indexes.
 
     Columns: page_id, url, payload_bytes and payload_digest (of the full
     payload, also for revisits), record_type, refers_to and payload (NULL for
-    revisits).
+    revisits, and if ``payloads`` aren't asked for).
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,7 +222,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                         rows = []
                         for offset, length in entries[first : first + 100]:
                             archive.seek(offset)
-                            rows.append(_row(*read_record(archive.read(length))))
+                            rows.append(_row(*read_record(archive.read(length)), payloads))
                         yield pa.RecordBatch.from_pylist(rows, schema=_RECORDS)
 
     return archives.mapInArrow(
@@ -240,7 +240,7 @@ _RECORDS = pa.schema(
 )
 
 
-def _row(warc: dict[str, str], http: dict[str, str], payload: bytes) -> dict:
+def _row(warc: dict[str, str], http: dict[str, str], payload: bytes, keep: bool) -> dict:
     page = lambda name: int(warc[name].strip("<>").rpartition(":")[2]) if name in warc else None
     kind = warc["warc-type"]
     return {
@@ -250,5 +250,5 @@ def _row(warc: dict[str, str], http: dict[str, str], payload: bytes) -> dict:
         "payload_digest": warc["warc-payload-digest"].removeprefix("sha1:"),
         "record_type": kind,
         "refers_to": page("warc-refers-to"),
-        "payload": payload if kind == "response" else None,
+        "payload": payload if keep and kind == "response" else None,
     }
