@@ -22,6 +22,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -38,8 +39,8 @@ SMOOTHING = 0.01
 # Runs of letters; a longer run is read in parts, which keeps products above zero.
 _LETTERS = re.compile(r"[^\W\d_]{1,32}")
 _START = "▁"
-_REMEMBERED = 300_000
-_DOCS_AT_ONCE = 256
+_REMEMBERED = 500_000
+_DOCS_AT_ONCE = 1000
 
 
 def public_pieces(path: str | None = None) -> list[str]:
@@ -53,29 +54,48 @@ def public_pieces(path: str | None = None) -> list[str]:
 
 
 class Lattice:
-    """All segmentations of words into pieces of a vocabulary."""
+    """All segmentations of words into pieces of a vocabulary.
+
+    The pieces form a trie; its steps are keys of (node, character), sorted, so
+    that all positions of many words walk down it together.
+    """
 
     def __init__(self, pieces: Sequence[str]):
         self.size = len(pieces) + 1  # the last piece stands for any other character
-        self.known = {piece[:n]: -1 for piece in pieces for n in range(1, len(piece))}
-        self.known |= {piece: i for i, piece in enumerate(pieces)}
+        nodes = {"": 0}
+        for piece in pieces:
+            for n in range(1, len(piece) + 1):
+                nodes.setdefault(piece[:n], len(nodes))
+        steps = sorted((nodes[prefix[:-1]] << 21 | ord(prefix[-1]), node) for prefix, node in nodes.items() if prefix)
+        self.steps, self.next = np.array(steps, np.int64).reshape(-1, 2).T
+        self.piece = np.full(len(nodes), -1)
+        self.piece[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 
     def edges(self, words: Sequence[str]) -> np.ndarray:
-        """Rows (word, begin, end, piece), ordered by word and begin."""
-        known, other, rows = self.known, self.size - 1, []
-        for w, word in enumerate(words):
-            word = _START + word
-            n = len(word)
-            for begin in range(n):
-                end = begin + 1
-                piece = known.get(word[begin:end])
-                rows.append((w, begin, end, other if piece is None or piece < 0 else piece))
-                while piece is not None and end < n:
-                    end += 1
-                    piece = known.get(word[begin:end])
-                    if piece is not None and piece >= 0:
-                        rows.append((w, begin, end, piece))
-        return np.array(rows, np.int32).reshape(-1, 4)
+        """Rows (word, begin, end, piece): where each piece occurs in each word."""
+        letters = np.frombuffer("".join([_START + word for word in words]).encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.array([len(word) + 1 for word in words], np.int64)
+        word = np.repeat(np.arange(len(words)), sizes)
+        starts = np.cumsum(sizes) - sizes
+        place, node, found, length = np.arange(len(letters)), np.zeros(len(letters), np.int64), [], 0
+        other = np.ones(len(letters), bool)
+        while len(place) and len(self.steps):
+            key = node << 21 | letters[place + length]
+            at = np.minimum(np.searchsorted(self.steps, key), len(self.steps) - 1)
+            known = self.steps[at] == key
+            place, node, length = place[known], self.next[at[known]], length + 1
+            piece = self.piece[node]
+            ends = place[piece >= 0]
+            found.append((ends, np.full(len(ends), length), piece[piece >= 0]))
+            if length == 1:
+                other[ends] = False
+            inside = place + length < (starts + sizes)[word[place]]
+            place, node = place[inside], node[inside]
+        rest = np.flatnonzero(other)
+        found.append((rest, np.ones(len(rest), np.int64), np.full(len(rest), self.size - 1)))
+        begin, length, piece = (np.concatenate(column) for column in zip(*found, strict=True))
+        first = begin - starts[word[begin]]
+        return np.stack([word[begin], first, first + length, piece], axis=1)
 
     @staticmethod
     def _sweep(n: int, edges: np.ndarray, chance: np.ndarray, start: np.ndarray, source: int, target: int) -> np.ndarray:
@@ -83,7 +103,7 @@ class Lattice:
         longest = int(edges[:, 2].max(initial=0))
         sums = np.zeros((n, longest + 1, chance.shape[1]))
         sums[np.arange(n), start] = 1.0
-        order = np.argsort(edges[:, target], kind="stable")
+        order = np.lexsort((edges[:, 0], edges[:, target]))
         if target < source:
             order = order[::-1]
         edges = edges[order]
@@ -115,7 +135,7 @@ class Lattice:
         return np.stack([np.bincount(piece, u, self.size) for u in uses.T], axis=1)
 
 
-@dataclass
+@dataclass(eq=False)
 class LanguageModel:
     languages: list[str]
     pieces: list[str]
@@ -206,6 +226,12 @@ class Scorer:
         return self.model.languages[best], float(1.0 / np.exp(total - total[best]).sum())
 
 
+@lru_cache(1)
+def scorer_of(model: LanguageModel) -> Scorer:
+    """The model's scorer, which a worker keeps from one task to the next."""
+    return Scorer(model)
+
+
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """``row`` (the kept columns of a document as a struct), ``lang_pred`` and ``score``.
 
@@ -216,7 +242,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Se
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(shared.value)
+        scorer = scorer_of(shared.value)
         for whole in batches:
             for first in range(0, whole.num_rows, _DOCS_AT_ONCE):
                 batch = whole.slice(first, _DOCS_AT_ONCE)
