@@ -50,8 +50,13 @@ def shingle_weights(text: bytes, words_per_shingle: int) -> tuple[np.ndarray, np
     if not words:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     size = min(words_per_shingle, len(words))
-    shingles = map(b" ".join, zip(*[words[i:] for i in range(size)]))
-    return np.unique(np.fromiter(map(xxh3_64_intdigest, shingles), np.uint64, len(words) - size + 1), return_counts=True)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    total = len(words) - size + 1
+    shingles = np.full(total, size, np.uint64)
+    for i in range(size):
+        shingles = (shingles ^ hashes[i : i + total]) * np.uint64(_ODD)
+        shingles ^= shingles >> np.uint64(29)
+    return np.unique(shingles, return_counts=True)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
