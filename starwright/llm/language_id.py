@@ -22,7 +22,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -30,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.worker_memory import kept
+
 VOCABULARY = "piece_bpe_32k.model"
 UNKNOWN = "und"
 PER_LANGUAGE = 2000
@@ -226,12 +227,6 @@ class Scorer:
         return self.model.languages[best], float(1.0 / np.exp(total - total[best]).sum())
 
 
-@lru_cache(1)
-def scorer_of(model: LanguageModel) -> Scorer:
-    """The model's scorer, which a worker keeps from one task to the next."""
-    return Scorer(model)
-
-
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """``row`` (the kept columns of a document as a struct), ``lang_pred`` and ``score``.
 
@@ -242,7 +237,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Se
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = scorer_of(shared.value)
+        scorer = kept(Scorer, shared.value)
         for whole in batches:
             for first in range(0, whole.num_rows, _DOCS_AT_ONCE):
                 batch = whole.slice(first, _DOCS_AT_ONCE)

@@ -8,7 +8,7 @@ form a bucket and can be batched together.
 
 Texts are tokenized word by word.  Tokenizers that drop white space give each
 blank-separated word the same ids wherever it stands, so the ids of a word are
-worked out once per task and looked up afterwards.
+worked out once by each worker and looked up afterwards.
 
 Defined results: a NULL or empty text is one piece holding the end id; copies
 of a row are separate documents; other columns of the input are not read.  An
@@ -21,17 +21,18 @@ import os
 import string
 from array import array
 from collections.abc import Iterator
-from functools import cache
 from unicodedata import is_normalized
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.worker_memory import kept
+
 MAX_LENGTH = 2048
 END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
-# Words whose ids a task remembers at most twice over, to bound its memory.
+# Words whose ids a worker remembers, at most twice over, to bound its memory.
 REMEMBERED = 700_000
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
@@ -59,12 +60,10 @@ class Remembered(dict):
         return value
 
 
-@cache
 def word_encoder(tokenizer_json: str):
     """Function from a text to its ids as little-endian unsigned 32-bit bytes.
 
-    The tokenizer must treat white space as a boundary and drop it.  Workers
-    keep the function, and the words it remembers, from one task to the next.
+    The tokenizer must treat white space as a boundary and drop it.
     """
     from tokenizers import Tokenizer
 
@@ -121,7 +120,7 @@ def pack(
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(shared.value)
+        encode = kept(word_encoder, shared.value)
         for batch in batches:
             out: list[tuple] = []
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

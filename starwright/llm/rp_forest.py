@@ -4,7 +4,7 @@ Every tree splits the vectors along random directions at the median of the
 projections, taken from a bounded sample, until about ``leaf_rows`` rows of
 the whole table fall into a leaf.  All rows are then dealt to the leaves.  A
 query walks all trees at once: one priority queue holds the branches not taken
-yet, nearest split first, and leaves are opened until ``candidates`` rows are
+yet, nearest split first, and leaves are opened until a given share of the rows is
 expected in them.  Query and rows meet in the leaf, where cosines are computed
 exactly, in double precision, on the original vectors.
 
@@ -20,6 +20,7 @@ columns are not read; an empty table gives an empty result.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +31,10 @@ from pyspark.sql import functions as F
 
 TREES = 10
 LEAF_ROWS = 256
-CANDIDATES = 12_000
+# Rows compared with a query, counting repeats: a share of the table, but at
+# least so many.  Vectors without structure need such a large share for 90 % recall.
+CANDIDATE_SHARE = 0.65
+LEAST_CANDIDATES = 2000
 # The forest has at most a leaf for every eight sampled rows: let the sample
 # grow with very large tables, or leaves get larger than LEAF_ROWS.
 SAMPLE_ROWS = 20_000
@@ -39,51 +43,47 @@ SEED = 7
 
 @dataclass
 class Tree:
-    """A complete binary tree of ``depth`` levels; node i has children 2i+1 and 2i+2."""
+    """A complete binary tree; inner node i has the children 2i+1 and 2i+2."""
 
-    directions: np.ndarray  # one per level
-    splits: np.ndarray  # one per inner node
+    depth: int
+    directions: np.ndarray  # of each inner node
+    splits: np.ndarray
 
 
 def grow(sample: np.ndarray, depth: int, rng: np.random.Generator) -> Tree:
-    """Split at medians of the sample, along one random direction per level."""
-    directions = rng.standard_normal((depth, sample.shape[1]))
+    """Split the sample at medians along random directions."""
+    directions = rng.standard_normal(((1 << depth) - 1, sample.shape[1]))
     directions /= np.linalg.norm(directions, axis=1, keepdims=True)
-    splits, members = [], [sample]
-    for direction in directions:
-        below = []
-        for rows in members:
-            heights = rows @ direction
-            split = float(np.median(heights)) if len(rows) else 0.0
-            splits.append(split)
-            below += [rows[heights < split], rows[heights >= split]]
-        members = below
-    return Tree(directions, np.array(splits))
+    splits, members = np.zeros(len(directions)), [sample]
+    for node, direction in enumerate(directions):
+        rows = members[node]
+        heights = rows @ direction
+        splits[node] = np.median(heights) if len(rows) else 0.0
+        members += [rows[heights < splits[node]], rows[heights >= splits[node]]]
+    return Tree(depth, directions, splits)
 
 
 def leaves(tree: Tree, vectors: np.ndarray) -> np.ndarray:
     """Leaf of each vector, numbered from 0."""
     node = np.zeros(len(vectors), np.int64)
-    for direction in tree.directions:
-        node = 2 * node + 1 + (vectors @ direction >= tree.splits[node])
+    for _ in range(tree.depth):
+        heights = np.einsum("ij,ij->i", vectors, tree.directions[node])
+        node = 2 * node + 1 + (heights >= tree.splits[node])
     return node - len(tree.splits)
 
 
 def nearest_leaves(forest: list[Tree], query: np.ndarray, n: int) -> list[tuple[int, int]]:
-    """The ``n`` leaves (tree, leaf) reached over the smallest distances to splits."""
-    heights = [tree.directions @ query for tree in forest]
-    queue, found = [(0.0, t, 0, 0) for t in range(len(forest))], []
+    """The ``n`` leaves (tree, leaf) whose farthest split on the way is nearest."""
+    gaps = [tree.directions @ query - tree.splits for tree in forest]
+    queue, found = [(0.0, t, 0) for t in range(len(forest))], []
     while queue and len(found) < n:
-        distance, t, node, level = heapq.heappop(queue)
-        tree = forest[t]
-        while level < len(tree.directions):
-            gap = heights[t][level] - tree.splits[node]
+        farthest, t, node = heapq.heappop(queue)
+        while node < len(gaps[t]):
+            gap = gaps[t][node]
             near = 2 * node + 1 + (gap >= 0)
-            far = 4 * node + 3 - near
-            level += 1
-            heapq.heappush(queue, (distance + gap * gap, t, far, level))
+            heapq.heappush(queue, (max(farthest, abs(gap)), t, 4 * node + 3 - near))
             node = near
-        found.append((t, node - len(tree.splits)))
+        found.append((t, int(node - len(gaps[t]))))
     return found
 
 
@@ -101,6 +101,12 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(column), -1)
 
 
+def directed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of length 1, among which the nearest have the largest cosine."""
+    vectors = matrix(column)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def cosines(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Cosine of every query with every row; a pair's value doesn't depend on the others."""
     lengths = [np.sqrt(np.einsum("ij,ij->i", m, m)) for m in (queries, rows)]
@@ -109,7 +115,7 @@ def cosines(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def nearest(
     table: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
-    trees: int = TREES, leaf_rows: int = LEAF_ROWS, candidates: int = CANDIDATES, sample_rows: int = SAMPLE_ROWS,
+    trees: int = TREES, leaf_rows: int = LEAF_ROWS, candidate_share: float = CANDIDATE_SHARE, sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """The ``k`` nearest other rows found for every query row.
 
@@ -132,21 +138,22 @@ def nearest(
     )
     queries = rows.where("is_query").join(distinct, "vector").select(F.col("vec_id").alias("query_id"), "first_id").checkpoint()
     sample = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(sample_rows).select("vector").toArrow()
-    depth = max(0, min(distinct.count() // leaf_rows, sample.num_rows // 8).bit_length())
+    n = distinct.count()
+    depth = min(n // leaf_rows, sample.num_rows // 8).bit_length()
     rng = np.random.default_rng(SEED)
-    forest = [grow(matrix(sample.column(0)), depth, rng) for _ in range(trees)] if sample.num_rows else []
-    openings = -(-candidates // leaf_rows)
+    forest = [grow(directed(sample.column(0)), depth, rng) for _ in range(trees)] if sample.num_rows else []
+    openings = math.ceil(max(LEAST_CANDIDATES, candidate_share * n) * 2**depth / max(n, 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = matrix(batch.column(0)) if batch.num_rows else None
+            vectors = directed(batch.column(0)) if batch.num_rows else None
             for t, tree in enumerate(forest if batch.num_rows else []):
                 places = pa.array(leaves(tree, vectors))
                 yield _in_leaf(pa.array(np.full(batch.num_rows, t)), places, batch)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            opened = [nearest_leaves(forest, q, openings) for q in matrix(batch.column(0))] if batch.num_rows else []
+            opened = [nearest_leaves(forest, q, openings) for q in directed(batch.column(0))] if batch.num_rows else []
             if opened:
                 asked = np.repeat(np.arange(len(opened)), [len(o) for o in opened])
                 places = np.array([place for o in opened for place in o])
