@@ -34,6 +34,6 @@ def weekday_sunday_zero(col: Column | str) -> Column:
 
 
 def year_month(col: Column | str) -> Column:
-    """'yyyy-MM' text of a date or timestamp, built from its parts."""
+    """'yyyy-MM' text of a date or timestamp, built from its parts; NULL stays NULL."""
     d = F.to_date(_c(col))
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    return F.when(d.isNotNull(), F.format_string("%04d-%02d", F.year(d), F.month(d)))

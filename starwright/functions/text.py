@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Leading or trailing Unicode space separators (ordinary, no-break, figure,
 # ideographic ...).  Tabs and line breaks are not space separators and stay.
-_OUTER_SPACES = r"^\p{Zs}+|\p{Zs}+$"
+_OUTER_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
 # Combining marks left over when the input already holds decomposed letters.
 _COMBINING_MARKS = r"\p{M}"
 

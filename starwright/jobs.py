@@ -18,7 +18,6 @@ returns a DataFrame; the work grows with the tables.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
@@ -28,9 +27,10 @@ from starwright.operators.quality import gate
 from starwright.plans import audits, gold, insights, reports, sampling, silver, warehouse
 from starwright.plans.checks import run_standard_checks
 from starwright.sources import runs
-from starwright.sources.raw import read_raw_table, read_raw_tables
+from starwright.sources.raw import raw_version, read_raw_table, read_raw_tables
 from starwright.sources.schemas import RAW_SCHEMAS
 from starwright.sources.text_files import read_csv, read_json, write_csv, write_json
+from starwright.streaming.bronze_orders import ingest_available
 
 
 # ---- shared layers --------------------------------------------------------------------
@@ -47,13 +47,13 @@ class StoredLayers:
         return warehouse.layer_tables(self.bronze, self.silver, self.gold)
 
 
-_LAYERS: dict[tuple[str, str], StoredLayers] = {}
+_LAYERS: dict[tuple, StoredLayers] = {}
 _LOCK = threading.Lock()
 
 
 def stored_layers(spark: SparkSession, raw_dir: str) -> StoredLayers:
-    """Bronze, silver and gold of ``raw_dir``, built and stored once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
+    """Bronze, silver and gold of ``raw_dir``, stored once per session and state of the files."""
+    key = (spark.sparkContext.applicationId, raw_dir, raw_version(spark, raw_dir))
     with _LOCK:
         if key not in _LAYERS:
             run = warehouse.Run(spark, runs.scratch_root(spark, "layers"))
@@ -410,7 +410,12 @@ def run_quality_checks(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return gate(run_quality_checks(spark, raw_dir))
+    """Save the check results, then fail if an error check did; else the summary."""
+    run = warehouse.Run(spark, runs.scratch_root(spark, "checks"))
+    decision = gate(warehouse.save_check_results(run, run_quality_checks(spark, raw_dir)))
+    if not decision.first()["publish"]:
+        raise warehouse.QualityGateError(f"an error check failed; results in {run.folder}/checks")
+    return decision
 
 
 def orphan_fact_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -486,6 +491,14 @@ def raw_csv_round_trip(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_csv(spark, path, RAW_SCHEMAS["order_reviews"])
 
 
+def bronze_orders_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ingest the raw order files as a stream, file by file, into a new bronze folder."""
+    root = runs.scratch_root(spark, "order-stream")
+    return ingest_available(
+        spark, raw_dir, f"{root}/bronze_orders", f"{root}/_checkpoint", pattern="shop_orders*.parquet", files_per_batch=1
+    )
+
+
 # ---- sampling -----------------------------------------------------------------------------
 
 

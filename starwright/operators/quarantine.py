@@ -16,6 +16,11 @@ LEDGER_COLUMNS = ("source_table", "record_id", "reason", "quarantined_at")
 LEDGER_SCHEMA = "source_table string, record_id string, reason string, quarantined_at timestamp_ntz"
 
 
+def utc_time(at: dt.datetime) -> Column:
+    """A zone-less time as it stands, whatever the zones of host and session."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def ledger_entries(
     df: DataFrame, rule: Column, source_table: str, record_id: Column, reason: str, at: dt.datetime
 ) -> DataFrame:
@@ -27,7 +32,7 @@ def ledger_entries(
         F.lit(source_table).alias("source_table"),
         record_id.cast("string").alias("record_id"),
         F.lit(reason).alias("reason"),
-        F.lit(at).cast("timestamp_ntz").alias("quarantined_at"),
+        utc_time(at).alias("quarantined_at"),
     )
 
 

@@ -256,13 +256,16 @@ def top_sellers_per_state(sales: DataFrame, dim_seller: DataFrame, k: int = 3) -
     )
 
 
+def _second_of_day(time: str) -> Column:
+    return F.hour(time) * 3600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), F.col(time)).cast("double")
+
+
 def review_response_times(reviews: DataFrame) -> DataFrame:
     """Answer delays of the kept reviews, per score, in hours."""
     scope = reviews.where(F.col("answered_at").isNotNull() & F.col("reviewed_at").isNotNull())
-    micros = F.unix_micros(F.col("answered_at").cast("timestamp")) - F.unix_micros(
-        F.col("reviewed_at").cast("timestamp")
-    )
-    hours = micros / 3.6e9
+    # Days and time of day apart, so that no clock change of any zone counts.
+    days = F.datediff(F.to_date("answered_at"), F.to_date("reviewed_at"))
+    hours = days * 24 + (_second_of_day("answered_at") - _second_of_day("reviewed_at")) / 3600
     return scope.withColumn("__h", hours).groupBy("review_score").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("__h").alias("avg_hours"),
@@ -302,7 +305,7 @@ def freight_share_by_category(sales: DataFrame, dim_product: DataFrame) -> DataF
         "items",
         "revenue",
         "freight",
-        (F.col("freight") / (F.col("revenue") + F.col("freight"))).cast("double").alias("freight_share"),
+        F.try_divide("freight", F.col("revenue") + F.col("freight")).cast("double").alias("freight_share"),
         (F.col("__weighed_freight") * 1000.0 / F.col("__weight_g")).cast("double").alias("freight_per_kg"),
     )
 

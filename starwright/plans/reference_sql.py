@@ -1,43 +1,14 @@
-"""Reference SQL of the queries, for DuckDB over the raw tables.
+"""Reference SQL of queries that read raw tables only, for DuckDB.
 
-Each ``<name>.sql`` file beside this module states, in plain SQL over views
-named like the raw tables, what one query returns.  Shared layers are SQL
-fragments too: ``silver_layer.sql`` and ``gold_layer.sql`` define the silver
-and gold tables as CTEs, and a query's file names the fragments it needs on
-its first line (``-- uses: silver_layer gold_layer``).  The tests run these
-statements in DuckDB and compare them with the Spark queries.
+Each ``<name>.sql`` file beside this module states, over views named like the
+raw tables, what one query returns.  The tests compare both.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
-_FRAGMENTS = ("silver_layer", "gold_layer")
-
-
-def _read(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def reference_sql(name: str) -> str:
-    """Complete DuckDB statement of query ``name``."""
-    body = _read(name)
-    first = body.splitlines()[0] if body else ""
-    uses = first.removeprefix("-- uses:").split() if first.startswith("-- uses:") else []
-    if not uses:
-        return body
-    ctes = ",\n".join(_read(u).strip().rstrip(",") for u in uses)
-    rest = body.split("\n", 1)[1].lstrip()
-    if rest.upper().startswith("WITH "):
-        return f"WITH {ctes},\n{rest[5:]}"
-    return f"WITH {ctes}\n{rest}"
-
 
 def reference_queries() -> dict[str, str]:
     """Every query with a reference statement, by name."""
-    return {
-        p.stem: reference_sql(p.stem)
-        for p in sorted(_HERE.glob("*.sql"))
-        if p.stem not in _FRAGMENTS
-    }
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(Path(__file__).parent.glob("*.sql"))}

@@ -189,7 +189,7 @@ def rfm_scores(orders: DataFrame) -> DataFrame:
     per_person = scope.groupBy("customer_key").agg(
         F.max("purchased_at").alias("__last"),
         F.count(F.lit(1)).alias("frequency"),
-        F.sum("payment_value").alias("monetary"),
+        F.sum("payment_value").cast("decimal(20,2)").alias("monetary"),
     )
     rfm = per_person.crossJoin(F.broadcast(snapshot)).select(
         "customer_key",

@@ -252,13 +252,15 @@ SILVER_TABLES = (
 )
 
 
-def silver_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def silver_tables(raw: dict[str, DataFrame], orders: DataFrame | None = None) -> dict[str, DataFrame]:
     """The eight silver tables from raw (or bronze) tables, lazily.
 
+    Pass ``orders`` if the clean orders are stored already.
+
     ``clean_orders`` applies the quarantine rule of ``quarantine_orders``
     per order id, so the silver orders and the ledger always agree.
     """
-    orders = clean_orders(raw["shop_orders"])
+    orders = clean_orders(raw["shop_orders"]) if orders is None else orders
     return {
         "orders": orders,
         "order_items": clean_order_items(raw["order_items"], orders),

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starwright.operators.quality import gate
+from starwright.operators.quarantine import utc_time
 from starwright.plans import gold as gold_plan
 from starwright.plans import reports as report_plan
 from starwright.plans import silver as silver_plan
@@ -47,7 +48,7 @@ def with_lineage(df: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     return df.withColumns(
         {
             "_source_file": F.col("_metadata.file_name"),
-            "_loaded_at": F.lit(loaded_at).cast("timestamp_ntz"),
+            "_loaded_at": utc_time(loaded_at),
         }
     )
 
@@ -122,13 +123,17 @@ def _without_lineage(df: DataFrame) -> DataFrame:
 def build_silver(run: Run, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the quarantine ledger and the eight silver tables.
 
-    The tables depend only on bronze, so they are written concurrently; the
-    ledger and the silver orders apply the same rule to the same stored
-    bronze rows, so they agree whichever finishes first.
+    The ledger is complete before any table starts.  Then the orders are
+    cleaned and stored once; the other tables use the stored ones and are
+    written concurrently.
     """
     raw = {name: _without_lineage(df) for name, df in bronze.items()}
     ledger = silver_plan.quarantine_ledger(raw["shop_orders"], raw["order_payments"], run.run_time)
-    return run.store_all("silver", {"quarantine": ledger, **silver_plan.silver_tables(raw)})
+    first = {"quarantine": run.store("silver", "quarantine", ledger)}
+    first["orders"] = run.store("silver", "orders", silver_plan.clean_orders(raw["shop_orders"]))
+    rest = silver_plan.silver_tables(raw, first["orders"])
+    del rest["orders"]
+    return first | run.store_all("silver", rest)
 
 
 def build_gold(
@@ -266,7 +271,7 @@ def build_warehouse(
         export_gold_tables(run, gold).collect()
         if not skip_reports:
             publish_reports(run, gold, start, end).collect()
-        runs.publish(spark, root, run.run_id, runs.utc_now())
+        runs.publish(spark, root, run.run_id)
     elif raise_on_error:
         raise QualityGateError(f"quality gate blocked run {run.run_id}; results in {run.folder}/checks")
     return BuildResult(run, checks, decision, allowed)
@@ -274,10 +279,25 @@ def build_warehouse(
 
 def published_table(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     """A table of the currently published run."""
+    return spark.read.parquet(f"{root.rstrip('/')}/runs/{_published_run(spark, root)}/{layer}/{name}")
+
+
+def published_export(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current export of a gold table."""
+    return spark.read.parquet(f"{root.rstrip('/')}/exports/{_published_run(spark, root)}/{name}.parquet")
+
+
+def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a report, as text columns."""
+    path = f"{root.rstrip('/')}/reports/{_published_run(spark, root)}/{name}.csv"
+    return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+
+
+def _published_run(spark: SparkSession, root: str) -> str:
     run_id = runs.current_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no published run under {root}")
-    return spark.read.parquet(f"{root.rstrip('/')}/runs/{run_id}/{layer}/{name}")
+    return run_id
 
 
 # Raw table names, re-exported for callers that iterate over them.
@@ -293,6 +313,8 @@ __all__ = [
     "layer_tables",
     "load_bronze",
     "publish_reports",
+    "published_export",
+    "published_report",
     "published_table",
     "raw_row_counts",
     "save_check_results",

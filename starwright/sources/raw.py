@@ -7,7 +7,10 @@ Parquet matches columns by name and never infers a type.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.sources.schemas import RAW_SCHEMAS
 
@@ -34,6 +37,17 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(raw_dir, name))
 
 
+def raw_version(spark: SparkSession, raw_dir: str) -> tuple:
+    """Name, size and modification time of every raw file: changes when the data do."""
+    parts = [
+        read_raw_table(spark, raw_dir, name)
+        .select("_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("string"))
+        .distinct()
+        for name in RAW_TABLES
+    ]
+    return tuple(sorted(map(tuple, reduce(DataFrame.unionAll, parts).collect())))
+
+
 def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """All nine raw tables, keyed by name."""
     return {name: read_raw_table(spark, raw_dir, name) for name in RAW_TABLES}

@@ -17,6 +17,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,11 +81,11 @@ def run_concurrently(actions: Mapping[str, Callable[[], T]], jobs: int = CONCURR
     return {name: f.result() for name, f in futures.items()}
 
 
-def publish(spark: SparkSession, root: str, run_id: str, published_at: dt.datetime) -> None:
+def publish(spark: SparkSession, root: str, run_id: str) -> None:
     """Append the publication record that makes ``run_id`` current."""
-    record = spark.createDataFrame(
-        [(run_id, published_at)], "run_id string, published_at timestamp_ntz"
-    )
+    # To the microsecond, so that the later of two quick publications wins.
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    record = spark.createDataFrame([(run_id, now)], "run_id string, published_at timestamp_ntz")
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{_PUBLISHED}")
 
 
@@ -94,6 +95,8 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     try:
         log = spark.read.schema("run_id string, published_at timestamp_ntz").json(path)
         row = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
-    except Exception:  # no publication yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # nothing was published yet
     return None if row is None else row["run_id"]

@@ -10,7 +10,7 @@ the right columns.  Records may hold quoted line breaks, so reading uses
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,13 +35,22 @@ _CSV_OPTIONS = {
 _EMPTY_MARK = "\u0000"
 
 
+def _plain(value: Column) -> Column:
+    """Text of a double without an exponent, where that keeps its value."""
+    text = value.cast("string")
+    digits = F.regexp_replace(value.try_cast("decimal(38,15)").cast("string"), r"\.?0+\z", "")
+    return F.when(text.contains("E") & (digits.try_cast("double") == value), digits).otherwise(text)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as CSV under a new folder ``path``.
 
     ``single_file`` gathers the rows into one part file; use it only for
     small, already-aggregated reports whose row order matters.
     """
-    out = df.coalesce(1) if single_file else df
+    doubles = {f.name: _plain(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    out = df.withColumns(doubles) if doubles else df
+    out = out.coalesce(1) if single_file else out
     # An empty string is written as a quoted pair so it reads back apart from NULL.
     out.write.mode("errorifexists").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
