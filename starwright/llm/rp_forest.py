@@ -6,7 +6,8 @@ the whole table fall into a leaf.  All rows are then dealt to the leaves.  A
 query walks all trees at once: one priority queue holds the branches not taken
 yet, nearest split first, and leaves are opened until a given share of the rows is
 expected in them.  Query and rows meet in the leaf, where cosines are computed
-exactly, in double precision, on the original vectors.
+exactly, in double precision, on the original vectors.  The best of some sampled
+rows, found before, spare the leaves from reporting rows that are farther away.
 
 Rows with equal vectors are one candidate with its smallest keys, so a vector
 that fills a large part of the table costs no more than any other.
@@ -28,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 TREES = 10
 LEAF_ROWS = 256
@@ -35,6 +37,9 @@ LEAF_ROWS = 256
 # least so many.  Vectors without structure need such a large share for 90 % recall.
 CANDIDATE_SHARE = 0.65
 LEAST_CANDIDATES = 2000
+# Sampled rows that every query is compared with first: leaves then report only
+# rows at least as near as the best of these.
+FIRST_ROWS = 4000
 # The forest has at most a leaf for every eight sampled rows: let the sample
 # grow with very large tables, or leaves get larger than LEAF_ROWS.
 SAMPLE_ROWS = 20_000
@@ -137,11 +142,12 @@ def nearest(
         .checkpoint()
     )
     queries = rows.where("is_query").join(distinct, "vector").select(F.col("vec_id").alias("query_id"), "first_id").checkpoint()
-    sample = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(sample_rows).select("vector").toArrow()
+    sample = distinct.orderBy(F.xxhash64("first_id"), "first_id").limit(sample_rows).select("vector", "keys", "first_id").toArrow()
     n = distinct.count()
     depth = min(n // leaf_rows, sample.num_rows // 8).bit_length()
     rng = np.random.default_rng(SEED)
     forest = [grow(directed(sample.column(0)), depth, rng) for _ in range(trees)] if sample.num_rows else []
+    first_rows = sample.slice(0, FIRST_ROWS)
     openings = math.ceil(max(LEAST_CANDIDATES, candidate_share * n) * 2**depth / max(n, 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,30 +161,44 @@ def nearest(
         for batch in batches:
             opened = [nearest_leaves(forest, q, openings) for q in directed(batch.column(0))] if batch.num_rows else []
             if opened:
+                scores = cosines(matrix(batch.column(0)), matrix(first_rows["vector"]))
+                floor = np.sort(scores, axis=1)[:, -k - 1] if scores.shape[1] > k else np.full(len(opened), -2.0)
+                batch = batch.append_column("floor", pa.array(floor))
                 asked = np.repeat(np.arange(len(opened)), [len(o) for o in opened])
                 places = np.array([place for o in opened for place in o])
                 yield _in_leaf(pa.array(places[:, 0]), pa.array(places[:, 1]), batch.take(pa.array(asked)))
 
+    def compare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asked = pa.table(batch).append_column("floor", pa.array(np.full(batch.num_rows, -2.0)))
+            yield from compare(asked, first_rows).to_batches()
+
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if asked.num_rows and held.num_rows:
             rows, keys = matrix(held["vector"]), held["keys"].to_pylist()
             firsts, ids = held["first_id"].to_numpy(), asked["first_id"].to_pylist()
+            floors = asked["floor"].to_pylist()
             for start in range(0, asked.num_rows, 256):
                 scores = cosines(matrix(asked["vector"].slice(start, 256)), rows)
-                for query, score in zip(ids[start : start + 256], scores, strict=True):
-                    for best in np.lexsort((firsts, -score))[: k + 1]:
+                part = slice(start, start + 256)
+                for query, floor, score in zip(ids[part], floors[part], scores, strict=True):
+                    near = np.flatnonzero(score >= floor)
+                    for best in near[np.lexsort((firsts[near], -score[near]))[: k + 1]]:
                         found += [(query, other, float(score[best])) for other in keys[best]]
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.table([pa.array(c, t) for c, t in zip(columns, _FOUND.types, strict=True)], schema=_FOUND)
 
     dealt = distinct.select("vector", "keys", "first_id")
     schema = dealt.withColumns({"tree": F.lit(0).cast("bigint"), "leaf": F.lit(0).cast("bigint")}).schema
+    columns = "first_id bigint, vec_id bigint, score double"
     asking = dealt.join(queries.select("first_id").distinct(), "first_id", "left_semi").select(dealt.columns)
+    asking_schema = StructType([*dealt.schema, StructField("floor", DoubleType()), *schema[-2:]])
     found = (
-        asking.mapInArrow(ask, schema).groupBy("tree", "leaf")
+        asking.mapInArrow(ask, asking_schema).groupBy("tree", "leaf")
         .cogroup(dealt.mapInArrow(deal, schema).groupBy("tree", "leaf"))
-        .applyInArrow(compare, "first_id bigint, vec_id bigint, score double")
+        .applyInArrow(compare, columns)
+        .unionAll(asking.mapInArrow(compare_first, columns))
         .groupBy("first_id", "vec_id").agg(F.max("score").alias("score"))
     )
     order = [F.col("score").desc(), F.col("vec_id")]
