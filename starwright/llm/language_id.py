@@ -40,8 +40,8 @@ SMOOTHING = 0.01
 # Runs of letters; a longer run is read in parts, which keeps products above zero.
 _LETTERS = re.compile(r"[^\W\d_]{1,32}")
 _START = "▁"
-_REMEMBERED = 500_000
-_DOCS_AT_ONCE = 1000
+_REMEMBERED = 250_000
+_DOCS_AT_ONCE = 400
 
 
 def public_pieces(path: str | None = None) -> list[str]:

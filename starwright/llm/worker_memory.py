@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+_HELD: dict = {}
 
 
-@lru_cache(maxsize=1)
 def kept(make, argument):
     """``make(argument)``, made once while no other helper is asked for.
 
     Workers outlive tasks and jobs.  Keeping only the latest helper bounds
     their memory when one operator follows another.
     """
-    return make(argument)
+    key = (make, argument)
+    if key not in _HELD:
+        _HELD.clear()  # before the next one takes up memory
+        _HELD[key] = make(argument)
+    return _HELD[key]
