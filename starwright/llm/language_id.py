@@ -233,7 +233,10 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Se
     The score is the probability of the language given the text, if all
     languages are equally common.
     """
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"), F.col(text).alias("text"))
+    columns = list(keep or docs.columns)
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+    # A text that is kept anyway is sent to the workers once only.
+    rows = docs.select(row) if text in columns else docs.select(row, F.col(text))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,7 +244,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep: Se
         for whole in batches:
             for first in range(0, whole.num_rows, _DOCS_AT_ONCE):
                 batch = whole.slice(first, _DOCS_AT_ONCE)
-                found = scorer.texts(batch.column(1).to_pylist())
+                texts = batch.column(0).field(columns.index(text)) if text in columns else batch.column(1)
+                found = scorer.texts(texts.to_pylist())
                 names, scores = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],

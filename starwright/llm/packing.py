@@ -34,6 +34,8 @@ END_ID = 1
 TOKENIZER = "word_bpe_49k.json"
 # Words whose ids a worker remembers, at most twice over, to bound its memory.
 REMEMBERED = 700_000
+# Bytes of ids that a worker gathers before it hands them on.
+_BATCH_BYTES = 8_000_000
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
@@ -123,15 +125,17 @@ def pack(
         encode = kept(word_encoder, shared.value)
         for batch in batches:
             out: list[tuple] = []
+            held = 0
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 ids = (encode(value.as_py()) if value.is_valid else b"") + end
                 start, total = 0, len(ids) // 4
                 for length in piece_lengths(total, max_length):
                     out.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], total))
                     start += length
-                if len(out) > 20_000:
+                held += len(ids)
+                if held > _BATCH_BYTES or len(out) > 20_000:
                     yield _pieces(out)
-                    out = []
+                    out, held = [], 0
             if out:
                 yield _pieces(out)
 
