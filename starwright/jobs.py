@@ -4,9 +4,9 @@ A raw folder holds the nine marketplace tables as ``<name>.parquet``.  Every
 function here reads those tables (or layers Spark derived from them) and
 returns a DataFrame; the work grows with the tables.
 
-* Silver and gold tables and their audits are returned as lazily composed
-  plans straight from the raw tables, so ``explain()`` shows the whole
-  operator.
+* Silver and gold tables and their audits are composed straight from the raw
+  tables.  Most are lazy; centre points and surrogate keys are sorted and
+  checkpointed when the function is called, and only where a result needs them.
 * Reports, analyses and checks read the stored layers of one warehouse
   build.  That build runs once per session and raw folder and is written
   under the session's checkpoint directory, so dozens of reports share one
@@ -24,10 +24,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from starwright.operators import quarantine as q
 from starwright.operators.quality import gate
-from starwright.plans import audits, gold, insights, reports, sampling, silver, warehouse
+from starwright.plans import audits, buying_patterns, gold, insights, reports, sampling, silver, warehouse
 from starwright.plans.checks import run_standard_checks
 from starwright.sources import runs
-from starwright.sources.raw import raw_version, read_raw_table, read_raw_tables
+from starwright.sources.raw import raw_version, read_price_list, read_raw_table, read_raw_tables
 from starwright.sources.schemas import RAW_SCHEMAS
 from starwright.sources.text_files import read_csv, read_json, write_csv, write_json
 from starwright.streaming.bronze_orders import ingest_available
@@ -77,14 +77,6 @@ def _raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return read_raw_table(spark, raw_dir, name)
 
 
-def _lazy_silver(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return silver.silver_tables(read_raw_tables(spark, raw_dir))
-
-
-def _lazy_gold(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return gold.gold_tables(spark, _lazy_silver(spark, raw_dir))
-
-
 # ---- bronze and quarantine --------------------------------------------------------------
 
 
@@ -189,11 +181,13 @@ def delivered_without_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def zips_without_location(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audits.zips_without_location(clean_customers(spark, raw_dir), zip_centroids(spark, raw_dir))
+    located = silver.points_in_box(_raw(spark, raw_dir, "geolocation"))
+    return audits.zips_without_location(clean_customers(spark, raw_dir), located)
 
 
 def seller_zips_without_location(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audits.seller_zips_without_location(clean_sellers(spark, raw_dir), zip_centroids(spark, raw_dir))
+    located = silver.points_in_box(_raw(spark, raw_dir, "geolocation"))
+    return audits.seller_zips_without_location(clean_sellers(spark, raw_dir), located)
 
 
 def duplicate_review_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -242,19 +236,32 @@ def payment_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def order_measures(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _lazy_gold(spark, raw_dir)["order_measures"]
+    customers = clean_customers(spark, raw_dir)
+    return gold.order_measures(
+        clean_orders(spark, raw_dir),
+        customers,
+        gold.customer_keys(customers),
+        latest_review(spark, raw_dir),
+        clean_payments(spark, raw_dir),
+    )
 
 
 def fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _lazy_gold(spark, raw_dir)["fact_sales"]
+    return gold.fact_sales(
+        clean_order_items(spark, raw_dir),
+        order_measures(spark, raw_dir),
+        gold.seller_keys(clean_sellers(spark, raw_dir)),
+        dim_product(spark, raw_dir),
+    )
 
 
 def fact_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _lazy_gold(spark, raw_dir)["fact_orders"]
+    return gold.fact_orders(order_measures(spark, raw_dir), clean_order_items(spark, raw_dir))
 
 
 def customer_zip_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return audits.customer_zip_changes(clean_customers(spark, raw_dir), dim_customer(spark, raw_dir))
+    customers = clean_customers(spark, raw_dir)
+    return audits.customer_zip_changes(customers, gold.people(customers))
 
 
 def build_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -402,6 +409,36 @@ def installment_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
     return insights.installment_profile(_silver_stored(spark, raw_dir)["payments"])
 
 
+# ---- buying patterns ----------------------------------------------------------------------
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return buying_patterns.customer_address_history(clean_orders(spark, raw_dir), clean_customers(spark, raw_dir))
+
+
+def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return buying_patterns.sales_cube(g["fact_sales"], g["dim_customer"], g["dim_product"])
+
+
+def product_affinity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return buying_patterns.product_affinity(clean_order_items(spark, raw_dir), clean_orders(spark, raw_dir))
+
+
+def complaint_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return buying_patterns.complaint_words(latest_review(spark, raw_dir))
+
+
+def catalogue_growth(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return buying_patterns.catalogue_growth(clean_products(spark, raw_dir), read_price_list(spark, raw_dir))
+
+
+def price_realisation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return buying_patterns.price_realisation(
+        clean_order_items(spark, raw_dir), clean_orders(spark, raw_dir), read_price_list(spark, raw_dir)
+    )
+
+
 # ---- checks and reconciliation -----------------------------------------------------------
 
 
@@ -531,11 +568,14 @@ def capped_zip_points(spark: SparkSession, raw_dir: str) -> DataFrame:
 def cut_consistent_sample(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the sample as nine CSV folders and count the rows read back."""
     folder = runs.scratch_root(spark, "sample")
-    written = {}
-    for name, df in sampling.consistent_sample(read_raw_tables(spark, raw_dir)).items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder}/{name}.csv"
         write_csv(df, path)
-        written[name] = read_csv(spark, path, RAW_SCHEMAS[name])
+        return read_csv(spark, path, RAW_SCHEMAS[name])
+
+    sample = sampling.consistent_sample(read_raw_tables(spark, raw_dir))
+    written = runs.run_concurrently({n: (lambda n=n, df=df: write(n, df)) for n, df in sample.items()})
     return warehouse._count_rows(spark, written)
 
 

@@ -146,20 +146,27 @@ def with_tiles(
     return ranked.withColumn(name, tile_of(pos, size, tiles)).drop(pos, size)
 
 
-def group_median(df: DataFrame, group: Sequence[str], value: str, name: str | None = None) -> DataFrame:
-    """Exact median of ``value`` per group (the mean of the two middle values
-    for an even count).  NULL values are ignored; repeated values all count.
-
-    A very large group is spread over several tasks by the range partitioning
-    of ``with_positions`` instead of being held in one task's memory.
+def group_medians(df: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Exact median of each of the ``values`` per group (the mean of the two
+    middle values for an even count).  NULL values are ignored; repeated
+    values all count.
+
+    All columns are sorted together, once.  A very large group is spread over
+    several tasks by the range partitioning of ``with_positions``, and so are
+    many copies of one value, which an input number tells apart.
     """
-    name = name or value
-    pos, size = "__sw_pos", "__sw_size"
-    vals = df.select(*group, value).where(F.col(value).isNotNull())
+    pos, size, column, value, copy = "__sw_pos", "__sw_size", "__sw_column", "__sw_value", "__sw_copy"
+    cells = df.select(*group, F.posexplode(F.array(*values)).alias(column, value)).where(F.col(value).isNotNull())
     ranked = with_positions(
-        vals, [F.col(value).asc()], group=group, position=pos, group_size=size
+        cells.withColumn(copy, F.monotonically_increasing_id()),
+        [F.col(value).asc(), F.col(copy).asc()],
+        group=[*group, column],
+        position=pos,
+        group_size=size,
     )
     lower = _idiv(F.col(size) + 1, 2)
     upper = _idiv(F.col(size), 2) + 1
     middle = ranked.where((F.col(pos) == lower) | (F.col(pos) == upper))
-    return middle.groupBy(*group).agg(F.avg(value).alias(name))
+    return middle.groupBy(*group).agg(
+        *[F.avg(F.when(F.col(column) == i, F.col(value))).alias(name) for i, name in enumerate(values)]
+    )

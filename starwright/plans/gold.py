@@ -27,18 +27,28 @@ def _first_present(value: str, order_key: str):
     return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order_key)))
 
 
-def dim_customer(customers: DataFrame, centroids: DataFrame) -> DataFrame:
-    """One row per person (customer_unique_id) with a surrogate key.
-
-    Zip, city and state are each, independently, the first non-NULL value in
-    customer_id order.  Coordinates come from the chosen zip's centre point.
-    """
-    people = customers.groupBy("customer_unique_id").agg(
+def people(customers: DataFrame) -> DataFrame:
+    """One row per person (customer_unique_id).  Zip, city and state are each,
+    independently, the first non-NULL value in customer_id order."""
+    return customers.groupBy("customer_unique_id").agg(
         _first_present("zip_prefix", "customer_id").alias("zip_prefix"),
         _first_present("city", "customer_id").alias("city"),
         _first_present("state", "customer_id").alias("state"),
     )
-    keyed = surrogate_key(people, ["customer_unique_id"], "customer_key")
+
+
+def customer_keys(customers: DataFrame) -> DataFrame:
+    """The surrogate key of every person, without the other attributes."""
+    return surrogate_key(customers.select("customer_unique_id").distinct(), ["customer_unique_id"], "customer_key")
+
+
+def seller_keys(sellers: DataFrame) -> DataFrame:
+    return surrogate_key(sellers.select("seller_id"), ["seller_id"], "seller_key")
+
+
+def dim_customer(customers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """People with a surrogate key; coordinates come from the chosen zip's centre point."""
+    keyed = surrogate_key(people(customers), ["customer_unique_id"], "customer_key")
     return keyed.join(centroids, "zip_prefix", "left").select(
         "customer_key", "customer_unique_id", "zip_prefix", "city", "state", "lat", "lng"
     )
@@ -204,27 +214,3 @@ def fact_orders(measures: DataFrame, items: DataFrame) -> DataFrame:
 
 # Published gold tables, in build order.
 GOLD_TABLES = ("dim_customer", "dim_seller", "dim_product", "dim_date", "fact_sales", "fact_orders")
-
-
-def gold_tables(
-    spark: SparkSession,
-    silver: dict[str, DataFrame],
-    calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
-) -> dict[str, DataFrame]:
-    """The six gold tables plus the shared ``order_measures`` (not published)."""
-    customers = dim_customer(silver["customers"], silver["geolocation"])
-    sellers = dim_seller(silver["sellers"], silver["geolocation"])
-    products = dim_product(silver["products"])
-    dates = dim_date(spark, *calendar)
-    measures = order_measures(
-        silver["orders"], silver["customers"], customers, silver["reviews"], silver["payments"]
-    )
-    return {
-        "dim_customer": customers,
-        "dim_seller": sellers,
-        "dim_product": products,
-        "dim_date": dates,
-        "order_measures": measures,
-        "fact_sales": fact_sales(silver["order_items"], measures, sellers, products),
-        "fact_orders": fact_orders(measures, silver["order_items"]),
-    }

@@ -90,7 +90,8 @@ def consistent_sample(
     raw: dict[str, DataFrame], n: int = SAMPLE_ORDERS, seed: int = SAMPLE_SEED
 ) -> dict[str, DataFrame]:
     """All nine sample tables for the chosen orders."""
-    subset = related_subset(raw, chosen_orders(raw, n, seed))
+    # Every table is cut by these keys, so they are worked out once.
+    subset = related_subset(raw, chosen_orders(raw, n, seed).checkpoint())
     subset["geolocation"] = capped_zip_points(
         raw["geolocation"], subset["customers"], subset["sellers"]
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import day_diff
 from starwright.functions.text import normalise_place, trim_spaces
 from starwright.operators import quarantine as q
-from starwright.operators.ranking import group_median
+from starwright.operators.ranking import group_medians
 
 # Reasons written to the ledger.
 UNDELIVERED_REASON = "status delivered but no delivery date"
@@ -205,17 +205,19 @@ def zip_centroids(points: DataFrame) -> DataFrame:
     longitude of its points inside the box, each taken independently.
 
     One zip can hold a large share of all points, so the medians use the
-    distributed ranking in ``group_median`` rather than collecting a zip's
+    distributed ranking in ``group_medians`` rather than collecting a zip's
     values in one task.
     """
-    kept = points.where(inside_box("geolocation_lat", "geolocation_lng")).select(
+    return group_medians(points_in_box(points), ["zip_prefix"], ["lat", "lng"])
+
+
+def points_in_box(points: DataFrame) -> DataFrame:
+    """The points that count for a zip's centre; their zips are those that have one."""
+    return points.where(inside_box("geolocation_lat", "geolocation_lng")).select(
         F.col("geolocation_zip_code_prefix").alias("zip_prefix"),
         F.col("geolocation_lat").alias("lat"),
         F.col("geolocation_lng").alias("lng"),
     )
-    lat = group_median(kept, ["zip_prefix"], "lat")
-    lng = group_median(kept, ["zip_prefix"], "lng")
-    return lat.join(lng, "zip_prefix", "inner").select("zip_prefix", "lat", "lng")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.sources.schemas import RAW_SCHEMAS
+from starwright.sources.schemas import PRICE_LIST_SCHEMA, RAW_SCHEMAS
 
 # The nine raw tables, in load order.
 RAW_TABLES: tuple[str, ...] = (
@@ -37,6 +37,10 @@ def read_raw_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(raw_dir, name))
 
 
+def read_price_list(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return spark.read.schema(PRICE_LIST_SCHEMA).parquet(raw_path(raw_dir, "price_list"))
+
+
 def raw_version(spark: SparkSession, raw_dir: str) -> tuple:
     """Name, size and modification time of every raw file: changes when the data do."""
     parts = [

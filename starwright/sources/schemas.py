@@ -27,6 +27,9 @@ def _schema(columns: str) -> T.StructType:
     return T.StructType(fields)
 
 
+# Kept by the catalogue team; the warehouse build doesn't load it.
+PRICE_LIST_SCHEMA = _schema("product_id STRING, valid_from TIMESTAMP_NTZ, list_price DOUBLE")
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "shop_orders": _schema(
         "order_id STRING, customer_id STRING, order_status STRING, "

@@ -7,7 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from starwright.operators.ranking import group_median, surrogate_key, tile_of, with_positions, with_tiles
+from starwright.operators.ranking import group_medians, surrogate_key, tile_of, with_positions, with_tiles
 
 
 def _rows(seed: int = 7):
@@ -107,7 +107,7 @@ def test_with_tiles_per_group(spark):
 def test_group_median_matches_statistics(spark):
     rows = _rows(5) + [("nulls", None, 10_000), ("nulls", 2.0, 10_001)]
     df = _frame(spark, rows)
-    got = {r["grp"]: r["val"] for r in group_median(df, ["grp"], "val").collect()}
+    got = {r["grp"]: r["val"] for r in group_medians(df, ["grp"], ["val"]).collect()}
     values = {}
     for g, v, _ in rows:
         if v is not None:
@@ -115,3 +115,10 @@ def test_group_median_matches_statistics(spark):
     assert got.keys() == values.keys()
     for g, vs in values.items():
         assert abs(got[g] - statistics.median(vs)) < 1e-12, g
+
+
+def test_medians_of_several_columns_with_many_copies(spark):
+    rows = [("a", 1.0, -5.0)] * 3000 + [("a", 2.0, 7.0)] * 3000 + [("b", 4.0, None), ("b", 1.0, 3.0)]
+    df = spark.createDataFrame(rows, "zip string, lat double, lng double").repartition(4)
+    found = {r[0]: tuple(r[1:]) for r in group_medians(df, ["zip"], ["lat", "lng"]).collect()}
+    assert found == {"a": (1.5, 1.0), "b": (2.5, 3.0)}
