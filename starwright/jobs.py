@@ -27,7 +27,7 @@ from starwright.operators.quality import gate
 from starwright.plans import audits, buying_patterns, gold, insights, reports, sampling, silver, warehouse
 from starwright.plans.checks import run_standard_checks
 from starwright.sources import runs
-from starwright.sources.raw import raw_version, read_price_list, read_raw_table, read_raw_tables
+from starwright.sources.raw import raw_version, read_price_list, read_raw_csv_tables, read_raw_table, read_raw_tables
 from starwright.sources.schemas import RAW_SCHEMAS
 from starwright.sources.text_files import read_csv, read_json, write_csv, write_json
 from starwright.streaming.bronze_orders import ingest_available
@@ -87,6 +87,13 @@ def load_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse._count_rows(spark, bronze)
 
 
+def load_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Write nine tables exported as CSV to a new bronze folder; a profile of every column."""
+    run = warehouse.Run(spark, runs.scratch_root(spark, "bronze"))
+    bronze = warehouse.load_bronze(run, read_raw_csv_tables(spark, csv_dir))
+    return audits.column_profile({name: df.drop("_source_file", "_loaded_at") for name, df in bronze.items()})
+
+
 def raw_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse.raw_row_counts(spark, read_raw_tables(spark, raw_dir))
 

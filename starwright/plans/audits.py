@@ -7,8 +7,11 @@ DataFrames, so a listing and its check never disagree.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starwright.functions.text import normalise_place, trim_spaces
 from starwright.operators import quality as dq
@@ -268,3 +271,30 @@ def product_catalog_gaps(products: DataFrame) -> DataFrame:
         "stack(4, 'unknown_category', unknown_category, 'no_weight', no_weight, "
         "'zero_weight', zero_weight, 'no_volume', no_volume) as (issue, products)"
     )
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, NULLs, distinct values and total text length of every column.
+
+    Each table is read once; other columns than text have no length.
+    """
+
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        cells = []
+        for field in df.schema.fields:
+            value, is_text = F.col(f"`{field.name}`"), isinstance(field.dataType, T.StringType)
+            characters = F.coalesce(F.sum(F.char_length(value)), F.lit(0)) if is_text else F.lit(None).cast("bigint")
+            cells.append(
+                F.struct(
+                    F.lit(field.name).alias("column"),
+                    F.count_if(value.isNull()).alias("nulls"),
+                    F.count_distinct(value).alias("distinct_values"),
+                    characters.alias("characters"),
+                )
+            )
+        totals = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*cells).alias("cells"))
+        return totals.select(F.lit(name).alias("table"), "rows", F.inline("cells")).select(
+            "table", "column", "rows", "nulls", "distinct_values", "characters"
+        )
+
+    return reduce(DataFrame.unionByName, [profile(name, df) for name, df in tables.items()])

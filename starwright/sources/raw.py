@@ -1,7 +1,7 @@
 """Readers for the raw marketplace tables.
 
 A raw folder holds one table per name, ``<folder>/<name>.parquet`` (a file or
-a directory of part files).  Tables are read with their declared schema, so
+a directory of part files), or ``<folder>/<name>.csv`` as exported.  Tables are read with their declared schema, so
 Parquet matches columns by name and never infers a type.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources.schemas import PRICE_LIST_SCHEMA, RAW_SCHEMAS
+from starwright.sources.text_files import read_csv
 
 # The nine raw tables, in load order.
 RAW_TABLES: tuple[str, ...] = (
@@ -55,3 +56,8 @@ def raw_version(spark: SparkSession, raw_dir: str) -> tuple:
 def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """All nine raw tables, keyed by name."""
     return {name: read_raw_table(spark, raw_dir, name) for name in RAW_TABLES}
+
+
+def read_raw_csv_tables(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    """All nine raw tables of a folder of CSV exports, with the same types."""
+    return {name: read_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name]) for name in RAW_TABLES}

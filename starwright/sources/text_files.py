@@ -49,7 +49,9 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     small, already-aggregated reports whose row order matters.
     """
     doubles = {f.name: _plain(F.col(f"`{f.name}`")) for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
-    out = df.withColumns(doubles) if doubles else df
+    # Times as text keep their fractions of a second.
+    times = {f.name: F.col(f"`{f.name}`").cast("string") for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)}
+    out = df.withColumns(doubles | times) if doubles or times else df
     out = out.coalesce(1) if single_file else out
     # An empty string is written as a quoted pair so it reads back apart from NULL.
     out.write.mode("errorifexists").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
@@ -70,8 +72,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
             c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
-        elif isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
-            c = F.to_timestamp_ntz(c, F.lit("yyyy-MM-dd HH:mm:ss"))
         cols.append(c.cast(field.dataType).alias(field.name))
     return text.select(*cols)
 
