@@ -1,28 +1,29 @@
 """Language-model scoring with a distributed Elias-Fano n-gram trie.
 
-The model is an interpolated bigram model with absolute discounting:
+The model is an interpolated trigram model with absolute discounting:
 
-    p(w | v) = max(count(v, w) - D, 0) / count(v) + D * followers(v) / count(v) * p(w)
-    p(w)     = (count(w) + A) / (tokens + A * (types + 1))
+    p(w | u v) = max(count(u v w) - D, 0) / count(u v) + D * followers(u v) / count(u v) * p(w | v)
+    p(w | v)   = max(count(v w) - D, 0) / count(v) + D * followers(v) / count(v) * p(w)
+    p(w)       = (count(w) + A) / (tokens + A * (types + 1))
 
-where unknown words share one type.  The end of a text is a token; it is also
-the context of the first word.
+where unknown words share one type, and a context that was not learned leaves
+everything to the shorter one.  The end of a text is a token; it is also the
+context of the first word, once and twice.
 
-The trie has two levels, kept in compact files that are memory-mapped.  Words
-are sorted by hash; monotone pointers lead from a word to its followers, whose
-smoothed probabilities are quantised to a byte.  A follower is found by successor
-search among the keys that start with its context.
+The trie is kept in compact files that are memory-mapped.  Contexts of one and
+of two words are sorted by hash; monotone pointers lead from a context to the
+range of its followers, whose smoothed probabilities are quantised to a byte.
+A follower is searched for inside that range only.
 
 Neither model nor corpus is ever in one place.  Texts are read into chunks of
-about a million tokens.  The hash range is divided into shards; each chunk
-sends a shard its distinct words and word pairs with their counts, and the shard
-builds its part of the trie, looks the same pairs up in it and sends back what
-it finds, a byte for each pair.  A very common word or pair is thus counted once
-per chunk.
+about a million tokens.  The hash range is divided into shards; each
+chunk sends a shard its distinct contexts and followers with
+their counts, and the shard builds its part of the trie, looks the same ones up
+in it and sends back what it finds, a byte for each follower.
 
 Defined results: NULL, empty and blank texts hold the end token only; without
-any text to learn from all words are unknown; repeated rows are all kept;
-other columns are not read; an empty table gives an empty result.
+any text to learn from all words are unknown; repeated rows and rows without a
+key are all kept; other columns are not read; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -44,12 +45,15 @@ from starwright.sources.runs import scratch_root
 DISCOUNT = 0.75
 ADDED = 0.1
 CHUNK_TOKENS = 1 << 20
+# A chunk reports contexts that make up at least this share of its tokens.
+REPORTED_SHARE = 1 / (1 << 14)
 # Probabilities are kept as eighths of a power of two; the last code means none.
 STEPS, NONE = 8, 255
 _CHANCES = np.append(2.0 ** (-np.arange(NONE) / STEPS), 0.0)
 _END = b"\n"  # can't be a word
 
-_LEVELS = ("words", "counts", "pointers", "followers")
+_LEVELS = ("contexts", "counts", "pointers")
+_VALUES = {"followers": "<u4", "rest": "u1", "chances": "u1"}
 
 
 def quantised(chance: np.ndarray) -> np.ndarray:
@@ -59,38 +63,41 @@ def quantised(chance: np.ndarray) -> np.ndarray:
     return np.where(chance > 0, np.clip(steps, 0, NONE - 1), NONE).astype(np.uint8)
 
 
-def pair_keys(context: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-    """Keys of (context number, word) that sort by context, then by word hash."""
-    return context.astype(np.uint64) << np.uint64(32) | word_hashes >> np.uint64(32)
+def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Odd hashes of ordered pairs of hashes; those of words are made even."""
+    value = left * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64)
+    for _ in range(2):
+        value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return value ^ value >> np.uint64(32) | np.uint64(1)
 
 
 @dataclass
 class Trie:
-    """One shard: words with total counts, and their followers with probabilities."""
+    """One shard: contexts with total counts, and their followers with probabilities."""
 
-    words: EliasFano
+    contexts: EliasFano
     counts: EliasFano  # running totals
-    pointers: EliasFano  # first follower of each word
-    followers: EliasFano
-    rest: np.ndarray  # code of the weight each context leaves to p(w)
+    pointers: EliasFano  # first follower of each context, and the end of the last one's
+    followers: np.ndarray  # upper halves of word hashes, sorted within each context
+    rest: np.ndarray  # code of the weight each context leaves to the shorter one
     chances: np.ndarray  # code of each follower's discounted share
 
     @classmethod
-    def build(cls, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray) -> Trie:
-        """From sorted word hashes and sorted ``pair_keys`` with their counts, all above 0."""
-        context = (pairs >> np.uint64(32)).astype(np.int64)
-        followers = np.bincount(context, minlength=len(words))
+    def build(cls, contexts: np.ndarray, counts: np.ndarray, grams: np.ndarray, gram_counts: np.ndarray) -> Trie:
+        """From sorted context hashes and sorted (context number, follower) keys with their counts, all above 0."""
+        context = (grams >> np.uint64(32)).astype(np.int64)
+        fans = np.bincount(context, minlength=len(contexts))
         return cls(
-            EliasFano.of(words),
+            EliasFano.of(contexts),
             EliasFano.of(np.cumsum(counts)),
-            EliasFano.of(np.cumsum(followers) - followers),
-            EliasFano.of(pairs),
-            quantised(DISCOUNT * followers / np.maximum(counts, 1)),
-            quantised((pair_counts - DISCOUNT) / np.maximum(counts[context], 1)),
+            EliasFano.of(np.concatenate([[0], np.cumsum(fans)])),
+            grams.astype(np.uint32),
+            quantised(DISCOUNT * fans / np.maximum(counts, 1)),
+            quantised((gram_counts - DISCOUNT) / np.maximum(counts[context], 1)),
         )
 
     def save(self, files: fs.FileSystem, path: str) -> None:
-        values = {"rest": self.rest, "chances": self.chances}
+        values = {name: getattr(self, name).astype(kind) for name, kind in _VALUES.items()}
         for name in _LEVELS:
             level = getattr(self, name)
             values |= {f"{name}.{part}": getattr(level, part) for part in ("low", "high", "ones_before")}
@@ -117,30 +124,53 @@ class Trie:
             )
             for name in _LEVELS
         ]
-        return cls(*levels, values("rest", "u1"), values("chances", "u1"))
+        return cls(*levels, *[values(name, kind) for name, kind in _VALUES.items()])
 
-    def count(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Place (or -1) and total count of each word."""
-        place = self.words.find(words)
-        if not self.words.size:
-            return place, np.zeros(len(words), np.int64)
+    def count(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Place (or -1) and total count of each context."""
+        place = self.contexts.find(contexts)
+        if not self.contexts.size:
+            return place, np.zeros(len(contexts), np.int64)
         known = np.maximum(place, 0)
         before = np.where(known > 0, self.counts.get(np.maximum(known - 1, 0)), 0).astype(np.int64)
         return place, np.where(place >= 0, self.counts.get(known).astype(np.int64) - before, 0)
 
-    def chance(self, context: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-        """Code of each follower's share, given the places of its contexts."""
-        at = self.followers.find(pair_keys(np.maximum(context, 0), word_hashes))
+    def chance(self, place: np.ndarray, fans: np.ndarray, followers: np.ndarray) -> np.ndarray:
+        """Code of each follower's share, given the places of contexts and how many followers each asks for."""
         if not self.followers.size:
-            return np.full(len(context), NONE, np.uint8)
-        return np.where((context >= 0) & (at >= 0), self.chances[np.maximum(at, 0)], NONE).astype(np.uint8)
+            return np.full(len(followers), NONE, np.uint8)
+        known = np.maximum(place, 0)
+        first = np.repeat(self.pointers.get(known).astype(np.int64), fans)
+        end = np.repeat(np.where(place >= 0, self.pointers.get(known + 1), self.pointers.get(known)).astype(np.int64), fans)
+        last = end.copy()
+        while (open_ := np.flatnonzero(first < last)).size:
+            middle = (first[open_] + last[open_]) // 2
+            smaller = self.followers[middle] < followers[open_]
+            first[open_[smaller]] = middle[smaller] + 1
+            last[open_[~smaller]] = middle[~smaller]
+        at = np.minimum(first, len(self.followers) - 1)
+        return np.where((first < end) & (self.followers[at] == followers), self.chances[at], NONE).astype(np.uint8)
 
 
 def _blob(values: np.ndarray, kind: str) -> bytes:
-    return np.ascontiguousarray(values, kind).tobytes()
+    """Values as compressed bytes, the first byte of every value before all second ones."""
+    raw = np.ascontiguousarray(values, kind)
+    planes = raw.view(np.uint8).reshape(-1, raw.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
+
+
+def _values(blob: bytes, kind: str) -> np.ndarray:
+    size, width = int.from_bytes(blob[:8], "little"), np.dtype(kind).itemsize
+    if not size:
+        return np.empty(0, kind)
+    planes = np.frombuffer(pa.decompress(blob[8:], size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
 
 
-_CHUNKS = "chunk string, doc_ids binary, sizes binary, learn binary, words binary, tokens binary"
+_CHUNKS = (
+    "chunk string, doc_ids array<bigint>, sizes binary, learn binary, words binary, tokens binary,"
+    " n_tokens bigint, common array<bigint>, times array<bigint>"
+)
 
 
 def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,16 +178,19 @@ def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from xxhash import xxh3_64_intdigest
 
     hashes = Remembered(xxh3_64_intdigest)
-    docs: list[tuple[int, int, bool]] = []
+    docs: list[tuple[int | None, int, bool]] = []
     read: list[np.ndarray] = []
     tokens = 0
 
     def chunk() -> pa.RecordBatch:
         words, numbers = np.unique(np.concatenate(read), return_inverse=True)
         ids, sizes, learn = zip(*docs, strict=True)
-        row = (_blob(ids, "<i8"), _blob(sizes, "<i8"), _blob(learn, "?"), _blob(words, "<u8"), _blob(numbers, "<u4"))
-        names = ["chunk", "doc_ids", "sizes", "learn", "words", "tokens"]
-        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *[pa.array([r], pa.binary()) for r in row]], names)
+        blobs = (_blob(sizes, "<i8"), _blob(learn, "?"), _blob(words, "<u8"), _blob(numbers, "<u4"))
+        common, times = common_contexts(words, numbers)
+        row = [uuid.uuid4().hex], [ids], *[[b] for b in blobs], [tokens], [common.view(np.int64)], [times]
+        lists = pa.list_(pa.int64())
+        types = [pa.string(), lists, *[pa.binary()] * 4, pa.int64(), lists, lists]
+        return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types, strict=True)], _names(_CHUNKS))
 
     for batch in batches:
         for doc_id, learn, text in zip(*[batch.column(i) for i in range(3)], strict=True):
@@ -173,11 +206,95 @@ def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield chunk()
 
 
-def chunk_pairs(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (context, word) pairs of a chunk as numbers, and the pair of every token."""
+def _names(schema: str) -> list[str]:
+    return [field.split()[0] for field in schema.split(",")]
+
+
+def last_words(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The last word but one and the last word before every token."""
     end = np.searchsorted(words, np.uint64(_end_hash()))
-    context = np.concatenate([[end], tokens[:-1]]).astype(np.uint64)
-    return np.unique(context << np.uint64(32) | tokens, return_inverse=True)
+    last = np.concatenate([[end], tokens[:-1]]).astype(np.int64)
+    return np.where(last == end, end, np.concatenate([[end], last[:-1]])), last
+
+
+def word_keys(words: np.ndarray) -> np.ndarray:
+    return words & ~np.uint64(1)
+
+
+def common_contexts(words: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the contexts that make up much of a chunk, and how often they occur."""
+    least = len(tokens) * REPORTED_SHARE
+    before, last = last_words(words, tokens)
+    times = np.bincount(last, minlength=len(words))
+    often = times >= least
+    both = often[before] & often[last]
+    pairs, pair_times = np.unique(before[both] << 32 | last[both], return_counts=True)
+    pairs, pair_times = pairs[pair_times >= least], pair_times[pair_times >= least]
+    keys = mixed(words[pairs >> 32], words[pairs & 0xFFFFFFFF])
+    return np.concatenate([word_keys(words)[often], keys]), np.concatenate([times[often], pair_times])
+
+
+@dataclass
+class Level:
+    """The n-grams of a chunk whose contexts have equally many words.
+
+    Every context has a slot for its total.  It also holds the followers,
+    unless the context is dealt over parts, which have slots of their own.
+    """
+
+    keys: np.ndarray  # of the slots, sorted
+    owner: np.ndarray  # context of each slot
+    total: np.ndarray  # slot of each context's total
+    context: np.ndarray  # of each token
+    grams: np.ndarray  # distinct (slot, word), sorted
+    gram: np.ndarray  # of each token
+
+    @classmethod
+    def of(cls, keys: np.ndarray, context: np.ndarray, words: np.ndarray, tokens: np.ndarray, dealt: Dealt) -> Level:
+        parts = dealt.parts(keys)
+        slots = parts + 1
+        first = np.cumsum(slots) - slots
+        owner = np.repeat(np.arange(len(keys)), slots)
+        part = np.arange(len(owner)) - first[owner]
+        slot_keys = np.where(part > 0, mixed(keys[owner], part), keys[owner])
+        order = np.argsort(slot_keys, kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        slot = first[context]
+        split = np.flatnonzero(parts[context])
+        slot[split] += 1 + (words[tokens[split]] >> np.uint64(32)).astype(np.int64) % parts[context[split]]
+        grams, gram = np.unique(rank[slot] << 32 | tokens, return_inverse=True)
+        return cls(slot_keys[order], owner[order], rank[first], context, grams, gram)
+
+    def counts(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often slots and n-grams occur among the tokens to learn from."""
+        gram_counts = np.bincount(self.gram[learn], minlength=len(self.grams))
+        counts = np.bincount(self.grams >> 32, gram_counts, len(self.keys)).astype(np.int64)
+        counts[self.total] = np.bincount(self.context[learn], minlength=len(self.total))
+        return counts, gram_counts
+
+
+@dataclass
+class Dealt:
+    """Common contexts (sorted keys) and over how many parts their followers are dealt."""
+
+    keys: np.ndarray
+    sizes: np.ndarray
+
+    def parts(self, keys: np.ndarray) -> np.ndarray:
+        """Number of parts of each context, 0 for those that stay whole."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.sizes[at], 0)
+
+
+def levels(words: np.ndarray, tokens: np.ndarray, dealt: Dealt) -> Iterator[Level]:
+    """N-grams with contexts of one word, then with contexts of two."""
+    tokens = tokens.astype(np.int64)
+    before, last = last_words(words, tokens)
+    yield Level.of(word_keys(words), last, words, tokens, dealt)
+    yield Level.of(*np.unique(mixed(words[before], words[last]), return_inverse=True), words, tokens, dealt)
 
 
 def _end_hash() -> int:
@@ -186,35 +303,33 @@ def _end_hash() -> int:
     return xxh3_64_intdigest(_END)
 
 
-_ASKED = "shard int, chunk string, words binary, counts binary, fans binary, followers binary, pair_counts binary"
+_ASKED = "shard int, chunk string, contexts binary, counts binary, fans binary, followers binary, gram_counts binary"
 
 
-def ask_shards(shard_bits: int):
-    """Send each shard the words of its hash range and the pairs that start with them."""
+def ask_shards(shard_bits: int, dealt: Dealt):
+    """Send each shard the contexts of its hash range and their followers."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges = np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits)
+        types = [pa.int32(), pa.string(), *[pa.binary()] * 5]
         for batch in batches:
             for row in batch.to_pylist():
-                words, tokens = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["tokens"], "<u4")
-                learn = np.repeat(np.frombuffer(row["learn"], "?"), np.frombuffer(row["sizes"], "<i8"))
-                pairs, pair = chunk_pairs(words, tokens)
-                counts = np.bincount(tokens[learn], minlength=len(words))
-                pair_counts = np.bincount(pair[learn], minlength=len(pairs))
-                fans = np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=len(words))
-                followers = words[(pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)] >> np.uint64(32)
-                ranges = np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits)
-                edges = np.append(np.searchsorted(words, ranges), len(words))
-                pair_edges = np.concatenate([[0], np.cumsum(fans)])[edges]
-                out = []
-                for shard in np.flatnonzero(np.diff(edges)):
-                    w, p = slice(*edges[shard : shard + 2]), slice(*pair_edges[shard : shard + 2])
-                    blobs = (words[w], "<u8"), (counts[w], "<u4"), (fans[w], "<u4"), (followers[p], "<u4"), (pair_counts[p], "<u4")
-                    out.append((int(shard), row["chunk"], *[_blob(*b) for b in blobs]))
-                names = [field.split()[0] for field in _ASKED.split(", ")]
-                types = [pa.int32(), pa.string(), *[pa.binary()] * 5]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], names
-                )
+                words, tokens = _values(row["words"], "<u8"), _values(row["tokens"], "<u4")
+                learn = np.repeat(_values(row["learn"], "?"), _values(row["sizes"], "<i8"))
+                for number, level in enumerate(levels(words, tokens, dealt)):
+                    counts, gram_counts = level.counts(learn)
+                    fans = np.bincount(level.grams >> 32, minlength=len(level.keys))
+                    followers = words[level.grams & 0xFFFFFFFF] >> np.uint64(32)
+                    edges = np.append(np.searchsorted(level.keys, ranges), len(level.keys))
+                    gram_edges = np.concatenate([[0], np.cumsum(fans)])[edges]
+                    out = []
+                    for shard in np.flatnonzero(np.diff(edges)):
+                        c, g = slice(*edges[shard : shard + 2]), slice(*gram_edges[shard : shard + 2])
+                        blobs = (level.keys[c], "<u8"), (counts[c], "<u4"), (fans[c], "<u4"), (followers[g], "<u4"), (gram_counts[g], "<u4")
+                        out.append((number << shard_bits | int(shard), row["chunk"], *[_blob(*b) for b in blobs]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], _names(_ASKED)
+                    )
 
     return ask
 
@@ -236,59 +351,65 @@ def answer(folder: str):
 
     def build(asked: pa.Table) -> pa.Table:
         def values(name: str, kind: str, i: int | None = None) -> np.ndarray:
-            blobs = asked[name].to_pylist() if i is None else [asked[name][i].as_py()]
-            return np.concatenate([np.frombuffer(b, kind) for b in blobs])
-
-        words, counts = summed(values("words", "<u8"), values("counts", "<u4").astype(np.int64))
-        context = np.searchsorted(words, values("words", "<u8"))
-        pairs = pair_keys(np.repeat(context, values("fans", "<u4")), values("followers", "<u4").astype(np.uint64) << np.uint64(32))
-        pair_counts = values("pair_counts", "<u4").astype(np.int64)
-        learned = pair_counts > 0  # so its context was learned too
+            blobs = asked[name] if i is None else [asked[name][i]]
+            return np.concatenate([_values(b.as_py(), kind) for b in blobs])
+
+        contexts, counts = summed(values("contexts", "<u8"), values("counts", "<u4").astype(np.int64))
+        gram_counts = values("gram_counts", "<u4").astype(np.int64)
+        learned = gram_counts > 0  # so its context was learned too
+        place = np.searchsorted(contexts, values("contexts", "<u8")).astype(np.uint64)
+        grams = np.repeat(place, values("fans", "<u4"))[learned] << np.uint64(32) | values("followers", "<u4")[learned]
         files, base = fs.FileSystem.from_uri(folder)
         files.create_dir(base, recursive=True)
         path = f"{base}/{uuid.uuid4().hex}.trie"
-        Trie.build(words, counts, *summed(pairs[learned], pair_counts[learned])).save(files, path)
+        Trie.build(contexts, counts, *summed(grams, gram_counts[learned])).save(files, path)
         trie, rows = Trie.load(files, path), []
         for i in range(asked.num_rows):
-            place, count = trie.count(values("words", "<u8", i))
+            place, count = trie.count(values("contexts", "<u8", i))
             rest = np.where(place >= 0, trie.rest[np.maximum(place, 0)], NONE) if len(trie.rest) else np.full(len(place), NONE)
-            followers = values("followers", "<u4", i).astype(np.uint64) << np.uint64(32)
-            chances = trie.chance(np.repeat(place, values("fans", "<u4", i)), followers)
+            chances = trie.chance(place, values("fans", "<u4", i), values("followers", "<u4", i))
             rows.append((_blob(count, "<i8"), _blob(rest, "u1"), _blob(chances, "u1")))
         found = [pa.array(column, pa.binary()) for column in zip(*rows, strict=True)]
-        totals = [pa.array([int(n)] * asked.num_rows, pa.int64()) for n in (counts.sum(), len(words))]
-        names = [field.split()[0] for field in _ANSWERS.split(", ")]
-        return pa.table([asked["shard"], asked["chunk"], *totals, *found], names)
+        words = contexts & np.uint64(1) == 0
+        totals = [pa.array([int(n)] * asked.num_rows, pa.int64()) for n in (counts[words].sum(), words.sum())]
+        return pa.table([asked["shard"], asked["chunk"], *totals, *found], _names(_ANSWERS))
 
     return build
 
 
-def add_up(tokens_learned: int, types: int):
+def add_up(tokens_learned: int, types: int, dealt: Dealt):
     """Score the texts of one chunk from the answers of all shards."""
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         row = chunk.to_pylist()[0]
         parts = sorted(answers.to_pylist(), key=lambda a: a["shard"])
+        # Slots and n-grams of the first level come before those of the second.
         counts, rest, chances = (
-            np.frombuffer(b"".join(part[name] for part in parts), kind)
+            np.concatenate([_values(part[name], kind) for part in parts])
             for name, kind in (("counts", "<i8"), ("rest", "u1"), ("chances", "u1"))
         )
-        words, tokens = np.frombuffer(row["words"], "<u8"), np.frombuffer(row["tokens"], "<u4")
-        pairs, pair = chunk_pairs(words, tokens)
-        single = (counts + ADDED) / (tokens_learned + ADDED * (types + 1))
-        context, word = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        left = np.where(rest == NONE, 1.0, _CHANCES[rest])
-        both = _CHANCES[chances] + left[context] * single[word]
-        sizes = np.frombuffer(row["sizes"], "<i8")
+        words, tokens = _values(row["words"], "<u8"), _values(row["tokens"], "<u4")
+        single = known = likely = None
+        for level in levels(words, tokens, dealt):
+            slots, grams = len(level.keys), len(level.grams)
+            total = counts[:slots][level.total]
+            if single is None:
+                known = (total > 0)[tokens]
+                single = likely = ((total + ADDED) / (tokens_learned + ADDED * (types + 1)))[tokens]
+            share = counts[:slots] / np.maximum(total, 1)[level.owner]
+            left = np.where(total > 0, np.bincount(level.owner, _CHANCES[rest[:slots]] * share, len(total)), 1.0)
+            found = _CHANCES[chances[:grams]] * share[level.grams >> 32]
+            likely = found[level.gram] + left[level.context] * likely
+            counts, rest, chances = counts[slots:], rest[slots:], chances[grams:]
+        sizes = _values(row["sizes"], "<i8")
         starts = np.cumsum(sizes) - sizes
         sums = [
             np.add.reduceat(values, starts)
-            for values in ((counts > 0).astype(np.int64)[tokens], np.log10(single)[tokens], np.log10(np.minimum(both, 1.0))[pair])
+            for values in (known.astype(np.int64), np.log10(single), np.log10(np.minimum(likely, 1.0)))
         ]
         learned = np.full(len(sizes), tokens_learned)
-        held_out = ~np.frombuffer(row["learn"], "?")
-        columns = (np.frombuffer(row["doc_ids"], "<i8"), held_out, sizes, sums[0], learned, *sums[1:])
-        return pa.table([pa.array(c) for c in columns], [field.split()[0] for field in _SCORES.split(", ")])
+        columns = (pa.array(row["doc_ids"], pa.int64()), ~_values(row["learn"], "?"), sizes, sums[0], learned, *sums[1:])
+        return pa.table([pa.array(c) for c in columns], _names(_SCORES))
 
     return score
 
@@ -308,9 +429,10 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     rows.mapInArrow(read_chunks, _CHUNKS).write.option("compression", "zstd").parquet(f"{root}/chunks")
     chunks = spark.read.schema(_CHUNKS).parquet(f"{root}/chunks")
     shard_bits = int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    dealt = Dealt(np.empty(0, np.uint64), np.empty(0, np.int64))
     answers = (
         chunks.select("chunk", "sizes", "learn", "words", "tokens")
-        .mapInArrow(ask_shards(shard_bits), _ASKED)
+        .mapInArrow(ask_shards(shard_bits, dealt), _ASKED)
         .groupBy("shard")
         .applyInArrow(answer(f"{root}/model" if "://" in root or root.startswith("file:") else f"file://{root}/model"), _ANSWERS)
     )
@@ -318,4 +440,5 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     answers = spark.read.schema(_ANSWERS).parquet(f"{root}/answers")
     totals = answers.groupBy("shard").agg(F.max("tokens").alias("tokens"), F.max("types").alias("types"))
     tokens, types = totals.agg(F.sum("tokens"), F.sum("types")).first()
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(add_up(tokens or 0, types or 0), _SCORES)
+    texts = chunks.drop("n_tokens", "common", "times")
+    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(add_up(tokens or 0, types or 0, dealt), _SCORES)

@@ -31,25 +31,31 @@ def docs(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_scores_equal_a_plain_bigram_model(docs):
+def test_scores_equal_a_plain_trigram_model(docs):
     rows = {r["doc_id"]: r for r in ngram_trie.score_texts(docs, F.col("doc_id") == 10).collect()}
-    words = {i: ["\n", *(t or "").lower().split(), "\n"] for i, t in enumerate(TEXTS)}
+    words = {i: ["\n", "\n", *(t or "").lower().split(), "\n"] for i, t in enumerate(TEXTS)}
     learned = [w for i, w in words.items() if i != 10]
-    single = Counter(w for text in learned for w in text[1:])
-    pairs = Counter(p for text in learned for p in zip(text, text[1:]))
-    followers, total = Counter(v for v, _ in pairs), sum(single.values())
+    single = Counter(w for text in learned for w in text[2:])
+    grams = Counter(text[i - n : i + 1] for text in map(tuple, learned) for i in range(2, len(text)) for n in (1, 2))
+    contexts, followers, total = Counter(), Counter(g[:-1] for g in grams), sum(single.values())
+    for gram, n in grams.items():
+        contexts[gram[:-1]] += n
+
+    def chance(gram):
+        if len(gram) == 1:
+            return (single[gram[0]] + 0.1) / (total + 0.1 * (len(single) + 1))
+        context, shorter = gram[:-1], chance(gram[1:])
+        if not contexts[context]:
+            return shorter
+        return (max(grams[gram] - 0.75, 0) + 0.75 * followers[context] * shorter) / contexts[context]
+
     for i, text in words.items():
-        p1 = {w: (single[w] + 0.1) / (total + 0.1 * (len(single) + 1)) for w in text}
-        base = sum(math.log10(p1[w]) for w in text[1:])
-        score = sum(
-            math.log10(((max(pairs[v, w] - 0.75, 0) + 0.75 * followers[v] * p1[w]) / single[v]) if single[v] else p1[w])
-            for v, w in zip(text, text[1:])
-        )
-        row = rows[i]
-        assert (row["n_tokens"], row["train_tokens"], row["held_out"]) == (len(text) - 1, total, i == 10)
-        assert row["n_known"] == sum(single[w] > 0 for w in text[1:])
-        assert row["base_score"] == pytest.approx(base)
-        assert row["score"] == pytest.approx(score, abs=0.02 * len(text))  # probabilities are quantised
+        row, n = rows[i], len(text) - 2
+        assert (row["n_tokens"], row["train_tokens"], row["held_out"]) == (n, total, i == 10)
+        assert row["n_known"] == sum(single[w] > 0 for w in text[2:])
+        assert row["base_score"] == pytest.approx(sum(math.log10(chance((w,))) for w in text[2:]))
+        score = sum(math.log10(chance(tuple(text[k - 2 : k + 1]))) for k in range(2, len(text)))
+        assert row["score"] == pytest.approx(score, abs=0.02 * n)  # probabilities are quantised
 
 
 def test_mix_meets_every_budget(docs):
