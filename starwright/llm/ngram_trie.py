@@ -16,11 +16,15 @@ range of its followers, whose smoothed probabilities are quantised to a byte.
 A follower is searched for inside that range only.
 
 Neither model nor corpus is ever in one place.  Texts are read into chunks of
-about a million tokens.  The hash range is divided into shards; each
-chunk sends a shard its distinct contexts and followers with
+about a million tokens.  The hash range is divided into shards, more of them for
+more chunks; each chunk sends a shard its distinct contexts and followers with
 their counts, and the shard builds its part of the trie, looks the same ones up
 in it and sends back what it finds, a byte for each follower.
 
+A context that makes up much of the corpus would fill a shard by itself.  Its
+followers are dealt by hash over several parts, which count as contexts of their
+own and go to different shards; the context's total is kept apart from them.
+
 Defined results: NULL, empty and blank texts hold the end token only; without
 any text to learn from all words are unknown; repeated rows and rows without a
 key are all kept; other columns are not read; an empty table gives an empty result.
@@ -45,6 +49,8 @@ from starwright.sources.runs import scratch_root
 DISCOUNT = 0.75
 ADDED = 0.1
 CHUNK_TOKENS = 1 << 20
+# Chunks whose n-grams would fill one shard.
+SHARD_CHUNKS = 4
 # A chunk reports contexts that make up at least this share of its tokens.
 REPORTED_SHARE = 1 / (1 << 14)
 # Probabilities are kept as eighths of a power of two; the last code means none.
@@ -281,6 +287,13 @@ class Dealt:
     keys: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def of(cls, chunks: DataFrame, tokens: int, shards: int) -> Dealt:
+        """Contexts that would make up more than half of a shard; there are at most four for each shard."""
+        each = chunks.select(F.explode(F.arrays_zip("common", "times")).alias("c")).groupBy("c.common").agg(F.sum("c.times").alias("n"))
+        rows = sorted((key % (1 << 64), -(-2 * n * shards // tokens)) for key, n in each.where(F.col("n") * 2 * shards > tokens).collect())
+        return cls(np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64))
+
     def parts(self, keys: np.ndarray) -> np.ndarray:
         """Number of parts of each context, 0 for those that stay whole."""
         if not len(self.keys):
@@ -428,8 +441,9 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     rows = docs.select(F.col(key).cast("bigint"), (~held_out).alias("learn"), F.col(text).cast("binary"))
     rows.mapInArrow(read_chunks, _CHUNKS).write.option("compression", "zstd").parquet(f"{root}/chunks")
     chunks = spark.read.schema(_CHUNKS).parquet(f"{root}/chunks")
-    shard_bits = int(spark.conf.get("spark.sql.shuffle.partitions")).bit_length()
-    dealt = Dealt(np.empty(0, np.uint64), np.empty(0, np.int64))
+    n_chunks, n_tokens = chunks.agg(F.count("*"), F.sum("n_tokens")).first()
+    shard_bits = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_chunks // SHARD_CHUNKS).bit_length()
+    dealt = Dealt.of(chunks, n_tokens or 0, 1 << shard_bits)
     answers = (
         chunks.select("chunk", "sizes", "learn", "words", "tokens")
         .mapInArrow(ask_shards(shard_bits, dealt), _ASKED)

@@ -58,6 +58,20 @@ def test_scores_equal_a_plain_trigram_model(docs):
         assert row["score"] == pytest.approx(score, abs=0.02 * n)  # probabilities are quantised
 
 
+def test_followers_of_a_common_context_are_dealt_over_shards():
+    words = np.sort(np.random.default_rng(1).integers(0, 2**63, 4000, dtype=np.uint64) * np.uint64(2))
+    words[0] = ngram_trie._end_hash()
+    words.sort()
+    tokens = np.stack([np.full(4000, 7), np.arange(4000)], axis=1).ravel()
+    keys = ngram_trie.word_keys(words)
+    dealt = ngram_trie.Dealt(keys[7:8], np.array([16]))
+    level = next(ngram_trie.levels(words, tokens, dealt))
+    fans = np.bincount(level.grams >> 32)
+    assert len(level.grams) == 7998 and fans.max() < 400
+    counts, _ = level.counts(np.ones(len(tokens), bool))
+    assert counts[level.total[7]] == counts[level.owner == 7].sum() - counts[level.total[7]] == 4001
+
+
 def test_mix_meets_every_budget(docs):
     rows = mixing.mix(docs, mixing.word_count(F.col("text"))).collect()
     assert len(rows) == len(TEXTS) and all(r["taken"] <= 3 * r["size"] for r in rows)
