@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starwright.sources.runs import scratch_root
+
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
@@ -177,8 +179,19 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The documents that are the first of their component."""
-    found = near_duplicates(docs, key, **options)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key))
-    return docs.join(first.distinct(), key, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """One row of each component: that with the smallest key, or any if several have it.
+
+    Rows are told apart by a stored number, so keys may repeat or be NULL; a
+    row without a key is kept only if no other of its component has one.
+    """
+    spark, path = docs.sparkSession, scratch_root(docs.sparkSession, "numbered")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    numbered = docs.select(F.monotonically_increasing_id().alias("number"), row)
+    numbered.write.option("compression", "zstd").parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
+    found = near_duplicates(numbered, "number", f"row.`{text}`", **options).withColumnRenamed("doc_id", "number")
+    keys = numbered.select("number", F.col(f"row.`{key}`").alias("key"))
+    order = F.struct(F.col("key").isNull(), "key", "number")
+    first = found.join(keys, "number").groupBy("component_id").agg(F.min_by("number", order).alias("number"))
+    return numbered.join(first, "number", "left_semi").select("row.*")

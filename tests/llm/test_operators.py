@@ -124,6 +124,13 @@ def test_near_duplicates_equal_brute_force(docs):
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == set(group.values())
 
 
+def test_one_row_of_each_group_is_kept_though_keys_repeat_or_are_missing(spark):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    rows = [(3, texts[0]), (3, texts[0]), (None, texts[0]), (3, texts[1]), (None, texts[2]), (None, texts[2])]
+    kept = simhash_golay.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=lambda r: texts.index(r[1])) == [(3, texts[0]), (3, texts[1]), (None, texts[2])]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("low"), (F.col("id") + 1).alias("high"))
     assert {tuple(r) for r in simhash_golay.components(links).collect()} == {(i, 0) for i in range(41)}
