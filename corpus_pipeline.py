@@ -15,8 +15,13 @@ from starwright.sources.runs import scratch_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language; fill in missing language labels."""
+    """Drop documents without text in any language; fill in missing language labels.
+
+    Without any label to learn from, all texts with a letter are kept as they are.
+    """
     model = language_id.learn(docs, language_id.public_pieces())
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNKNOWN)
     columns = {c: F.col(f"row.`{c}`") for c in docs.columns}
     columns["lang"] = F.coalesce("row.lang", "lang_pred")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starwright.llm import chat_trees, language_id, mixing, ngram_trie, packing, rp_forest, simhash_golay, url_model, warc
 from starwright.llm.weighted_sampling import likeness, with_fingerprints
 from starwright.sources.runs import scratch_root
@@ -131,6 +132,13 @@ def test_one_row_of_each_group_is_kept_though_keys_repeat_or_are_missing(spark):
     assert sorted(map(tuple, kept.collect()), key=lambda r: texts.index(r[1])) == [(3, texts[0]), (3, texts[1]), (None, texts[2])]
 
 
+def test_texts_without_any_language_label_are_kept(spark, docs):
+    kept = corpus_pipeline.known_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert kept.columns == docs.columns
+    lettered = {i for i, t in enumerate(TEXTS) if any(c.isalpha() for c in t or "")}
+    assert {(r["doc_id"], r["lang"]) for r in kept.collect()} == {(i, None) for i in lettered}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("low"), (F.col("id") + 1).alias("high"))
     assert {tuple(r) for r in simhash_golay.components(links).collect()} == {(i, 0) for i in range(41)}
