@@ -8,7 +8,9 @@ form a bucket and can be batched together.
 
 Texts are tokenized word by word.  Tokenizers that drop white space give each
 blank-separated word the same ids wherever it stands, so the ids of a word are
-worked out once by each worker and looked up afterwards.
+worked out once by each worker and looked up afterwards.  Control marks quoted in
+a text, such as ``<|endoftext|>``, are read as ordinary text: a document can't
+forge the end of another.  Other words added to a tokenizer keep their own ids.
 
 Defined results: a NULL or empty text is one piece holding the end id; copies
 of a row are separate documents; other columns of the input are not read.  An
@@ -70,6 +72,10 @@ def word_encoder(tokenizer_json: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True  # as ordinary text
+    if not all(added.special for added in tokenizer.get_added_tokens_decoder().values()):
+        # Added words may hold blanks or parts of words, so whole texts are matched.
+        return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
     normalize = tokenizer.normalizer.normalize_str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
     tokenize = tokenizer.model.tokenize
