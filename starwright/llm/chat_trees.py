@@ -12,7 +12,8 @@ escaped: ``<|`` becomes ``<\\|``, and an escaped one gets one backslash more,
 so reading gives back exactly what was written.
 
 Defined results: a NULL text or role is empty; a message whose parent does not
-exist starts a tree; branches with equal scores go by leaf; messages that answer
+exist starts a tree; messages with a NULL tree form one tree, those with a NULL
+node are left out; branches with equal scores go by leaf; messages that answer
 each other in a circle have no leaf and are left out.  An empty table gives
 no conversations.
 """
@@ -50,7 +51,7 @@ def replies_in_order(messages: DataFrame, tree: str = "conv_id", turn: str = "tu
 
 def branches(messages: DataFrame) -> DataFrame:
     """All root-to-leaf paths: one row per (tree, leaf, node) with ``depth``,
-    the number of replies between the node and the leaf."""
+    the number of replies between the node and the leaf.  Trees must not be NULL."""
     nodes = messages.select("tree", "node", "parent").checkpoint()
     parents = nodes.select("tree", F.col("parent").alias("node")).where("node is not null").distinct()
     leaves = nodes.join(parents, ["tree", "node"], "left_anti")
@@ -80,6 +81,8 @@ def format_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     leaf, rank, score, ``formatted`` and ``loss_mask``: the spans of the
     formatted text that hold assistant texts, as (start, length) in characters.
     """
+    # Unlike NULLs, structs that hold NULL are equal and meet in joins.
+    messages = messages.withColumn("tree", F.struct(F.col("tree").alias("id")))
     contents = messages.select(
         "tree",
         "node",
@@ -117,7 +120,7 @@ def format_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
         F.array_sort(F.collect_list(F.when(F.col("learned"), F.col("span")))).alias("loss_mask"),
     )
     return texts.join(chosen, ["tree", "leaf"]).select(
-        "tree", "leaf", "rank", "score", F.array_join("turns.turn", "").alias("formatted"), "loss_mask"
+        F.col("tree.id").alias("tree"), "leaf", "rank", "score", F.array_join("turns.turn", "").alias("formatted"), "loss_mask"
     )
 
 

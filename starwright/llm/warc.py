@@ -10,7 +10,7 @@ writes files under names of its own and reports them only when they are
 complete, so a repeated task leaves nothing half-written behind.
 
 Defined results: a NULL payload is an empty one; a NULL URL is written as an
-empty target; records with equal ids are all kept; other columns are not
+empty target and a NULL id as ``none``; records with equal ids are all kept; other columns are not
 read; an empty table gives no archives and no records.
 """
 
@@ -33,6 +33,8 @@ COMPRESSION = 3
 CHUNK = 1 << 20
 # Copies of one payload are joined in so many groups, to spread a common one.
 SPREAD = 16
+# Stands for a NULL id in record headers.
+NO_ID = "none"
 _FILES = "path string, records bigint"
 _INDEX_ENTRY = "<QQ"
 
@@ -47,14 +49,14 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str, payload: bytes, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str, payload: bytes, refers_to: int | None) -> bytes:
     """A response record, or a revisit that holds only the HTTP header."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     header = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: <urn:page:{NO_ID if page_id is None else page_id}>",
         f"WARC-Target-URI: {' '.join(url.split())}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
         "Content-Type: application/http; msgtype=response",
@@ -86,7 +88,7 @@ def with_originals(pages: DataFrame, key: str, payload: str, least_bytes: int) -
         .select("digest", "original", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     )
     part = F.pmod(F.hash("page_id"), F.lit(SPREAD))
-    refers = F.when(F.col("original") != F.col("page_id"), F.col("original"))
+    refers = F.when(~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
     return (
         rows.withColumn("part", part)
         .join(repeated, ["digest", "part"], "left")
@@ -241,7 +243,10 @@ _RECORDS = pa.schema(
 
 
 def _row(warc: dict[str, str], http: dict[str, str], payload: bytes, keep: bool) -> dict:
-    page = lambda name: int(warc[name].strip("<>").rpartition(":")[2]) if name in warc else None
+    def page(name: str) -> int | None:
+        number = warc.get(name, NO_ID).strip("<>").rpartition(":")[2]
+        return None if number == NO_ID else int(number)
+
     kind = warc["warc-type"]
     return {
         "page_id": page("warc-record-id"),

@@ -73,6 +73,12 @@ def test_followers_of_a_common_context_are_dealt_over_shards():
     assert counts[level.total[7]] == counts[level.owner == 7].sum() - counts[level.total[7]] == 4001
 
 
+def test_texts_without_a_key_are_scored(spark):
+    rows = spark.createDataFrame([(None, "a b"), (None, "a"), (1, "b")], "doc_id long, text string")
+    found = ngram_trie.score_texts(rows, F.lit(False)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_tokens"]) for r in found) == [(0, 2), (0, 3), (1, 2)]
+
+
 def test_mix_meets_every_budget(docs):
     rows = mixing.mix(docs, mixing.word_count(F.col("text"))).collect()
     assert len(rows) == len(TEXTS) and all(r["taken"] <= 3 * r["size"] for r in rows)
@@ -103,6 +109,14 @@ def test_archive_round_trip(spark):
         assert row["payload"] == (raw if i == last else None)
 
 
+def test_archived_pages_without_id(spark):
+    pages = spark.createDataFrame([(None, "u", "a"), (7, "u", "a"), (None, "u", "b")], "page_id long, url string, html string")
+    root = scratch_root(spark, "warc-test")
+    rows = warc.read_archives(warc.normalise(warc.write_archives(pages, root), root), root).collect()
+    found = {(r["page_id"], r["record_type"], r["refers_to"], r["payload"] and bytes(r["payload"])) for r in rows}
+    assert found == {(None, "revisit", 7, None), (7, "response", None, b"a"), (None, "response", None, b"b")}
+
+
 def test_languages(docs):
     found = language_id.identify(docs, language_id.learn(docs, language_id.public_pieces())).collect()
     assert len(found) == len(TEXTS)
@@ -183,6 +197,14 @@ def test_chat_tree_branches_and_escapes(spark):
     assert chat_trees.conversation_digests(chat_trees.format_branches(chat_trees.replies_in_order(long))).first()["n_turns"] == 70
 
 
+def test_messages_without_conversation_form_one(spark):
+    # Made-up chat turns.
+    rows = [(None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (1, 0, "user", "bye")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat_trees.conversation_digests(chat_trees.format_branches(chat_trees.replies_in_order(messages))).collect()
+    assert {(r["conv_id"], r["n_turns"]) for r in found} == {(None, 2), (1, 1)}
+
+
 def test_url_rules_and_models(spark):
     urls = [f"http://www.good{i}.org/fr/{i}" for i in range(30)] + [f"http://ads{i}.shop.net/x{i}" for i in range(30)]
     urls += ["http://www.good99.org/de/5", "http://ads77.shop.com/x9", None, "", "no scheme", "HTTP://A.NET?x", "x://NET/y#z"]
