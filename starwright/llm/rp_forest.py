@@ -121,10 +121,12 @@ def cosines(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def nearest(
     table: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
     trees: int = TREES, leaf_rows: int = LEAF_ROWS, candidate_share: float = CANDIDATE_SHARE, sample_rows: int = SAMPLE_ROWS,
+    first_rows: int = FIRST_ROWS,
 ) -> DataFrame:
     """The ``k`` nearest other rows found for every query row.
 
-    Returns query_id, rank (from 1), vec_id and score, the cosine.
+    Returns query_id, rank (from 1), vec_id and score, the cosine.  Every query is
+    also compared with ``first_rows`` sampled rows; with 0 the forest is on its own.
     """
     rows = table.where(usable(F.col(vector))).select(
         F.col(key).cast("bigint").alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("is_query")
@@ -147,7 +149,7 @@ def nearest(
     depth = min(n // leaf_rows, sample.num_rows // 8).bit_length()
     rng = np.random.default_rng(SEED)
     forest = [grow(directed(sample.column(0)), depth, rng) for _ in range(trees)] if sample.num_rows else []
-    first_rows = sample.slice(0, FIRST_ROWS)
+    first = sample.slice(0, first_rows)
     openings = math.ceil(max(LEAST_CANDIDATES, candidate_share * n) * 2**depth / max(n, 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +163,9 @@ def nearest(
         for batch in batches:
             opened = [nearest_leaves(forest, q, openings) for q in directed(batch.column(0))] if batch.num_rows else []
             if opened:
-                scores = cosines(matrix(batch.column(0)), matrix(first_rows["vector"]))
-                floor = np.sort(scores, axis=1)[:, -k - 1] if scores.shape[1] > k else np.full(len(opened), -2.0)
+                floor = np.full(len(opened), -2.0)
+                if first.num_rows > k:
+                    floor = np.sort(cosines(matrix(batch.column(0)), matrix(first["vector"])), axis=1)[:, -k - 1]
                 batch = batch.append_column("floor", pa.array(floor))
                 asked = np.repeat(np.arange(len(opened)), [len(o) for o in opened])
                 places = np.array([place for o in opened for place in o])
@@ -171,7 +174,7 @@ def nearest(
     def compare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             asked = pa.table(batch).append_column("floor", pa.array(np.full(batch.num_rows, -2.0)))
-            yield from compare(asked, first_rows).to_batches()
+            yield from compare(asked, first).to_batches()
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
