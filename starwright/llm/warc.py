@@ -210,7 +210,8 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
 
     Columns: page_id, url, payload_bytes and payload_digest (of the full
     payload, also for revisits), record_type, refers_to and payload (NULL for
-    revisits, and if ``payloads`` aren't asked for).
+    revisits, and if ``payloads`` aren't asked for).  Stored payloads are measured;
+    one that differs from its header in size or digest is an error.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,11 +249,14 @@ def _row(warc: dict[str, str], http: dict[str, str], payload: bytes, keep: bool)
         return None if number == NO_ID else int(number)
 
     kind = warc["warc-type"]
+    size, digest = int(http["content-length"]), warc["warc-payload-digest"].removeprefix("sha1:")
+    if kind == "response" and (size, digest) != (len(payload), payload_digest(payload)):
+        raise ValueError(f"the payload of {warc['warc-record-id']} doesn't match its header")
     return {
         "page_id": page("warc-record-id"),
         "url": warc["warc-target-uri"],
-        "payload_bytes": int(http["content-length"]),
-        "payload_digest": warc["warc-payload-digest"].removeprefix("sha1:"),
+        "payload_bytes": size,
+        "payload_digest": digest,
         "record_type": kind,
         "refers_to": page("warc-refers-to"),
         "payload": payload if keep and kind == "response" else None,

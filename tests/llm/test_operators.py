@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 from collections import Counter
@@ -109,6 +110,14 @@ def test_archive_round_trip(spark):
         assert row["payload"] == (raw if i == last else None)
 
 
+def test_a_changed_payload_is_noticed():
+    whole = warc.record(1, "u", b"payload", None)
+    assert warc._row(*warc.read_record(gzip.compress(whole)), True)["payload_bytes"] == 7
+    changed = whole.replace(b"\r\n\r\npayload", b"\r\n\r\npayl0ad")  # made up: a damaged record
+    with pytest.raises(ValueError, match="doesn't match"):
+        warc._row(*warc.read_record(gzip.compress(changed)), True)
+
+
 def test_archived_pages_without_id(spark):
     pages = spark.createDataFrame([(None, "u", "a"), (7, "u", "a"), (None, "u", "b")], "page_id long, url string, html string")
     root = scratch_root(spark, "warc-test")
