@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.llm import language_id, mixing, ngram_trie, packing, rp_forest, simhash_golay, url_model, warc
+from starwright.llm import (
+    language_id,
+    mixing,
+    ngram_trie,
+    packing,
+    rp_forest,
+    secret_scan,
+    simhash_golay,
+    token_alignment,
+    url_model,
+    warc,
+)
 from starwright.sources.runs import scratch_root
 
 URL_RULES = (
@@ -70,3 +81,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by the character models."""
     return url_model.judge_urls(read(spark, folder, "pages"), URL_RULES)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the secrets in every document, also of those under layers of encoding."""
+    return secret_scan.secret_digests(secret_scan.find_secrets(read(spark, folder, "documents")))
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return token_alignment.alignment_digests(token_alignment.align(read(spark, folder, "documents")))
