@@ -16,7 +16,7 @@ range of its followers, whose smoothed probabilities are quantised to a byte.
 A follower is searched for inside that range only.
 
 Neither model nor corpus is ever in one place.  Texts are read into chunks of
-about a million tokens.  The hash range is divided into shards, more of them for
+about two million tokens.  The hash range is divided into shards, more of them for
 more chunks; each chunk sends a shard its distinct contexts and followers with
 their counts, and the shard builds its part of the trie, looks the same ones up
 in it and sends back what it finds, a byte for each follower.
@@ -38,6 +38,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,9 +49,9 @@ from starwright.sources.runs import scratch_root
 
 DISCOUNT = 0.75
 ADDED = 0.1
-CHUNK_TOKENS = 1 << 20
+CHUNK_TOKENS = 1 << 21
 # Chunks whose n-grams would fill one shard.
-SHARD_CHUNKS = 4
+SHARD_CHUNKS = 2
 # A chunk reports contexts that make up at least this share of its tokens.
 REPORTED_SHARE = 1 / (1 << 14)
 # Probabilities are kept as eighths of a power of two; the last code means none.
@@ -70,11 +71,11 @@ def quantised(chance: np.ndarray) -> np.ndarray:
 
 
 def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Odd hashes of ordered pairs of hashes; those of words are made even."""
+    """Odd hashes of ordered pairs of hashes, with 56 bits that count; those of words are made even."""
     value = left * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64)
     for _ in range(2):
         value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return value ^ value >> np.uint64(32) | np.uint64(1)
+    return (value ^ value >> np.uint64(32)) & ~np.uint64(0xFF) | np.uint64(1)
 
 
 @dataclass
@@ -158,19 +159,24 @@ class Trie:
         return np.where((first < end) & (self.followers[at] == followers), self.chances[at], NONE).astype(np.uint8)
 
 
-def _blob(values: np.ndarray, kind: str) -> bytes:
-    """Values as compressed bytes, the first byte of every value before all second ones."""
+def _blob(values: np.ndarray, kind: str, gaps: bool = False) -> bytes:
+    """Values as compressed bytes, the first byte of every value before all second ones.
+
+    Sorted values take less room as gaps; where the order starts anew the gap wraps around.
+    """
     raw = np.ascontiguousarray(values, kind)
+    raw = np.diff(raw, prepend=raw.dtype.type(0)) if gaps else raw
     planes = raw.view(np.uint8).reshape(-1, raw.itemsize).T.tobytes()
     return len(raw).to_bytes(8, "little") + (pa.compress(planes, "zstd", asbytes=True) if planes else b"")
 
 
-def _values(blob: bytes, kind: str) -> np.ndarray:
+def _values(blob: bytes, kind: str, gaps: bool = False) -> np.ndarray:
     size, width = int.from_bytes(blob[:8], "little"), np.dtype(kind).itemsize
     if not size:
         return np.empty(0, kind)
     planes = np.frombuffer(pa.decompress(blob[8:], size * width, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+    values = np.ascontiguousarray(planes.reshape(width, size).T).view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if gaps else values
 
 
 _CHUNKS = (
@@ -316,7 +322,7 @@ def _end_hash() -> int:
     return xxh3_64_intdigest(_END)
 
 
-_ASKED = "shard int, chunk string, contexts binary, counts binary, fans binary, followers binary, gram_counts binary"
+_ASKED = "shard int, chunk string, file string, contexts binary, counts binary, fans binary, followers binary, gram_counts binary"
 
 
 def ask_shards(shard_bits: int, dealt: Dealt):
@@ -324,7 +330,7 @@ def ask_shards(shard_bits: int, dealt: Dealt):
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits)
-        types = [pa.int32(), pa.string(), *[pa.binary()] * 5]
+        types = [pa.int32(), *[pa.string()] * 2, *[pa.binary()] * 5]
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens = _values(row["words"], "<u8"), _values(row["tokens"], "<u4")
@@ -338,8 +344,11 @@ def ask_shards(shard_bits: int, dealt: Dealt):
                     out = []
                     for shard in np.flatnonzero(np.diff(edges)):
                         c, g = slice(*edges[shard : shard + 2]), slice(*gram_edges[shard : shard + 2])
-                        blobs = (level.keys[c], "<u8"), (counts[c], "<u4"), (fans[c], "<u4"), (followers[g], "<u4"), (gram_counts[g], "<u4")
-                        out.append((number << shard_bits | int(shard), row["chunk"], *[_blob(*b) for b in blobs]))
+                        blobs = (
+                            (level.keys[c], "<u8", True), (counts[c], "<u4"), (fans[c], "<u4"),
+                            (followers[g], "<u4", True), (gram_counts[g], "<u4"),
+                        )
+                        out.append((number << shard_bits | int(shard), row["chunk"], row["file"], *[_blob(*b) for b in blobs]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], _names(_ASKED)
                     )
@@ -347,7 +356,7 @@ def ask_shards(shard_bits: int, dealt: Dealt):
     return ask
 
 
-_ANSWERS = "shard int, chunk string, tokens bigint, types bigint, counts binary, rest binary, chances binary"
+_ANSWERS = "shard int, chunk string, file string, tokens bigint, types bigint, counts binary, rest binary, chances binary"
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -365,7 +374,7 @@ def answer(folder: str):
     def build(asked: pa.Table) -> pa.Table:
         def values(name: str, kind: str, i: int | None = None) -> np.ndarray:
             blobs = asked[name] if i is None else [asked[name][i]]
-            return np.concatenate([_values(b.as_py(), kind) for b in blobs])
+            return np.concatenate([_values(b.as_py(), kind, name in ("contexts", "followers")) for b in blobs])
 
         contexts, counts = summed(values("contexts", "<u8"), values("counts", "<u4").astype(np.int64))
         gram_counts = values("gram_counts", "<u4").astype(np.int64)
@@ -382,10 +391,11 @@ def answer(folder: str):
             rest = np.where(place >= 0, trie.rest[np.maximum(place, 0)], NONE) if len(trie.rest) else np.full(len(place), NONE)
             chances = trie.chance(place, values("fans", "<u4", i), values("followers", "<u4", i))
             rows.append((_blob(count, "<i8"), _blob(rest, "u1"), _blob(chances, "u1")))
+        files.delete_file(path)  # nobody else knows it
         found = [pa.array(column, pa.binary()) for column in zip(*rows, strict=True)]
         words = contexts & np.uint64(1) == 0
         totals = [pa.array([int(n)] * asked.num_rows, pa.int64()) for n in (counts[words].sum(), words.sum())]
-        return pa.table([asked["shard"], asked["chunk"], *totals, *found], _names(_ANSWERS))
+        return pa.table([asked["shard"], asked["chunk"], asked["file"], *totals, *found], _names(_ANSWERS))
 
     return build
 
@@ -393,9 +403,10 @@ def answer(folder: str):
 def add_up(tokens_learned: int, types: int, dealt: Dealt):
     """Score the texts of one chunk from the answers of all shards."""
 
-    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        row = chunk.to_pylist()[0]
+    def score(answers: pa.Table) -> pa.Table:
         parts = sorted(answers.to_pylist(), key=lambda a: a["shard"])
+        files, path = fs.FileSystem.from_uri(parts[0]["file"])
+        row = pq.read_table(path, filesystem=files, filters=[("chunk", "==", parts[0]["chunk"])]).to_pylist()[0]
         # Slots and n-grams of the first level come before those of the second.
         counts, rest, chances = (
             np.concatenate([_values(part[name], kind) for part in parts])
@@ -445,7 +456,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     shard_bits = max(int(spark.conf.get("spark.sql.shuffle.partitions")), n_chunks // SHARD_CHUNKS).bit_length()
     dealt = Dealt.of(chunks, n_tokens or 0, 1 << shard_bits)
     answers = (
-        chunks.select("chunk", "sizes", "learn", "words", "tokens")
+        chunks.select("chunk", F.col("_metadata.file_path").alias("file"), "sizes", "learn", "words", "tokens")
         .mapInArrow(ask_shards(shard_bits, dealt), _ASKED)
         .groupBy("shard")
         .applyInArrow(answer(f"{root}/model" if "://" in root or root.startswith("file:") else f"file://{root}/model"), _ANSWERS)
@@ -454,5 +465,5 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
     answers = spark.read.schema(_ANSWERS).parquet(f"{root}/answers")
     totals = answers.groupBy("shard").agg(F.max("tokens").alias("tokens"), F.max("types").alias("types"))
     tokens, types = totals.agg(F.sum("tokens"), F.sum("types")).first()
-    texts = chunks.drop("n_tokens", "common", "times")
-    return texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(add_up(tokens or 0, types or 0, dealt), _SCORES)
+    # Every chunk has answers; its texts stay where they were written.
+    return answers.groupBy("chunk").applyInArrow(add_up(tokens or 0, types or 0, dealt), _SCORES)
