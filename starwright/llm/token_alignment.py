@@ -10,7 +10,7 @@ row as Gustavson's method does, are the links:
 
 Neither tokenizer joins a word to the blank after it, so a word with the blanks
 before it is cut alike wherever it stands.  Texts are read into chunks of about
-a million words; only the distinct words of a chunk are tokenized and aligned.
+half a million words; only the distinct words of a chunk are tokenized and aligned.
 How many documents hold a pair of linked ids is summed over the distinct pairs
 of all chunks, and each chunk asks for the sums of its own pairs alone.  No
 step holds more than one chunk, or one text if that is longer.
@@ -39,7 +39,9 @@ from starwright.sources.runs import scratch_root
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 19
+# Words that are tokenized in one call, and words whose pairs are counted at once.
+_CALL_WORDS, _COUNT_WORDS = 512, 1 << 16
 # Bytes of groups in one batch; a column of texts in Arrow holds two gigabytes at most.
 _BATCH_BYTES = 16_000_000
 # A word begins with the blanks before it; a single blank that ends the text is no word.
@@ -140,14 +142,41 @@ class Tokenizers:
         # Every id as it is written in a group, followed by each mark that can come after it.
         self.written = [f"{i}{mark}" for i in range(max(map(len, self.bytes))) for mark in ",|;\n"]
 
-    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of words that begin with a blank, which the second tokenizer adds by itself."""
-        first = [self.whole.encode(word, add_special_tokens=False).ids for word in words]
-        return first, self.pieces.encode([word[1:] for word in words], num_threads=1)
-
-    def keep_bytes(self, word: str, *ids: list[int]) -> bool:
-        expected = word.encode()
-        return all(b"".join(map(table.__getitem__, i)) == expected for table, i in zip(self.bytes, ids, strict=True))
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of a text that begins with a blank, which the second tokenizer adds by itself; None if bytes are lost."""
+        ids = self.whole.encode(text, add_special_tokens=False).ids, self.pieces.encode(text[1:], num_threads=1)
+        expected = text.encode()
+        if any(b"".join(map(table.__getitem__, i)) != expected for table, i in zip(self.bytes, ids, strict=True)):
+            return None
+        return tuple(np.array(i, np.int64) for i in ids)
+
+    def encode_words(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For both tokenizers, the ids of all words and how many each word has; none for words that lose bytes."""
+        found: list[tuple] = []
+
+        def add(some: list[str]) -> None:
+            ids = self.encode("".join(some))
+            if ids:
+                ends = np.cumsum([len(word.encode()) for word in some])
+                last = [np.searchsorted(np.cumsum(sizes[i]), ends) + 1 for sizes, i in zip(self.sizes, ids, strict=True)]
+                found.append((*ids, *[np.diff(places, prepend=0) for places in last]))
+            elif len(some) == 1:
+                found.append((np.empty(0, np.int64), np.empty(0, np.int64), [0], [0]))
+            else:
+                for word in some:
+                    add([word])
+
+        together: list[str] = []
+        for word in words:
+            together.append(word)
+            # Blanks at the end of a text would join those of the next word.
+            if len(together) == _CALL_WORDS or word[-1].isspace():
+                add(together)
+                together = []
+        if together:
+            add(together)
+        columns = [np.concatenate([*parts, np.empty(0, np.int64)]).astype(np.int64) for parts in (zip(*found, strict=True) if found else [[]] * 4)]
+        return [(columns[0], columns[2]), (columns[1], columns[3])]
 
 
 @dataclass
@@ -160,12 +189,7 @@ class WordLinks:
 
     @classmethod
     def of(cls, words: list[str], tokenizers: Tokenizers) -> WordLinks:
-        encoded = [
-            ids if tokenizers.keep_bytes(word, *ids) else ([], [])
-            for word, ids in zip(words, zip(*tokenizers.encode(words), strict=True), strict=True)
-        ]
-        tokens = [np.array([len(ids[side]) for ids in encoded], np.int64) for side in (0, 1)]
-        ids = [np.array([i for ids in encoded for i in ids[side]], np.int64) for side in (0, 1)]
+        ids, tokens = zip(*tokenizers.encode_words(words), strict=True)
         word = [np.repeat(np.arange(len(words)), n) for n in tokens]
         found = align_tokens(ids, [sizes[i] for sizes, i in zip(tokenizers.sizes, ids, strict=True)])
         left = found.overlaps.rows()
@@ -206,14 +230,18 @@ def _names(schema: str) -> list[str]:
 
 def documents_with(words: np.ndarray, doc_words: np.ndarray, n_links: np.ndarray, links: np.ndarray) -> np.ndarray:
     """How many documents of a chunk hold each pair; ``links`` are the pairs' numbers, word by word."""
-    doc = np.repeat(np.arange(len(doc_words)), doc_words)
-    doc, word = np.divmod(np.unique(doc * len(n_links) + words), max(len(n_links), 1))
-    starts, sizes = _edges(n_links), n_links[word]
-    entry = np.repeat(np.arange(len(word)), sizes)
-    at = starts[word][entry] + np.arange(len(entry)) - (np.cumsum(sizes) - sizes)[entry]
-    width = int(links.max(initial=0)) + 1
-    held = np.unique(doc[entry] * width + links[at])
-    return np.bincount(held % width, minlength=width)
+    starts, width = _edges(n_links), int(links.max(initial=0)) + 1
+    edges, first, found = _edges(doc_words), 0, np.zeros(width, np.int64)
+    while first < len(doc_words):
+        end = max(first + 1, int(np.searchsorted(edges, edges[first] + _COUNT_WORDS, "right")) - 1)
+        doc = np.repeat(np.arange(end - first), doc_words[first:end])
+        doc, word = np.divmod(np.unique(doc * len(n_links) + words[edges[first] : edges[end]]), max(len(n_links), 1))
+        sizes = n_links[word]
+        entry = np.repeat(np.arange(len(word)), sizes)
+        at = starts[word][entry] + np.arange(len(entry)) - (np.cumsum(sizes) - sizes)[entry]
+        found += np.bincount(np.unique(doc[entry] * width + links[at]) % width, minlength=width)
+        first = end
+    return found
 
 
 def align_chunks(files):
