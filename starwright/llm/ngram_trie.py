@@ -16,7 +16,7 @@ range of its followers, whose smoothed probabilities are quantised to a byte.
 A follower is searched for inside that range only.
 
 Neither model nor corpus is ever in one place.  Texts are read into chunks of
-about two million tokens.  The hash range is divided into shards, more of them for
+about a million tokens.  The hash range is divided into shards, more of them for
 more chunks; each chunk sends a shard its distinct contexts and followers with
 their counts, and the shard builds its part of the trie, looks the same ones up
 in it and sends back what it finds, a byte for each follower.
@@ -38,6 +38,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -49,9 +50,11 @@ from starwright.sources.runs import scratch_root
 
 DISCOUNT = 0.75
 ADDED = 0.1
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 20
 # Chunks whose n-grams would fill one shard.
 SHARD_CHUNKS = 2
+# The first bits of a key decide on its shard.
+_SHARD_KEY = ~np.uint64((1 << 40) - 1)
 # A chunk reports contexts that make up at least this share of its tokens.
 REPORTED_SHARE = 1 / (1 << 14)
 # Probabilities are kept as eighths of a power of two; the last code means none.
@@ -70,12 +73,23 @@ def quantised(chance: np.ndarray) -> np.ndarray:
     return np.where(chance > 0, np.clip(steps, 0, NONE - 1), NONE).astype(np.uint8)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Odd hashes of ordered pairs of hashes, with 56 bits that count; those of words are made even."""
+    """Odd hashes of ordered pairs of hashes; those of words are made even."""
     value = left * np.uint64(0x9E3779B97F4A7C15) + right.astype(np.uint64)
     for _ in range(2):
         value = (value ^ value >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return (value ^ value >> np.uint64(32)) & ~np.uint64(0xFF) | np.uint64(1)
+    return value ^ value >> np.uint64(32) | np.uint64(1)
+
+
+def longer(contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
+    """Keys of contexts that end in a follower, in the shard of the shorter context."""
+    return contexts & _SHARD_KEY | mixed(contexts, followers) >> np.uint64(24) | np.uint64(1)
 
 
 @dataclass
@@ -262,13 +276,16 @@ class Level:
     gram: np.ndarray  # of each token
 
     @classmethod
-    def of(cls, keys: np.ndarray, context: np.ndarray, words: np.ndarray, tokens: np.ndarray, dealt: Dealt) -> Level:
-        parts = dealt.parts(keys)
+    def of(
+        cls, keys: np.ndarray, names: np.ndarray, context: np.ndarray, words: np.ndarray, tokens: np.ndarray, dealt: Dealt
+    ) -> Level:
+        """Contexts lie by their keys; ``dealt`` knows them by their names."""
+        parts = dealt.parts(names)
         slots = parts + 1
         first = np.cumsum(slots) - slots
         owner = np.repeat(np.arange(len(keys)), slots)
         part = np.arange(len(owner)) - first[owner]
-        slot_keys = np.where(part > 0, mixed(keys[owner], part), keys[owner])
+        slot_keys = np.where(part > 0, mixed(names[owner], part), keys[owner])
         order = np.argsort(slot_keys, kind="stable")
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
@@ -278,6 +295,10 @@ class Level:
         grams, gram = np.unique(rank[slot] << 32 | tokens, return_inverse=True)
         return cls(slot_keys[order], owner[order], rank[first], context, grams, gram)
 
+    def pair_keys(self, words: np.ndarray) -> np.ndarray:
+        """For each n-gram, the key of the context that it is for the next word."""
+        return longer(self.keys[self.grams >> 32], words[self.grams & 0xFFFFFFFF] >> np.uint64(32))
+
     def counts(self, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often slots and n-grams occur among the tokens to learn from."""
         gram_counts = np.bincount(self.gram[learn], minlength=len(self.grams))
@@ -312,8 +333,18 @@ def levels(words: np.ndarray, tokens: np.ndarray, dealt: Dealt) -> Iterator[Leve
     """N-grams with contexts of one word, then with contexts of two."""
     tokens = tokens.astype(np.int64)
     before, last = last_words(words, tokens)
-    yield Level.of(word_keys(words), last, words, tokens, dealt)
-    yield Level.of(*np.unique(mixed(words[before], words[last]), return_inverse=True), words, tokens, dealt)
+    keys = word_keys(words)
+    single = Level.of(keys, keys, last, words, tokens, dealt)
+    yield single
+    # A context of two words is the pair that the token before ends; a text begins with two ends.
+    end = np.searchsorted(words, np.uint64(_end_hash()))
+    pair = np.where(last == end, len(single.grams), np.concatenate([[0], single.gram[:-1]]))
+    used, context = np.unique(pair, return_inverse=True)
+    first = np.unique(context, return_index=True)[1]
+    names = mixed(words[before[first]], words[last[first]])
+    keys = np.append(single.pair_keys(words), mixed(words[end : end + 1], words[end : end + 1]))[used]
+    keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
+    yield Level.of(keys, names[first], place[context], words, tokens, dealt)
 
 
 def _end_hash() -> int:
@@ -322,36 +353,50 @@ def _end_hash() -> int:
     return xxh3_64_intdigest(_END)
 
 
-_ASKED = "shard int, chunk string, file string, contexts binary, counts binary, fans binary, followers binary, gram_counts binary"
+_ASKED = "shard int, level int, chunk string, file string, known binary, contexts binary, counts binary, fans binary, followers binary, gram_counts binary"
 
 
 def ask_shards(shard_bits: int, dealt: Dealt):
-    """Send each shard the contexts of its hash range and their followers."""
+    """Send each shard the contexts of its hash range and their followers.
+
+    Most contexts of two words are pairs of the level before, which the shard
+    gets anyway: a bit for each pair tells whether it is one.  The others are named.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranges = np.arange(1 << shard_bits, dtype=np.uint64) << np.uint64(64 - shard_bits)
-        types = [pa.int32(), *[pa.string()] * 2, *[pa.binary()] * 5]
+        types = [*[pa.int32()] * 2, *[pa.string()] * 2, *[pa.binary()] * 6]
+
+        def edges(keys: np.ndarray) -> np.ndarray:
+            return np.append(np.searchsorted(keys, ranges), len(keys))
+
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens = _values(row["words"], "<u8"), _values(row["tokens"], "<u4")
                 learn = np.repeat(_values(row["learn"], "?"), _values(row["sizes"], "<i8"))
+                pairs = np.empty(0, np.uint64)
                 for number, level in enumerate(levels(words, tokens, dealt)):
                     counts, gram_counts = level.counts(learn)
                     fans = np.bincount(level.grams >> 32, minlength=len(level.keys))
                     followers = words[level.grams & 0xFFFFFFFF] >> np.uint64(32)
-                    edges = np.append(np.searchsorted(level.keys, ranges), len(level.keys))
-                    gram_edges = np.concatenate([[0], np.cumsum(fans)])[edges]
+                    at = np.minimum(np.searchsorted(level.keys, pairs), len(level.keys) - 1)
+                    known = level.keys[at] == pairs
+                    named = np.delete(level.keys, at[known])
+                    slots, pair_edges, named_edges = edges(level.keys), edges(pairs), edges(named)
+                    gram_edges = np.concatenate([[0], np.cumsum(fans)])[slots]
                     out = []
-                    for shard in np.flatnonzero(np.diff(edges)):
-                        c, g = slice(*edges[shard : shard + 2]), slice(*gram_edges[shard : shard + 2])
+                    for shard in np.flatnonzero(np.diff(slots)):
+                        c, g, p, n = (slice(*e[shard : shard + 2]) for e in (slots, gram_edges, pair_edges, named_edges))
                         blobs = (
-                            (level.keys[c], "<u8", True), (counts[c], "<u4"), (fans[c], "<u4"),
+                            (known[p], "?"), (named[n], "<u8", True), (counts[c], "<u4"), (fans[c], "<u4"),
                             (followers[g], "<u4", True), (gram_counts[g], "<u4"),
                         )
-                        out.append((number << shard_bits | int(shard), row["chunk"], row["file"], *[_blob(*b) for b in blobs]))
+                        out.append((int(shard), number, row["chunk"], row["file"], *[_blob(*b) for b in blobs]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)], _names(_ASKED)
                     )
+                    if number == 0:
+                        pairs = distinct(level.pair_keys(words))
 
     return ask
 
@@ -368,34 +413,48 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[firsts][sums > 0], sums[sums > 0]
 
 
-def answer(folder: str):
-    """Build, save and query the trie of one shard."""
+def answer(folder: str, shard_bits: int):
+    """Build, save and query the tries of one shard, of contexts of one word and of two."""
 
     def build(asked: pa.Table) -> pa.Table:
-        def values(name: str, kind: str, i: int | None = None) -> np.ndarray:
-            blobs = asked[name] if i is None else [asked[name][i]]
-            return np.concatenate([_values(b.as_py(), kind, name in ("contexts", "followers")) for b in blobs])
-
-        contexts, counts = summed(values("contexts", "<u8"), values("counts", "<u4").astype(np.int64))
-        gram_counts = values("gram_counts", "<u4").astype(np.int64)
-        learned = gram_counts > 0  # so its context was learned too
-        place = np.searchsorted(contexts, values("contexts", "<u8")).astype(np.uint64)
-        grams = np.repeat(place, values("fans", "<u4"))[learned] << np.uint64(32) | values("followers", "<u4")[learned]
+        pairs: dict[str, np.ndarray] = {}
+        return pa.concat_tables(
+            [one_level(asked.filter(pc.equal(asked["level"], level)), pairs) for level in sorted(set(asked["level"].to_pylist()))]
+        )
+
+    def one_level(asked: pa.Table, pairs: dict[str, np.ndarray]) -> pa.Table:
+        def values(name: str, i: int, kind: str = "<u4") -> np.ndarray:
+            return _values(asked[name][i].as_py(), kind, name in ("contexts", "followers"))
+
+        contexts, fans, followers, gram_counts, counts = [], [], [], [], []
+        for i, chunk in enumerate(asked["chunk"].to_pylist()):
+            of_pairs = pairs.get(chunk, np.empty(0, np.uint64))[values("known", i, "?")]
+            contexts.append(np.sort(np.concatenate([of_pairs, values("contexts", i, "<u8")])))
+            for name, into in (("fans", fans), ("followers", followers), ("gram_counts", gram_counts), ("counts", counts)):
+                into.append(values(name, i))
+            if asked["level"][i].as_py() == 0:
+                pairs[chunk] = distinct(longer(np.repeat(contexts[i], fans[i]), followers[i].astype(np.uint64)))
+        keys, totals = summed(np.concatenate(contexts), np.concatenate(counts).astype(np.int64))
+        times = np.concatenate(gram_counts).astype(np.int64)
+        learned = times > 0  # so its context was learned too
+        place = np.searchsorted(keys, np.concatenate(contexts)).astype(np.uint64)
+        grams = np.repeat(place, np.concatenate(fans))[learned] << np.uint64(32) | np.concatenate(followers)[learned]
         files, base = fs.FileSystem.from_uri(folder)
         files.create_dir(base, recursive=True)
         path = f"{base}/{uuid.uuid4().hex}.trie"
-        Trie.build(contexts, counts, *summed(grams, gram_counts[learned])).save(files, path)
+        Trie.build(keys, totals, *summed(grams, times[learned])).save(files, path)
         trie, rows = Trie.load(files, path), []
         for i in range(asked.num_rows):
-            place, count = trie.count(values("contexts", "<u8", i))
+            place, count = trie.count(contexts[i])
             rest = np.where(place >= 0, trie.rest[np.maximum(place, 0)], NONE) if len(trie.rest) else np.full(len(place), NONE)
-            chances = trie.chance(place, values("fans", "<u4", i), values("followers", "<u4", i))
+            chances = trie.chance(place, fans[i], followers[i])
             rows.append((_blob(count, "<i8"), _blob(rest, "u1"), _blob(chances, "u1")))
         files.delete_file(path)  # nobody else knows it
         found = [pa.array(column, pa.binary()) for column in zip(*rows, strict=True)]
-        words = contexts & np.uint64(1) == 0
-        totals = [pa.array([int(n)] * asked.num_rows, pa.int64()) for n in (counts[words].sum(), words.sum())]
-        return pa.table([asked["shard"], asked["chunk"], asked["file"], *totals, *found], _names(_ANSWERS))
+        words = keys & np.uint64(1) == 0
+        sums = [pa.array([int(n)] * asked.num_rows, pa.int64()) for n in (totals[words].sum(), words.sum())]
+        shard = pa.array([level << shard_bits | s for level, s in zip(*[asked[c].to_pylist() for c in ("level", "shard")], strict=True)], pa.int32())
+        return pa.table([shard, asked["chunk"], asked["file"], *sums, *found], _names(_ANSWERS))
 
     return build
 
@@ -459,7 +518,7 @@ def score_texts(docs: DataFrame, held_out: Column, key: str = "doc_id", text: st
         chunks.select("chunk", F.col("_metadata.file_path").alias("file"), "sizes", "learn", "words", "tokens")
         .mapInArrow(ask_shards(shard_bits, dealt), _ASKED)
         .groupBy("shard")
-        .applyInArrow(answer(f"{root}/model" if "://" in root or root.startswith("file:") else f"file://{root}/model"), _ANSWERS)
+        .applyInArrow(answer(f"{root}/model" if "://" in root or root.startswith("file:") else f"file://{root}/model", shard_bits), _ANSWERS)
     )
     answers.write.option("compression", "zstd").parquet(f"{root}/answers")
     answers = spark.read.schema(_ANSWERS).parquet(f"{root}/answers")

@@ -34,6 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starwright.llm.ngram_trie import distinct
 from starwright.llm.worker_memory import kept
 from starwright.sources.runs import scratch_root
 
@@ -235,11 +236,11 @@ def documents_with(words: np.ndarray, doc_words: np.ndarray, n_links: np.ndarray
     while first < len(doc_words):
         end = max(first + 1, int(np.searchsorted(edges, edges[first] + _COUNT_WORDS, "right")) - 1)
         doc = np.repeat(np.arange(end - first), doc_words[first:end])
-        doc, word = np.divmod(np.unique(doc * len(n_links) + words[edges[first] : edges[end]]), max(len(n_links), 1))
+        doc, word = np.divmod(distinct(doc * len(n_links) + words[edges[first] : edges[end]]), max(len(n_links), 1))
         sizes = n_links[word]
         entry = np.repeat(np.arange(len(word)), sizes)
         at = starts[word][entry] + np.arange(len(entry)) - (np.cumsum(sizes) - sizes)[entry]
-        found += np.bincount(np.unique(doc[entry] * width + links[at]) % width, minlength=width)
+        found += np.bincount(distinct(doc[entry] * width + links[at]) % width, minlength=width)
         first = end
     return found
 
