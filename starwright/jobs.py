@@ -11,9 +11,11 @@ returns a DataFrame; the work grows with the tables.
   build.  That build runs once per session and raw folder and is written
   under the session's checkpoint directory, so dozens of reports share one
   build instead of each recomputing it.
-* Jobs that write outputs (bronze load, exports, report files, samples)
-  write into a new folder under the checkpoint directory on every call and
-  return what they wrote, read back.
+* Jobs that write layers, exports or report files have one root for each raw
+  folder, ``output_root``.  A rerun writes a new run there and then becomes the
+  published one, which ``warehouse.published_table``, ``published_export`` and
+  ``published_report`` find.  Other outputs (samples, round trips) go into a new
+  folder on every call.  All jobs return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -42,10 +44,18 @@ class StoredLayers:
     bronze: dict[str, DataFrame]
     silver: dict[str, DataFrame]
     gold: dict[str, DataFrame]
+    checks: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return warehouse.layer_tables(self.bronze, self.silver, self.gold)
 
+    def may_publish(self) -> bool:
+        """Whether no error check failed; the checks run once, and their results are kept with the layers."""
+        with _LOCK:
+            if self.checks is None:
+                self.checks = warehouse.save_check_results(self.run, run_standard_checks(self.tables()))
+        return bool(gate(self.checks).first()["publish"])
+
 
 _LAYERS: dict[tuple, StoredLayers] = {}
 _LOCK = threading.Lock()
@@ -77,20 +87,36 @@ def _raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return read_raw_table(spark, raw_dir, name)
 
 
+def output_root(spark: SparkSession, raw_dir: str, job: str) -> str:
+    """Where ``job`` keeps its runs over ``raw_dir``; for the readers of published tables, exports and reports."""
+    return runs.job_root(spark, job, raw_dir)
+
+
+def _new_run(spark: SparkSession, raw_dir: str, job: str) -> warehouse.Run:
+    return warehouse.Run(spark, output_root(spark, raw_dir, job))
+
+
+def _published(run: warehouse.Run, written: DataFrame) -> DataFrame:
+    """Make a finished run the current one."""
+    runs.publish(run.spark, run.root, run.run_id, run.run_time)
+    return written
+
+
 # ---- bronze and quarantine --------------------------------------------------------------
 
 
 def load_bronze(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write the nine raw tables to a new bronze folder; rows per table."""
-    run = warehouse.Run(spark, runs.scratch_root(spark, "bronze"))
+    """Write the nine raw tables to bronze, in place of earlier ones; rows per table."""
+    run = _new_run(spark, raw_dir, "load_bronze")
     bronze = warehouse.load_bronze(run, read_raw_tables(spark, raw_dir))
-    return warehouse._count_rows(spark, bronze)
+    return _published(run, warehouse._count_rows(spark, bronze))
 
 
 def load_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """Write nine tables exported as CSV to a new bronze folder; a profile of every column."""
-    run = warehouse.Run(spark, runs.scratch_root(spark, "bronze"))
+    """Write nine tables exported as CSV to bronze, in place of earlier ones; a profile of every column."""
+    run = _new_run(spark, csv_dir, "load_csv_folder")
     bronze = warehouse.load_bronze(run, read_raw_csv_tables(spark, csv_dir))
+    _published(run, bronze["shop_orders"])
     return audits.column_profile({name: df.drop("_source_file", "_loaded_at") for name, df in bronze.items()})
 
 
@@ -154,10 +180,10 @@ def clean_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_silver(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write a new bronze and silver run; rows per written silver table."""
-    run = warehouse.Run(spark, runs.scratch_root(spark, "silver"))
+    """Write bronze and silver, in place of earlier ones; rows per written silver table."""
+    run = _new_run(spark, raw_dir, "build_silver")
     bronze = warehouse.load_bronze(run, read_raw_tables(spark, raw_dir))
-    return warehouse._count_rows(spark, warehouse.build_silver(run, bronze))
+    return _published(run, warehouse._count_rows(spark, warehouse.build_silver(run, bronze)))
 
 
 # ---- silver audits ------------------------------------------------------------------------
@@ -272,11 +298,11 @@ def customer_zip_changes(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Write a new bronze, silver and gold run; rows per published gold table."""
-    run = warehouse.Run(spark, runs.scratch_root(spark, "gold"))
+    """Write bronze, silver and gold, in place of earlier ones; rows per published gold table."""
+    run = _new_run(spark, raw_dir, "build_gold")
     bronze = warehouse.load_bronze(run, read_raw_tables(spark, raw_dir))
     stored = warehouse.build_gold(run, warehouse.build_silver(run, bronze))
-    return warehouse._count_rows(spark, {k: stored[k] for k in gold.GOLD_TABLES})
+    return _published(run, warehouse._count_rows(spark, {k: stored[k] for k in gold.GOLD_TABLES}))
 
 
 # ---- reports ------------------------------------------------------------------------------
@@ -499,33 +525,31 @@ def quality_results_json(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Full rebuild into a new warehouse root; returns the 28 check results.
+    """Full rebuild in place of the published one; returns the 28 check results.
 
     Raises ``QualityGateError`` (after saving the results) when an error
     check fails, in which case nothing is exported or published.
     """
-    result = warehouse.build_warehouse(spark, raw_dir, runs.scratch_root(spark, "warehouse"))
+    result = warehouse.build_warehouse(spark, raw_dir, output_root(spark, raw_dir, "build_warehouse"))
     return result.checks
 
 
 def export_gold_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Export the gold tables of a passing build; nothing when the gate blocks."""
     layers = stored_layers(spark, raw_dir)
-    passed = bool(gate(run_standard_checks(layers.tables())).first()["publish"])
-    if not passed:
+    if not layers.may_publish():
         raise warehouse.QualityGateError("quality gate blocked the export")
-    run = warehouse.Run(spark, runs.scratch_root(spark, "exports"), layers.run.run_time)
-    return warehouse.export_gold_tables(run, layers.gold)
+    run = _new_run(spark, raw_dir, "export_gold_tables")
+    return _published(run, warehouse.export_gold_tables(run, layers.gold))
 
 
 def publish_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the eight report CSV files of a passing build; rows per report."""
     layers = stored_layers(spark, raw_dir)
-    passed = bool(gate(run_standard_checks(layers.tables())).first()["publish"])
-    if not passed:
+    if not layers.may_publish():
         raise warehouse.QualityGateError("quality gate blocked the reports")
-    run = warehouse.Run(spark, runs.scratch_root(spark, "reports"), layers.run.run_time)
-    return warehouse.publish_reports(run, layers.gold)
+    run = _new_run(spark, raw_dir, "publish_reports")
+    return _published(run, warehouse.publish_reports(run, layers.gold))
 
 
 def raw_csv_round_trip(spark: SparkSession, raw_dir: str) -> DataFrame:

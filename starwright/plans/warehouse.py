@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -264,6 +266,20 @@ def build_warehouse(
     bronze = load_bronze(run, read_raw_tables(spark, raw_dir))
     silver = build_silver(run, bronze)
     gold = build_gold(run, silver, calendar)
+    return publish_if_sound(run, bronze, silver, gold, start, end, skip_reports, raise_on_error)
+
+
+def publish_if_sound(
+    run: Run,
+    bronze: dict[str, DataFrame],
+    silver: dict[str, DataFrame],
+    gold: dict[str, DataFrame],
+    start: dt.date = report_plan.WINDOW_START,
+    end: dt.date = report_plan.WINDOW_END,
+    skip_reports: bool = False,
+    raise_on_error: bool = True,
+) -> BuildResult:
+    """Check the layers of a run and save the results; export and publish unless an error check failed."""
     checks = save_check_results(run, run_standard_checks(layer_tables(bronze, silver, gold)))
     decision = gate(checks)
     allowed = bool(decision.first()["publish"])
@@ -271,7 +287,7 @@ def build_warehouse(
         export_gold_tables(run, gold).collect()
         if not skip_reports:
             publish_reports(run, gold, start, end).collect()
-        runs.publish(spark, root, run.run_id)
+        runs.publish(run.spark, run.root, run.run_id, run.run_time)
     elif raise_on_error:
         raise QualityGateError(f"quality gate blocked run {run.run_id}; results in {run.folder}/checks")
     return BuildResult(run, checks, decision, allowed)
@@ -293,6 +309,39 @@ def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
 
 
+def current_publication(spark: SparkSession, root: str) -> DataFrame:
+    """What BI tools should read now: one row per published export and report.
+
+    ``published_at`` is the time of the run that published it, ``rows`` are
+    counted in the files, ``location`` is their path.  Empty before the first
+    publication; reports that a run skipped are not listed.
+    """
+    schema = "kind string, name string, published_at timestamp_ntz, rows bigint, location string"
+    record = runs.current_record(spark, root)
+    if record is None:
+        return spark.createDataFrame([], schema)
+    found = []
+    for kind, names, read, ending in (
+        ("export", gold_plan.GOLD_TABLES, published_export, "parquet"),
+        ("report", report_plan.REPORTS, published_report, "csv"),
+    ):
+        for name in names:
+            try:
+                rows = read(spark, root, name)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                continue
+            location = f"{root.rstrip('/')}/{kind}s/{record['run_id']}/{name}.{ending}"
+            found.append(
+                rows.agg(F.count("*").alias("rows")).select(
+                    F.lit(kind).alias("kind"), F.lit(name).alias("name"), utc_time(record["run_time"]).alias("published_at"),
+                    "rows", F.lit(location).alias("location"),
+                )
+            )
+    return reduce(DataFrame.unionAll, found)
+
+
 def _published_run(spark: SparkSession, root: str) -> str:
     run_id = runs.current_run(spark, root)
     if run_id is None:
@@ -309,9 +358,11 @@ __all__ = [
     "build_gold",
     "build_silver",
     "build_warehouse",
+    "current_publication",
     "export_gold_tables",
     "layer_tables",
     "load_bronze",
+    "publish_if_sound",
     "publish_reports",
     "published_export",
     "published_report",

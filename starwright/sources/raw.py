@@ -7,8 +7,6 @@ Parquet matches columns by name and never infers a type.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,14 +41,12 @@ def read_price_list(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def raw_version(spark: SparkSession, raw_dir: str) -> tuple:
-    """Name, size and modification time of every raw file: changes when the data do."""
-    parts = [
-        read_raw_table(spark, raw_dir, name)
-        .select("_metadata.file_path", "_metadata.file_size", F.col("_metadata.file_modification_time").cast("string"))
-        .distinct()
-        for name in RAW_TABLES
-    ]
-    return tuple(sorted(map(tuple, reduce(DataFrame.unionAll, parts).collect())))
+    """Number and hash of the names, sizes and times of all raw files: changes when the data do.
+
+    The files are listed, not read.
+    """
+    files = spark.read.format("binaryFile").load([raw_path(raw_dir, name) for name in RAW_TABLES])
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:

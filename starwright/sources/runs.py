@@ -12,13 +12,14 @@ an earlier one.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 _PUBLISHED = "_published"
@@ -46,6 +47,10 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
     directory is the cluster's shared folder; it is read from the session
     (``spark.checkpoint.dir``) and never invented.
     """
+    return f"{_shared_folder(spark)}/starwright/{purpose}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
@@ -53,7 +58,13 @@ def scratch_root(spark: SparkSession, purpose: str) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for job outputs"
         )
-    return f"{base.rstrip('/')}/starwright/{purpose}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
+
+
+def job_root(spark: SparkSession, purpose: str, source: str) -> str:
+    """The folder under the shared checkpoint directory where all runs of a job over one source meet."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{_shared_folder(spark)}/starwright/{purpose}-of-{name}"
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -81,22 +92,30 @@ def run_concurrently(actions: Mapping[str, Callable[[], T]], jobs: int = CONCURR
     return {name: f.result() for name, f in futures.items()}
 
 
-def publish(spark: SparkSession, root: str, run_id: str) -> None:
+_RECORD = "run_id string, published_at timestamp_ntz, run_time timestamp_ntz"
+
+
+def publish(spark: SparkSession, root: str, run_id: str, run_time: dt.datetime | None = None) -> None:
     """Append the publication record that makes ``run_id`` current."""
     # To the microsecond, so that the later of two quick publications wins.
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    record = spark.createDataFrame([(run_id, now)], "run_id string, published_at timestamp_ntz")
+    record = spark.createDataFrame([(run_id, now, run_time or now)], _RECORD)
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{_PUBLISHED}")
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
     """Run id of the latest publication under ``root``, or None."""
+    record = current_record(spark, root)
+    return None if record is None else record["run_id"]
+
+
+def current_record(spark: SparkSession, root: str) -> Row | None:
+    """The latest publication under ``root``, with the time of its run, or None."""
     path = f"{root.rstrip('/')}/{_PUBLISHED}"
     try:
-        log = spark.read.schema("run_id string, published_at timestamp_ntz").json(path)
-        row = log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
+        log = spark.read.schema(_RECORD).json(path)
+        return log.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None  # nothing was published yet
-    return None if row is None else row["run_id"]
