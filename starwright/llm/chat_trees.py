@@ -8,14 +8,15 @@ branch becomes one conversation in a marked-up template.
 
 The template writes a turn as ``<|im_start|>role``, a line break, the text,
 ``<|im_end|>`` and a line break.  Control strings inside texts and roles are
-escaped: ``<|`` becomes ``<\\|``, and an escaped one gets one backslash more,
-so reading gives back exactly what was written.
+escaped: ``<|`` becomes ``<\\|``, and an escaped one gets one backslash more; a
+line break in a role becomes ``<|nl|>``.  So reading gives back exactly what was
+written.
 
 Defined results: a NULL text or role is empty; a message whose parent does not
 exist starts a tree; messages with a NULL tree form one tree, those with a NULL
 node are left out; branches with equal scores go by leaf; messages that answer
-each other in a circle have no leaf and are left out.  An empty table gives
-no conversations.
+themselves or each other in a circle are left out, and a reply to one of them
+starts a tree.  An empty table gives no conversations.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
+# Stands for a line break in a role.
+BREAK = "<|nl|>"
 
 
 def escape(text: Column) -> Column:
@@ -49,29 +52,38 @@ def replies_in_order(messages: DataFrame, tree: str = "conv_id", turn: str = "tu
     )
 
 
+def replies(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The nodes without circles, and for 1, 2, 4, ... replies upwards the node that each reaches.
+
+    No path of a tree is longer than its nodes are many.  Who still gets further
+    has been going round, and stands on a circle then.
+    """
+    most = nodes.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
+    known = nodes.select("tree", F.col("node").alias("parent")).distinct()
+    hops = nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("up")).checkpoint()
+    found: list[DataFrame] = []
+    while not hops.isEmpty():
+        if 1 << len(found) >= most:
+            circles = hops.select("tree", F.col("up").alias("node")).distinct()
+            return replies(nodes.join(circles, ["tree", "node"], "left_anti").checkpoint())
+        found.append(hops)
+        upper = hops.select("tree", F.col("node").alias("up"), F.col("up").alias("top"))
+        hops = hops.join(upper, ["tree", "up"]).select("tree", "node", F.col("top").alias("up")).checkpoint()
+    return nodes, found
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """All root-to-leaf paths: one row per (tree, leaf, node) with ``depth``,
     the number of replies between the node and the leaf.  Trees must not be NULL."""
-    nodes = messages.select("tree", "node", "parent").checkpoint()
+    nodes, upwards = replies(messages.select("tree", "node", "parent").where("node is not null").checkpoint())
     parents = nodes.select("tree", F.col("parent").alias("node")).where("node is not null").distinct()
     leaves = nodes.join(parents, ["tree", "node"], "left_anti")
-    paths = [leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("depth"))]
-    known = nodes.select("tree", F.col("node").alias("parent"))
-    hops = nodes.join(known, ["tree", "parent"], "left_semi").select("tree", "node", F.col("parent").alias("up"))
-    reach = 1
-    while True:
-        so_far = reduce(DataFrame.unionAll, paths)
-        further = (
-            so_far.join(hops, ["tree", "node"])
-            .select("tree", "leaf", F.col("up").alias("node"), (F.col("depth") + reach).alias("depth"))
-            .checkpoint()
-        )
-        if further.isEmpty():
-            return so_far
-        paths.append(further)
-        upper = hops.select("tree", F.col("node").alias("up"), F.col("up").alias("top"))
-        hops = hops.join(upper, ["tree", "up"]).select("tree", "node", F.col("top").alias("up")).checkpoint()
-        reach *= 2
+    paths = [leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("depth")).checkpoint()]
+    for level, hops in enumerate(upwards):
+        further = reduce(DataFrame.unionAll, paths).join(hops, ["tree", "node"])
+        depth = (F.col("depth") + (1 << level)).alias("depth")
+        paths.append(further.select("tree", "leaf", F.col("up").alias("node"), depth).checkpoint())
+    return reduce(DataFrame.unionAll, paths)
 
 
 def format_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
@@ -100,7 +112,7 @@ def format_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     chosen = scores.withColumn("rank", F.row_number().over(best))
     if per_tree is not None:
         chosen = chosen.where(F.col("rank") <= per_tree)
-    head = F.concat(F.lit(START), escape(F.replace("role", F.lit("\n"), F.lit(" "))), F.lit("\n"))
+    head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(BREAK)), F.lit("\n"))
     turns = (
         paths.join(chosen.drop("score"), ["tree", "leaf"])
         .join(contents.drop("score"), ["tree", "node"])
@@ -133,7 +145,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
     turns = F.transform(
         bodies,
         lambda b: F.struct(
-            unescape(F.substring_index(b, "\n", 1)).alias("role"),
+            unescape(F.replace(F.substring_index(b, "\n", 1), F.lit(BREAK), F.lit("\n"))).alias("role"),
             unescape(F.substring(b, F.locate("\n", b) + 1, F.length(b))).alias("text"),
         ),
     )
