@@ -8,9 +8,10 @@ form a bucket and can be batched together.
 
 Texts are tokenized word by word.  Tokenizers that drop white space give each
 blank-separated word the same ids wherever it stands, so the ids of a word are
-worked out once by each worker and looked up afterwards.  Control marks quoted in
-a text, such as ``<|endoftext|>``, are read as ordinary text: a document can't
-forge the end of another.  Other words added to a tokenizer keep their own ids.
+worked out once by each worker and looked up afterwards.  The ids are the
+tokenizer's own, also those of control marks that a text quotes, such as
+``<|endoftext|>``.  With ``marks_as_text`` these are read as ordinary text instead,
+so that no document can forge the end of another.
 
 Defined results: a NULL or empty text is one piece holding the end id; copies
 of a row are separate documents; other columns of the input are not read.  An
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 from unicodedata import is_normalized
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.llm.worker_memory import kept
@@ -38,6 +39,8 @@ TOKENIZER = "word_bpe_49k.json"
 REMEMBERED = 700_000
 # Bytes of ids that a worker gathers before it hands them on.
 _BATCH_BYTES = 8_000_000
+# Sequences are numbered below 2 ** 58 in their bucket, which leaves room for 2 ** 25 partitions.
+_BUCKET_BITS = 58
 
 _SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 
@@ -64,18 +67,25 @@ class Remembered(dict):
         return value
 
 
-def word_encoder(tokenizer_json: str):
+def word_encoder(options: tuple[str, bool]):
     """Function from a text to its ids as little-endian unsigned 32-bit bytes.
 
-    The tokenizer must treat white space as a boundary and drop it.
+    ``options`` are the tokenizer's JSON and whether control marks are read as
+    text.  The tokenizer must treat white space as a boundary and drop it.
     """
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # as ordinary text
-    if not all(added.special for added in tokenizer.get_added_tokens_decoder().values()):
-        # Added words may hold blanks or parts of words, so whole texts are matched.
-        return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    tokenizer, marks_as_text = Tokenizer.from_str(options[0]), options[1]
+    tokenizer.encode_special_tokens = marks_as_text
+    added = [a for a in tokenizer.get_added_tokens_decoder().values() if not (a.special and marks_as_text)]
+    marks = [a.content for a in added]
+
+    def whole(text: str) -> bytes:
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    if any(a.normalized for a in added):
+        # These are found in normalized text only, so every text is matched as a whole.
+        return whole
     normalize = tokenizer.normalizer.normalize_str
     split = tokenizer.pre_tokenizer.pre_tokenize_str
     tokenize = tokenizer.model.tokenize
@@ -94,7 +104,13 @@ def word_encoder(tokenizer_json: str):
         return b"".join([pieces[piece] for piece, _ in split(normalize(word))])
 
     words = Remembered(word_ids)
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def ids(text: str) -> bytes:
+        if any(mark in text for mark in marks):
+            return whole(text)
+        return b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    return ids
 
 
 def piece_lengths(tokens: int, longest: int = MAX_LENGTH) -> list[int]:
@@ -112,19 +128,21 @@ def pack(
     end_id: int = END_ID,
     key: str = "doc_id",
     text: str = "text",
+    marks_as_text: bool = False,
 ) -> DataFrame:
     """One row per piece: doc_id, start, length, ids, doc_tokens, sequence_id, offset.
 
     ``ids`` are unsigned 32-bit little-endian, ``start`` counts the ids of the
-    document before the piece, ``doc_tokens`` includes the end id.
-    ``max_length`` must be a power of two.
+    document before the piece, ``doc_tokens`` includes the end id.  The ids of
+    sequences of one length form a bucket: ``bucket_of(sequence_id)`` is the power
+    of two.  ``max_length`` must be a power of two.
     """
     if max_length & (max_length - 1) or max_length < 1:
         raise ValueError("max_length must be a power of two")
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     with open(path, encoding="utf-8") as file:
         # The vocabulary is a fixed file of a few megabytes.
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast((file.read(), marks_as_text))
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +166,13 @@ def pack(
     pieces = docs.select(F.col(key).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
         cut, _SCHEMA
     )
-    return pieces.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn(
-        "offset", F.lit(0).cast("bigint")
-    )
+    number = F.monotonically_increasing_id() + F.shiftleft(F.log2("length").cast("bigint"), _BUCKET_BITS)
+    return pieces.withColumn("sequence_id", number).withColumn("offset", F.lit(0).cast("bigint"))
+
+
+def bucket_of(sequence_id: Column) -> Column:
+    """The power of two that is the length of a sequence."""
+    return F.shiftright(sequence_id, _BUCKET_BITS).cast("int")
 
 
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:

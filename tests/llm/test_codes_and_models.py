@@ -84,19 +84,21 @@ def test_words_get_the_tokenizer_s_own_ids():
 
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         text = file.read()
-    tokenizer, encode = Tokenizer.from_str(text), word_encoder(text)
-    tokenizer.encode_special_tokens = True
+    tokenizer = Tokenizer.from_str(text)
     # Made-up text with marks, accents, control strings and unusual letters.
-    for sample in ["", "It's o'clock, y'all!!", "CAFÉ\u0301 İst ΣΑΣ ﬁn\t12a\x1cb", "a<|endoftext|>b  \n c_d", "漢字 🙂🙂"]:
-        assert encode(sample) == array("I", tokenizer.encode(sample, add_special_tokens=False).ids).tobytes(), sample
+    samples = ["", "It's o'clock, y'all!!", "CAFÉ\u0301 İst ΣΑΣ ﬁn\t12a\x1cb", "a<|endoftext|>b  \n c_d", "漢字 🙂🙂"]
+    for marks_as_text in (False, True):
+        encode, tokenizer.encode_special_tokens = word_encoder((text, marks_as_text)), marks_as_text
+        for sample in samples:
+            assert encode(sample) == array("I", tokenizer.encode(sample, add_special_tokens=False).ids).tobytes(), sample
 
 
-def test_added_words_keep_their_ids_and_quoted_marks_stay_text():
+def test_added_words_keep_their_ids_where_quoted_marks_stay_text():
     from tokenizers import AddedToken, Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     tokenizer.add_tokens([AddedToken("[name]", normalized=False), AddedToken("new york", normalized=True)])
-    ids = lambda text: array("I", word_encoder(tokenizer.to_str())(text)).tolist()
+    ids = lambda text: array("I", word_encoder((tokenizer.to_str(), True))(text)).tolist()
     name, city = map(tokenizer.token_to_id, ("[name]", "new york"))
     # Made-up text that quotes a control mark.
     found = ids("a[name]b New York <|endoftext|>")
