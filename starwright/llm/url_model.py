@@ -9,17 +9,20 @@ over ``ALPHABET`` characters:
 
     p_k(c | context) = (count(context, c) + MASS * p_{k-1}(c)) / (count(context) + MASS)
 
-A URL's score is the difference of its log-likelihoods per character, and the
-threshold lies between the mean scores of accepted and rejected examples, in
-proportion to their spreads.
+A URL's score is the difference of its log-likelihoods per character.  A fifth of
+the examples is not learned from; the threshold lies between the mean scores of
+its accepted and rejected URLs, in proportion to their spreads.
 
 Equal URLs count with their number but are cut into characters once, and what
 is joined are distinct (context, character) windows, so a URL or host that
-fills a large part of the table adds next to nothing.
+fills a large part of the table adds next to nothing.  The windows that most URLs
+share, such as those of ``http://``, are looked up in a table of ``COMMON`` rows that
+every task has; any other window stands in a small part of the URLs.
 
 Defined results: host and path of a NULL URL or one without ``://`` are
-empty; such URLs and empty texts score 0, like any URL if examples of one
-kind are missing.  Other columns are not read; repeated rows are all kept.
+empty; without examples of one kind every URL scores about 0, and without any in
+the fifth set aside the threshold is 0.  Other columns are not read; repeated
+rows are all kept; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from pyspark.sql import functions as F
 ORDER = 4
 ALPHABET = 256
 MASS = 2.0
+# Windows whose scores are sent to every task: the most frequent ones.
+COMMON = 4096
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 Rule = tuple[str, str]  # ("allow" or "block", host/path)
@@ -69,12 +74,13 @@ def character_windows(urls: DataFrame, order: int) -> DataFrame:
 
 
 def window_scores(windows: DataFrame) -> DataFrame:
-    """Log-likelihood difference of every distinct (context, next) window.
+    """Log-likelihood difference (``gain``) of every distinct (context, next) window, and its number of URLs.
 
     ``windows`` has context, next and the counts accepted and rejected.
     """
     kinds = ("accepted", "rejected")
-    counted = windows.groupBy("context", "next").agg(*[F.sum(k).alias(k) for k in kinds]).checkpoint()
+    counts = [F.sum(k).alias(k) for k in kinds]
+    counted = windows.groupBy("context", "next").agg(F.count("*").alias("urls"), *counts).checkpoint()
     # Every window with its contexts from the longest to the empty one.
     lengths = F.explode(F.sequence(F.lit(0), F.length("context")))
     suffixes = counted.withColumn("k", lengths).withColumn("suffix", F.right("context", F.col("k")))
@@ -84,9 +90,9 @@ def window_scores(windows: DataFrame) -> DataFrame:
         "suffix", "next", *[F.struct(F.col(k).alias("n"), F.sum(k).over(after).alias("of")).alias(k) for k in kinds]
     )
     levels = (
-        suffixes.select("context", "next", "k", "suffix")
+        suffixes.select("context", "next", "urls", "k", "suffix")
         .join(model, ["suffix", "next"])
-        .groupBy("context", "next")
+        .groupBy("context", "next", "urls")
         .agg(F.array_sort(F.collect_list(F.struct("k", *kinds))).alias("levels"))
     )
 
@@ -97,16 +103,25 @@ def window_scores(windows: DataFrame) -> DataFrame:
             lambda p, level: (level[kind]["n"] + MASS * p) / (level[kind]["of"] + MASS),
         )
 
-    return levels.select("context", "next", (F.log(likelihood("accepted")) - F.log(likelihood("rejected"))).alias("gain"))
+    return levels.select("context", "next", "urls", (F.log(likelihood("accepted")) - F.log(likelihood("rejected"))).alias("gain"))
+
+
+def set_aside(url: Column) -> Column:
+    """Whether an example serves to find the threshold instead of the models."""
+    return F.pmod(F.xxhash64(url), F.lit(5)) == 0
 
 
 def url_scores(urls: DataFrame, order: int = ORDER) -> DataFrame:
     """Score of every distinct ``url`` (with accepted and rejected counts), per character."""
     windows = character_windows(urls, order)
-    gains = window_scores(windows.select("context", "next", "accepted", "rejected"))
+    learned = [F.when(set_aside(F.col("url")), 0).otherwise(F.col(k)).alias(k) for k in ("accepted", "rejected")]
+    gains = window_scores(windows.select("context", "next", *learned)).checkpoint()
+    window = ["context", "next"]
+    common = gains.orderBy(F.col("urls").desc(), *window).limit(COMMON).select(*window, F.col("gain").alias("common"))
+    looked_up = windows.join(F.broadcast(common), window, "left")
+    rest = looked_up.where("common is null").drop("common").join(gains.drop("urls"), window)
     return (
-        windows.select("url", "context", "next", "accepted", "rejected")
-        .join(gains, ["context", "next"])
+        looked_up.where("common is not null").withColumnRenamed("common", "gain").unionByName(rest)
         .groupBy("url")
         .agg(F.avg("gain").alias("score"), F.first("accepted").alias("accepted"), F.first("rejected").alias("rejected"))
     )
@@ -132,7 +147,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], key: str = "page_id", ur
     rows = rows.withColumn("match", match_rule(F.col("host"), F.col("path"), rules))
     counts = [F.count_if(F.col("match.verdict") == v).alias(k) for v, k in (("allow", "accepted"), ("block", "rejected"))]
     scored = url_scores(rows.groupBy("url").agg(*counts), order).checkpoint()
-    scored = scored.crossJoin(F.broadcast(threshold(scored))).select("url", "score", "threshold")
+    scored = scored.crossJoin(F.broadcast(threshold(scored.where(set_aside(F.col("url")))))).select("url", "score", "threshold")
     by_model = F.when(F.coalesce(F.col("score") >= F.col("threshold"), F.lit(True)), "allow").otherwise("block")
     return rows.join(scored, "url", "left").select(
         key, "host", "path", F.col("match.rule").alias("rule"),
