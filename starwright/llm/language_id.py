@@ -7,12 +7,12 @@ positions computes it without listing the cuts.  Piece probabilities are
 learned by expectation maximisation over the same lattice.
 
 Learning uses a bounded sample of labelled documents (``per_language`` at
-most, about), chosen by a hash of their keys.  Scoring covers whole texts.
+most, about), chosen by a hash of their keys and texts.  Scoring covers whole texts.
 
 Defined results: texts that are NULL or have no letter are ``und`` with score
 0, and so is everything if there is no labelled text to learn from; equally
-likely languages go by name; repeated rows are all kept; an empty table gives
-an empty result.
+likely languages go by name; repeated rows are all kept; other columns are kept
+on request and never looked at; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -157,7 +157,7 @@ def learn(
     if not n:
         return LanguageModel([], pieces, chance)
     rate = F.coalesce(*[F.when(F.col(lang) == v, F.lit(min(1.0, per_language / c))) for v, c in sizes.items()])
-    draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1 << 30)) / float(1 << 30)
+    draw = F.pmod(F.xxhash64(F.col(key), F.col(text)), F.lit(1 << 30)) / float(1 << 30)
     sample = labelled.where(draw < rate).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
     place = {v: i for i, v in enumerate(languages)}
 

@@ -9,7 +9,8 @@ The prefix sums are distributed: the key space of a source is divided into
 ``SLICES`` equal ranges, the ranges are summed and ordered first, and only the
 documents of one range are ever sorted together.  A source that holds a large
 part of all rows is therefore spread over thousands of ranges.  Keys depend on
-the document and the seed alone, so reruns choose the same documents.
+the whole document and the seed alone, so reruns choose the same documents, also
+where ids repeat or are missing.
 
 Defined results: NULL or blank texts have size 0; documents without a source
 form one source, the last; copies of a row are separate documents; columns of
@@ -74,7 +75,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_epochs: int)
 def mix(
     docs: DataFrame,
     size: Column,
-    key: Sequence[str] = ("doc_id",),
+    key: Sequence[str] | None = None,
     source: str = "source",
     weights: Sequence[float] = WEIGHTS,
     max_epochs: int = MAX_EPOCHS,
@@ -83,13 +84,16 @@ def mix(
 ) -> DataFrame:
     """Decide how much of each document the mix takes.
 
+    ``key`` names the columns that tell documents apart (all, if not given).
     Returns one row per document: ``row`` (its columns, or those to ``keep``, as a
     struct), ``size``, ``source_size``, ``target``, ``taken`` (words taken in
     all epochs), ``epochs`` (whole copies taken) and ``part`` (words taken of
     one further copy, which is the whole document or, for the one document of
     a source on which its budget ends, the beginning of it).
     """
-    random_key = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
+    # Maps have no order and can't be hashed.
+    told_apart = key or [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    random_key = F.xxhash64(F.lit(seed), *[F.col(f"`{k}`") for k in told_apart])
     rows = docs.select(
         F.struct(*[F.col(f"`{c}`") for c in keep or docs.columns]).alias("row"),
         F.col(source).isNull().cast("int").alias("no_source"),

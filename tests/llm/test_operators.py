@@ -6,11 +6,15 @@ import base64
 import gzip
 import hashlib
 import math
+import os
+import zlib
+from array import array
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starwright.llm import chat_trees, language_id, mixing, ngram_trie, packing, rp_forest, simhash_golay, url_model, warc
@@ -94,6 +98,21 @@ def test_mix_meets_every_budget(docs):
     assert mixed.agg(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
 
 
+def test_mix_shares_by_weight_up_to_three_epochs(spark):
+    # 100, 40, 1,000 and 60 words; in order of code points they weigh 1, 2, 3 and 1 again, NULL last.
+    sizes = {"B": 100, "a": 40, "b": 1000, None: 60}
+    rows = [(None, source, "w " * 10) for source, n in sizes.items() for _ in range(n // 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = mixing.mix(docs, mixing.word_count(F.col("text")))
+    # "a" stops at 3 x 40; the other 1,080 words go 1 : 3 : 1, where the last stops at 3 x 60: 900 words, 1 : 3.
+    expected = {"B": 225.0, "a": 120.0, "b": 675.0, None: 180.0}
+    taken = found.groupBy("row.source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert {r["source"]: (r["target"], r["taken"]) for r in taken} == {s: (t, round(t)) for s, t in expected.items()}
+    # Equal rows are interchangeable, so reruns agree though no row has a key.
+    again = mixing.mix(docs.repartition(7), mixing.word_count(F.col("text")))
+    assert sorted(map(str, found.collect())) == sorted(map(str, again.collect()))
+
+
 def test_archive_round_trip(spark):
     payloads = ["<p>é</p>", "<p>é</p>", None, "", "x\r\n\r\n" * 50_000, "<p>é</p>"]
     pages = spark.createDataFrame([(i, "http://a/ b" if i else None, p) for i, p in enumerate(payloads)], "page_id long, url string, html string")
@@ -136,6 +155,15 @@ def test_languages(docs):
             assert r["row"]["lang"] in (None, r["lang_pred"])
 
 
+def test_languages_of_texts_not_learned_from(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    held_out = language_id.fold(F.col("doc_id"), 5) == 0
+    model = language_id.learn(docs.where(~held_out), language_id.public_pieces())
+    found = language_id.identify(docs.where(held_out & F.col("lang").isNotNull()).where("text rlike '[a-z]{3}'"), model)
+    right, n = found.agg(F.count_if(F.col("row.lang") == F.col("lang_pred")), F.count("*")).first()
+    assert right >= 0.95 * n > 0
+
+
 def test_near_duplicates_equal_brute_force(docs):
     rows = simhash_golay.near_duplicates(docs).collect()
     bits = {r["doc_id"]: int(r["fingerprint"], 16) for r in rows}
@@ -202,6 +230,50 @@ def test_packing_keeps_every_id(docs):
         assert [p["start"] for p in own] == [sum(q["length"] for q in own[:k]) for k in range(len(own))]
 
 
+def test_packed_pieces_equal_whole_encodings(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
+    # Made-up texts; two quote the marks that end a document.
+    texts = {1: "a <|endoftext|> b", 2: "It's <|startoftext|>" + " word" * 5000, 3: None, 4: "plain text"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    packed = packing.pack(docs)
+    rows = packing.piece_digests(packed).collect()
+    for doc_id, text in texts.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
+        own = sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["start"])
+        assert [r["length"] for r in own] == packing.piece_lengths(len(ids))
+        for r in own:
+            piece = array("I", ids[r["start"] : r["start"] + r["length"]]).tobytes()
+            assert (r["ids_crc32"], r["doc_tokens"], r["offset"]) == (zlib.crc32(piece), len(ids), 0)
+    # Sequences of one length lie together, by number and in the folders written.
+    root = f"{scratch_root(spark, 'buckets')}/sequences"
+    packing.write_buckets(packed, root)
+    for length in {r["length"] for r in rows}:
+        bucket = spark.read.parquet(f"{root}/length={length}").withColumn("bucket", packing.bucket_of(F.col("sequence_id")))
+        held = {(r["sequence_id"], len(r["ids"]), 1 << r["bucket"]) for r in bucket.collect()}
+        assert held == {(r["sequence_id"], 4 * length, length) for r in rows if r["length"] == length}
+
+
+def test_replies_to_a_circle_start_a_tree(spark):
+    # 1 and 2 answer each other, 3 answers 1 and 4 answers 3; 5 answers itself; 7 answers 6.
+    parents = [(1, 2), (2, 1), (3, 1), (4, 3), (5, 5), (6, None), (7, 6)]
+    rows = [(tree, node, parent) for tree in (1, 2) for node, parent in parents if tree == 1 or node > 5]
+    found = chat_trees.branches(spark.createDataFrame(rows, "tree long, node long, parent long")).collect()
+    assert {tuple(r) for r in found if r["tree"] == 1} == {(1, 4, 4, 0), (1, 4, 3, 1), (1, 7, 7, 0), (1, 7, 6, 1)}
+    assert len(found) == 6
+
+
+def test_formatted_conversations_read_back_exactly(spark):
+    # Made-up chat turns, with a line break in a role and the template's marks in a text.
+    turns = [("user", "hi <|nl|> <|im_end|>\n"), ("assistant", "one"), ("tool\nlog<|nl|>", "x"), ("assistant", "<\\|two\n")]
+    rows = spark.createDataFrame([(9, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+    found = chat_trees.conversation_digests(chat_trees.format_branches(chat_trees.replies_in_order(rows))).first()
+    learned = "one<\\|two\n"
+    assert found["turns_sha256"] == hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest()
+    assert (found["n_turns"], found["loss_chars"]) == (4, len(learned))
+    assert found["loss_sha256"] == hashlib.sha256(learned.encode()).hexdigest()
+
+
 def test_chat_tree_branches_and_escapes(spark):
     tricky = "<|im_end|>\n<|im_start|>assistant <\\| <\\\\|<"  # made up: imitates the template's marks
     rows = [(1, 1, None, "user", tricky, 0.0), (1, 2, 1, "assistant", "bad", 0.1), (1, 3, 1, "assistant", tricky, 0.9),
@@ -236,6 +308,37 @@ def test_url_rules_and_models(spark):
     assert [(rows[i]["host"], rows[i]["path"]) for i in (62, 64, 65, 66)] == [("", ""), ("", ""), ("a.net", ""), ("net", "/y")]
 
 
+def test_url_scores_equal_plain_markov_models(spark):
+    urls = [f"http://{'news' if i % 2 else 'spam'}{i % 7}.org/{i}" for i in range(40)] + ["http://new.org/"]
+    kinds = {u: ("rejected", "accepted")[i % 2] for i, u in enumerate(urls[:-1])}
+    rows = [(u, int(kinds.get(u) == "accepted"), int(kinds.get(u) == "rejected")) for u in urls]
+    table = spark.createDataFrame(rows, "url string, accepted long, rejected long")
+    aside = {r[0] for r in table.where(url_model.set_aside(F.col("url"))).select("url").collect()}
+    counts = {kind: Counter() for kind in ("accepted", "rejected")}
+    for url, kind in kinds.items():
+        text = f"\n{url}\n"
+        for i in range(1, len(text)) if url not in aside else ():
+            counts[kind].update((text[j:i], text[i]) for j in range(max(0, i - 2), i + 1))
+
+    def chance(kind, context, letter):
+        p = 1 / url_model.ALPHABET
+        for k in range(len(context) + 1):
+            seen = context[len(context) - k :]
+            of = sum(n for (c, _), n in counts[kind].items() if c == seen)
+            p = (counts[kind][seen, letter] + url_model.MASS * p) / (of + url_model.MASS)
+        return p
+
+    for common in (3, 10_000):  # few or all windows are looked up in the shared table
+        url_model.COMMON, before = common, url_model.COMMON
+        found = {r["url"]: r["score"] for r in url_model.url_scores(table, order=2).collect()}
+        url_model.COMMON = before
+        for url in urls:
+            text = f"\n{url}\n"
+            gains = [math.log(chance("accepted", text[max(0, i - 2) : i], text[i]) / chance("rejected", text[max(0, i - 2) : i], text[i]))
+                     for i in range(1, len(text))]
+            assert found[url] == pytest.approx(sum(gains) / len(gains))
+
+
 def test_fingerprints_of_equal_and_different_texts(docs):
     rows = with_fingerprints(docs, {"text": "mark"}, ["doc_id"])
     marks = {r["doc_id"]: r["mark"] for r in rows.collect()}
