@@ -26,16 +26,20 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.ngram_trie import distinct
-from starwright.llm.worker_memory import kept
+from starwright.llm.worker_memory import kept, release
 from starwright.sources.runs import scratch_root
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -43,6 +47,8 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 CHUNK_WORDS = 1 << 19
 # Words that are tokenized in one call, and words whose pairs are counted at once.
 _CALL_WORDS, _COUNT_WORDS = 512, 1 << 16
+# New words that are aligned at once, and words that a worker remembers, besides those of one chunk.
+_NEW_WORDS, REMEMBERED = 1 << 14, 300_000
 # Bytes of groups in one batch; a column of texts in Arrow holds two gigabytes at most.
 _BATCH_BYTES = 16_000_000
 # A word begins with the blanks before it; a single blank that ends the text is no word.
@@ -215,6 +221,47 @@ class WordLinks:
         return cls(np.stack(counts), ids[0][left] << 32 | ids[1][found.overlaps.columns], groups)
 
 
+    def and_also(self, other: WordLinks) -> WordLinks:
+        self.groups += other.groups
+        return WordLinks(np.hstack([self.sizes, other.sizes]), np.concatenate([self.pairs, other.pairs]), self.groups)
+
+    def of_words(self, places: np.ndarray) -> WordLinks:
+        """The links of some words, in the order given."""
+        sizes = self.sizes[:, places]
+        starts, n = _edges(self.sizes[3])[places], sizes[3]
+        at = np.arange(n.sum()) + np.repeat(starts - _edges(n)[:-1], n)
+        return WordLinks(sizes, self.pairs[at], list(map(self.groups.__getitem__, places.tolist())))
+
+
+class KnownWords:
+    """The links of words that a worker has met.
+
+    When there are too many, those of the latest chunk stay; they are the more
+    frequent ones.
+    """
+
+    def __init__(self, files: tuple[str, bytes]):
+        self.tokenizers = Tokenizers(files)
+        self.latest: tuple[list[str], WordLinks] = [], WordLinks(np.zeros((5, 0), np.int64), np.zeros(0, np.int64), [])
+        self.forget()
+
+    def forget(self) -> None:
+        words, self.links = self.latest
+        self.place = dict(zip(words, range(len(words)), strict=True))
+
+    def links_of(self, words: list[str]) -> WordLinks:
+        if len(self.place) > REMEMBERED:
+            self.forget()
+        new = [word for word in words if word not in self.place]
+        for first in range(0, len(new), _NEW_WORDS):
+            part = new[first : first + _NEW_WORDS]
+            self.links = self.links.and_also(WordLinks.of(part, self.tokenizers))
+            self.place.update(zip(part, range(len(self.place), len(self.place) + len(part)), strict=True))
+        found = self.links.of_words(np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)))
+        self.latest = words, found
+        return found
+
+
 _CHUNKS = (
     "chunk string, doc_ids array<bigint>, doc_words binary, words binary, sizes binary, groups binary,"
     " links binary, pairs array<bigint>, documents array<bigint>"
@@ -249,14 +296,14 @@ def align_chunks(files):
     """Texts as word numbers, with the alignment of the distinct words of each chunk."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = kept(Tokenizers, files.value)
-        numbers: dict[str, int] = {}
+        known = kept(KnownWords, files.value)
+        numbers: dict[str, int] = defaultdict(count().__next__)
         doc_ids: list[int | None] = []
         texts: list[np.ndarray] = []
         n_words = 0
 
         def chunk() -> pa.RecordBatch:
-            found = WordLinks.of(list(numbers), tokenizers)
+            found = known.links_of(list(numbers))
             empty = found.sizes[0] == 0
             kept_texts = [t if not empty[t].any() else t[:0] for t in texts]
             doc_words, words = np.array([len(t) for t in kept_texts], np.int64), np.concatenate(kept_texts)
@@ -273,12 +320,12 @@ def align_chunks(files):
             for doc_id, text in zip(*[batch.column(i) for i in range(2)], strict=True):
                 value = text.as_py()
                 words = _WORD_START.split(" " + value) if value else []
-                texts.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words)))
+                texts.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
                 doc_ids.append(doc_id.as_py())
                 n_words += len(words) + 1
                 if n_words >= CHUNK_WORDS:
                     yield chunk()
-                    numbers, doc_ids, texts, n_words = {}, [], [], 0
+                    numbers, doc_ids, texts, n_words = defaultdict(count().__next__), [], [], 0
         if doc_ids:
             yield chunk()
 
@@ -290,9 +337,12 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.diff(_edges(values)[_edges(sizes)])
 
 
-def describe(chunk: pa.Table, counts: pa.Table) -> pa.Table:
-    """One row per text of a chunk, given how many documents hold each of its pairs."""
-    row = chunk.to_pylist()[0]
+def describe(counts: pa.Table) -> pa.Table:
+    """One row per text of a chunk, given how many documents hold each of its pairs and where it was written."""
+    release()
+    files, path = fs.FileSystem.from_uri(counts["file"][0].as_py())
+    chunk = pq.read_table(path, columns=_names(_CHUNKS)[:-2], filesystem=files, filters=[("chunk", "==", counts["chunk"][0].as_py())])
+    row, counts = chunk.to_pylist()[0], counts.filter(counts["pair"].is_valid())
     order = np.argsort(counts["pair"].to_numpy())  # as the pairs of the chunk are numbered
     held, best = (counts[name].to_numpy()[order] for name in ("documents", "best"))
     doc_words, words = np.frombuffer(row["doc_words"], np.int64), np.frombuffer(row["words"], np.uint32)
@@ -329,17 +379,19 @@ def align(docs: DataFrame, tokenizer_dir: str | None = None, key: str = "doc_id"
         files = spark.sparkContext.broadcast((whole.read(), pieces.read()))
     path = f"{scratch_root(spark, 'token-alignment')}/chunks"
     rows = docs.select(F.col(key).cast("bigint"), F.col(text))
-    rows.mapInArrow(align_chunks(files), _CHUNKS).write.option("compression", "zstd").parquet(path)
-    chunks = spark.read.schema(_CHUNKS).parquet(path)
-    held = chunks.select("chunk", F.explode(F.arrays_zip("pairs", "documents")).alias("p")).select(
-        "chunk", F.col("p.pairs").alias("pair"), F.col("p.documents").alias("documents")
+    # Each chunk can be read on its own.
+    stored = rows.mapInArrow(align_chunks(files), _CHUNKS).write.option("parquet.block.row.count.limit", 1)
+    stored.option("compression", "zstd").parquet(path)
+    chunks = spark.read.schema(_CHUNKS).parquet(path).select("chunk", F.col("_metadata.file_path").alias("file"), "pairs", "documents")
+    held = chunks.select("chunk", "file", F.explode_outer(F.arrays_zip("pairs", "documents")).alias("p")).select(
+        "chunk", "file", F.col("p.pairs").alias("pair"), F.col("p.documents").alias("documents")
     )
     # One id has at most as many partners as the other vocabulary has ids.
     partners = Window.partitionBy(F.shiftright("pair", 32))
-    counts = held.groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn("best", F.max("documents").over(partners))
-    asked = held.select("chunk", "pair").join(counts, "pair")
-    texts = spark.read.schema(_CHUNKS).parquet(path).drop("pairs", "documents")
-    return texts.groupBy("chunk").cogroup(asked.groupBy("chunk")).applyInArrow(describe, _ALIGNED)
+    counts = held.where("pair is not null").groupBy("pair").agg(F.sum("documents").alias("documents")).withColumn("best", F.max("documents").over(partners))
+    # Every chunk asks for its pairs, or for none; its texts stay where they were written.
+    asked = held.drop("documents").join(counts, "pair", "left")
+    return asked.groupBy("chunk").applyInArrow(describe, _ALIGNED)
 
 
 def alignment_digests(aligned: DataFrame) -> DataFrame:

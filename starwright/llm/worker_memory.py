@@ -16,3 +16,8 @@ def kept(make, argument):
         _HELD.clear()  # before the next one takes up memory
         _HELD[key] = make(argument)
     return _HELD[key]
+
+
+def release() -> None:
+    """Forget the helper, for steps that need the memory and no helper."""
+    _HELD.clear()
