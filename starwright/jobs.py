@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from starwright.operators import quarantine as q
 from starwright.operators.quality import gate
-from starwright.plans import audits, buying_patterns, gold, insights, reports, sampling, silver, warehouse
+from starwright.plans import audits, buying_patterns, delivery, gold, insights, places, reports, sampling, silver, warehouse
 from starwright.plans.checks import run_standard_checks
 from starwright.sources import runs
 from starwright.sources.raw import raw_version, read_price_list, read_raw_csv_tables, read_raw_table, read_raw_tables
@@ -472,6 +472,31 @@ def price_realisation(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+# ---- deliveries and places -----------------------------------------------------------------
+
+
+def late_delivery_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
+    s = _silver_stored(spark, raw_dir)
+    tables = ("orders", "customers", "order_items", "products", "sellers", "geolocation")
+    return delivery.late_delivery_risk(delivery.placed_orders(*[s[name] for name in tables]))
+
+
+def delivery_time_survival(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return delivery.delivery_time_survival(g["fact_orders"], g["dim_customer"])
+
+
+def distribution_centres(spark: SparkSession, raw_dir: str) -> DataFrame:
+    demand = places.demand_by_zip(clean_orders(spark, raw_dir), clean_customers(spark, raw_dir), zip_centroids(spark, raw_dir))
+    return places.distribution_centres(demand)
+
+
+def nearest_seller_by_zip(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return places.nearest_seller_by_zip(
+        clean_customers(spark, raw_dir), clean_sellers(spark, raw_dir), zip_centroids(spark, raw_dir)
+    )
+
+
 # ---- checks and reconciliation -----------------------------------------------------------
 
 

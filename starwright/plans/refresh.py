@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from starwright.operators.ranking import surrogate_key
 from starwright.plans import gold, silver
 from starwright.sources import runs
 
-_VERSION = "version string, number int, published_at timestamp_ntz, parts array<struct<table: string, part: string, path: string>>"
+_VERSION = "version string, number int, published_at timestamp_ntz, content string, parts array<struct<table: string, part: string, path: string>>"
 # What identifies the rows that a delivery replaces.
 REPLACED_BY = {
     "orders": "order_id",
@@ -56,6 +57,7 @@ class Store:
     root: str
     number: int = 0  # of deliveries merged so far
     parts: list[tuple[str, str, str]] = field(default_factory=list)  # table, month, path
+    content: str | None = None  # of the latest delivery, as ``content_of`` tells it
 
     @classmethod
     def current(cls, spark: SparkSession, root: str) -> Store:
@@ -67,7 +69,7 @@ class Store:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             last = None
-        return cls(spark, root, last["number"], [tuple(p) for p in last["parts"]]) if last else cls(spark, root)
+        return cls(spark, root, last["number"], [tuple(p) for p in last["parts"]], last["content"]) if last else cls(spark, root)
 
     def table(self, name: str) -> DataFrame | None:
         """A stored table; None if nothing was ever stored in it."""
@@ -75,10 +77,19 @@ class Store:
         return self.spark.read.parquet(*paths) if paths else None
 
     def publish(self, version: str, at: dt.datetime) -> None:
-        record = self.spark.createDataFrame([(version, self.number, at, self.parts)], _VERSION)
+        record = self.spark.createDataFrame([(version, self.number, at, self.content, self.parts)], _VERSION)
         record.coalesce(1).write.mode("append").json(f"{self.root}/_versions")
 
 
+def content_of(delivery: dict[str, DataFrame]) -> str:
+    """Row counts and hash sums of a delivery's tables; equal for equal rows in any order."""
+    sums = [
+        df.agg(F.concat_ws(":", F.lit(name), F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).alias("of_table"))
+        for name, df in sorted(delivery.items())
+    ]
+    return ",".join(row["of_table"] for row in reduce(DataFrame.unionAll, sums).collect())
+
+
 def _write_parts(folder: str, name: str, rows: DataFrame) -> list[tuple[str, str, str]]:
     """Write rows by ``month``; the parts written."""
     path = f"{folder}/{name}"
@@ -116,10 +127,12 @@ def merge_delivery(spark: SparkSession, root: str, raw: dict[str, DataFrame], at
 
     ``raw`` holds shop_orders, customers, order_items, order_payments and
     order_reviews.  An order that is sent to quarantine leaves all tables but
-    the ledger; merging the same delivery again changes no row.
+    the ledger.  A delivery that is the latest one again is not merged twice.
     """
     at = at or runs.utc_now()
-    before = Store.current(spark, root)
+    before, content = Store.current(spark, root), content_of(raw)
+    if before.content == content:
+        return before
     version = runs.new_run_id(at)
     folder = f"{before.root}/{version}"
 
@@ -169,7 +182,7 @@ def merge_delivery(spark: SparkSession, root: str, raw: dict[str, DataFrame], at
     parts += [part for part in before.parts if part[0] == "customer_keys"]
     if not new_keys.isEmpty():
         parts.append(("customer_keys", version, f"{folder}/delivery/customer_keys"))
-    after = Store(spark, before.root, before.number + 1, parts)
+    after = Store(spark, before.root, before.number + 1, parts, content)
     after.publish(version, at)
     return after
 
