@@ -33,7 +33,11 @@ Tables = Mapping[str, DataFrame]
 
 @dataclass(frozen=True)
 class Check:
-    """One named check.  Exactly one of ``predicate`` or ``violations`` is set."""
+    """One named check.  Exactly one of ``predicate`` or ``violations`` is set.
+
+    If each violation stands for several failing rows, ``counted_in`` names the
+    column with their number.
+    """
 
     name: str
     layer: str
@@ -41,6 +45,7 @@ class Check:
     table: str | None = None
     predicate: Callable[[], Column] | None = None
     violations: Callable[[Tables], DataFrame] | None = None
+    counted_in: str | None = None
 
 
 # ---- set-check building blocks --------------------------------------------------------
@@ -58,6 +63,14 @@ def orphans(fact: DataFrame, key: str, dim: DataFrame, dim_key: str | None = Non
     return fact.join(keys, fact[key] == keys["__dim_key"], "left_anti")
 
 
+def unknown_keys(fact: DataFrame, key: str, dim: DataFrame, dim_key: str | None = None) -> DataFrame:
+    """Keys without a row in ``dim``, and in how many fact ``rows`` they are.
+
+    Rows are counted before they are shuffled, so a key costs one row of every task.
+    """
+    return orphans(fact.groupBy(key).agg(F.count("*").alias("rows")), key, dim, dim_key)
+
+
 def missing_from(upstream: DataFrame, downstream: DataFrame, key: str) -> DataFrame:
     """Upstream rows whose key never reached ``downstream`` (NULL keys included)."""
     keys = downstream.select(F.col(key).alias("__down_key")).distinct()
@@ -96,7 +109,8 @@ def run_checks(tables: Tables, suite: Sequence[Check]) -> DataFrame:
         if check.predicate is not None:
             by_table.setdefault(check.table, []).append((no, check))
         else:
-            failing = check.violations(tables).agg(F.count(F.lit(1)).alias("failing_rows"))
+            rows = F.coalesce(F.sum(check.counted_in), F.lit(0)) if check.counted_in else F.count("*")
+            failing = check.violations(tables).agg(rows.alias("failing_rows"))
             counts.append(failing.select(F.lit(no).alias("check_no"), "failing_rows"))
     for table, checks in by_table.items():
         fused = tables[table].agg(

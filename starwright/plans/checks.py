@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.operators.quality import ERROR, WARN, Check, Tables, duplicated_keys, run_checks
+from starwright.operators.quality import ERROR, WARN, Check, Tables, duplicated_keys, run_checks, unknown_keys
 from starwright.plans import audits
 from starwright.plans.silver import inside_box
 
@@ -38,7 +38,8 @@ def _reference(key: str, dim: str, dim_key: str, name: str) -> Check:
         name,
         "gold",
         ERROR,
-        violations=lambda t: audits.orphan_keys(t["gold.fact_sales"], key, t[f"gold.{dim}"], dim_key),
+        violations=lambda t: unknown_keys(t["gold.fact_sales"], key, t[f"gold.{dim}"], dim_key),
+        counted_in="rows",
     )
 
 

@@ -315,13 +315,6 @@ REPORTS = (
 )
 
 
-# Published reports, in the order in which they are written.
-REPORTS = (
-    "monthly_revenue", "category_performance", "delivery_vs_review", "customer_retention", "rfm_segments", "state_delivery",
-    "seller_concentration", "payment_mix",
-)
-
-
 def all_reports(
     gold: dict[str, DataFrame], start: dt.date = WINDOW_START, end: dt.date = WINDOW_END
 ) -> dict[str, DataFrame]:
