@@ -10,16 +10,24 @@ import numpy as np
 _MOST_LOW_BITS = 56
 
 
+# Position of the n-th set bit of each byte, at 8 * byte + n.
+_IN_BYTE = np.argsort(1 - np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little"), axis=1, kind="stable").ravel()
+_EVERY_BYTE = np.uint64(0x0101010101010101)
+
+
 def _nth_set_bit(words: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Position of the n-th set bit (from 0) of each 64-bit word, by halving."""
-    words, n, place = words.copy(), n.astype(np.int64), np.zeros(len(words), np.int64)
-    for width in (32, 16, 8, 4, 2, 1):
-        below = np.bitwise_count(words & np.uint64((1 << width) - 1)).astype(np.int64)
-        up = n >= below
-        n -= np.where(up, below, 0)
-        place += np.where(up, width, 0)
-        words >>= np.where(up, width, 0).astype(np.uint64)
-    return place
+    """Position of the n-th set bit (from 0) of each 64-bit word.
+
+    Each byte of ``up_to`` counts the set bits up to that byte's end; the bytes
+    whose count isn't above n come before the one that is looked for.
+    """
+    words = np.ascontiguousarray(words, "<u8")
+    up_to = np.bitwise_count(words.view(np.uint8)).view("<u8") * _EVERY_BYTE
+    n, top = n.astype(np.uint64), _EVERY_BYTE << np.uint64(7)
+    shift = np.bitwise_count(((n * _EVERY_BYTE | top) - up_to) & top).astype(np.uint64) << np.uint64(3)
+    last = np.uint64(255)
+    rest = n - (up_to << np.uint64(8) >> shift & last)
+    return shift.astype(np.int64) + _IN_BYTE[((words >> shift & last) << np.uint64(3) | rest).astype(np.int64)]
 
 
 @dataclass

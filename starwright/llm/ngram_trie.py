@@ -161,8 +161,9 @@ class Trie:
         if not self.followers.size:
             return np.full(len(followers), NONE, np.uint8)
         known = np.maximum(place, 0)
-        first = np.repeat(self.pointers.get(known).astype(np.int64), fans)
-        end = np.repeat(np.where(place >= 0, self.pointers.get(known + 1), self.pointers.get(known)).astype(np.int64), fans)
+        start = self.pointers.get(known)
+        first = np.repeat(start.astype(np.int64), fans)
+        end = np.repeat(np.where(place >= 0, self.pointers.get(known + 1), start).astype(np.int64), fans)
         last = end.copy()
         while (open_ := np.flatnonzero(first < last)).size:
             middle = (first[open_] + last[open_]) // 2
