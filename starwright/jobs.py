@@ -26,12 +26,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from starwright.operators import quarantine as q
 from starwright.operators.quality import gate
-from starwright.plans import audits, buying_patterns, delivery, gold, insights, places, reports, sampling, silver, warehouse
+from starwright.plans import (
+    audits,
+    buyer_counts,
+    buying_patterns,
+    change_points,
+    delivery,
+    gold,
+    insights,
+    order_store,
+    places,
+    reports,
+    sampling,
+    silver,
+    warehouse,
+)
 from starwright.plans.checks import run_standard_checks
 from starwright.sources import runs
 from starwright.sources.raw import raw_version, read_price_list, read_raw_csv_tables, read_raw_table, read_raw_tables
 from starwright.sources.schemas import RAW_SCHEMAS
 from starwright.sources.text_files import read_csv, read_json, write_csv, write_json
+from starwright.streaming import event_sessions as visits
 from starwright.streaming.bronze_orders import ingest_available
 
 
@@ -472,6 +487,18 @@ def price_realisation(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def distinct_customer_sketches(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store daily summaries of buyers in a new folder; distinct buyers of the last 7, 30 and 90 days on every date."""
+    g = _gold(spark, raw_dir)
+    summaries = buyer_counts.daily_buyers(g["fact_sales"], g["dim_customer"], g["dim_product"])
+    return buyer_counts.distinct_buyers(buyer_counts.add_days(summaries, runs.scratch_root(spark, "daily-buyers")))
+
+
+def revenue_change_points(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return change_points.revenue_change_points(g["fact_sales"], g["dim_product"])
+
+
 # ---- deliveries and places -----------------------------------------------------------------
 
 
@@ -577,6 +604,13 @@ def publish_reports(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _published(run, warehouse.publish_reports(run, layers.gold))
 
 
+def order_aligned_store(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store the order-level tables by order, in place of earlier ones; where each order's rows lie."""
+    layers = stored_layers(spark, raw_dir)
+    root = output_root(spark, raw_dir, "order_aligned_store")
+    return order_store.order_places(order_store.store_orders(spark, root, layers.silver, layers.gold))
+
+
 def raw_csv_round_trip(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write raw reviews as CSV into a new folder and read them back by header name."""
     path = runs.scratch_root(spark, "reviews-csv")
@@ -592,6 +626,14 @@ def bronze_orders_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def event_sessions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ingest the event files as a stream into a new folder; the visits they make up."""
+    root = runs.scratch_root(spark, "event-stream")
+    # A pattern finds the events whether they are one file or a folder of files.
+    source = f"{raw_dir.rstrip('/')}/events.parquet*"
+    return visits.sessions(visits.ingest_events(spark, source, f"{root}/events", f"{root}/_checkpoint"))
+
+
 # ---- sampling -----------------------------------------------------------------------------
 
 
