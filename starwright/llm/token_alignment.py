@@ -10,7 +10,7 @@ row as Gustavson's method does, are the links:
 
 Neither tokenizer joins a word to the blank after it, so a word with the blanks
 before it is cut alike wherever it stands.  Texts are read into chunks of about
-half a million words; only the distinct words of a chunk are tokenized and aligned.
+a quarter of a million words; only the distinct words of a chunk are tokenized and aligned.
 How many documents hold a pair of linked ids is summed over the distinct pairs
 of all chunks, and each chunk asks for the sums of its own pairs alone.  No
 step holds more than one chunk, or one text if that is longer.
@@ -44,11 +44,11 @@ from starwright.sources.runs import scratch_root
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
-CHUNK_WORDS = 1 << 19
+CHUNK_WORDS = 1 << 18
 # Words that are tokenized in one call, and words whose pairs are counted at once.
-_CALL_WORDS, _COUNT_WORDS = 512, 1 << 16
+_CALL_WORDS, _COUNT_WORDS = 512, 1 << 15
 # New words that are aligned at once, and words that a worker remembers, besides those of one chunk.
-_NEW_WORDS, REMEMBERED = 1 << 14, 300_000
+_NEW_WORDS, REMEMBERED = 1 << 13, 150_000
 # Bytes of groups in one batch; a column of texts in Arrow holds two gigabytes at most.
 _BATCH_BYTES = 16_000_000
 # A word begins with the blanks before it; a single blank that ends the text is no word.
