@@ -6,8 +6,9 @@ the whole table fall into a leaf.  All rows are then dealt to the leaves.  A
 query walks all trees at once: one priority queue holds the branches not taken
 yet, nearest split first, and leaves are opened until a given share of the rows is
 expected in them.  Query and rows meet in the leaf, where cosines are computed
-exactly, in double precision, on the original vectors.  The best of some sampled
-rows, found before, spare the leaves from reporting rows that are farther away.
+exactly, in double precision, on the original vectors.  Some sampled rows whose
+leaves are known are compared first; the best of those that the query will meet
+spare its leaves from reporting rows that are farther away.
 
 Rows with equal vectors are one candidate with its smallest keys, so a vector
 that fills a large part of the table costs no more than any other.
@@ -38,7 +39,7 @@ LEAF_ROWS = 256
 CANDIDATE_SHARE = 0.65
 LEAST_CANDIDATES = 2000
 # Sampled rows that every query is compared with first: leaves then report only
-# rows at least as near as the best of these.
+# rows at least as near as the best of these that lie in the query's leaves.
 FIRST_ROWS = 4000
 # The forest has at most a leaf for every eight sampled rows: let the sample
 # grow with very large tables, or leaves get larger than LEAF_ROWS.
@@ -125,8 +126,8 @@ def nearest(
 ) -> DataFrame:
     """The ``k`` nearest other rows found for every query row.
 
-    Returns query_id, rank (from 1), vec_id and score, the cosine.  Every query is
-    also compared with ``first_rows`` sampled rows; with 0 the forest is on its own.
+    Returns query_id, rank (from 1), vec_id and score, the cosine.  All rows found
+    come from leaves; ``first_rows`` sampled ones only tell which aren't worth reporting.
     """
     rows = table.where(usable(F.col(vector))).select(
         F.col(key).cast("bigint").alias("vec_id"), F.col(vector).alias("vector"), is_query.alias("is_query")
@@ -149,7 +150,8 @@ def nearest(
     depth = min(n // leaf_rows, sample.num_rows // 8).bit_length()
     rng = np.random.default_rng(SEED)
     forest = [grow(directed(sample.column(0)), depth, rng) for _ in range(trees)] if sample.num_rows else []
-    first = sample.slice(0, first_rows)
+    first = matrix(sample.column(0))[:first_rows] if sample.num_rows else np.zeros((0, 0))
+    first_leaves = np.array([leaves(tree, first / np.linalg.norm(first, axis=1, keepdims=True)) for tree in forest])
     openings = math.ceil(max(LEAST_CANDIDATES, candidate_share * n) * 2**depth / max(n, 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,19 +165,17 @@ def nearest(
         for batch in batches:
             opened = [nearest_leaves(forest, q, openings) for q in directed(batch.column(0))] if batch.num_rows else []
             if opened:
-                floor = np.full(len(opened), -2.0)
-                if first.num_rows > k:
-                    floor = np.sort(cosines(matrix(batch.column(0)), matrix(first["vector"])), axis=1)[:, -k - 1]
-                batch = batch.append_column("floor", pa.array(floor))
+                floors = []
+                for found, scores in zip(opened, cosines(matrix(batch.column(0)), first), strict=True):
+                    is_open = np.zeros((trees, 1 << depth), bool)
+                    is_open[tuple(np.transpose(found))] = True
+                    met = scores[np.take_along_axis(is_open, first_leaves, axis=1).any(axis=0)]
+                    floors.append(np.partition(met, -k - 1)[-k - 1] if len(met) > k else -2.0)
+                batch = batch.append_column("floor", pa.array(floors, pa.float64()))
                 asked = np.repeat(np.arange(len(opened)), [len(o) for o in opened])
                 places = np.array([place for o in opened for place in o])
                 yield _in_leaf(pa.array(places[:, 0]), pa.array(places[:, 1]), batch.take(pa.array(asked)))
 
-    def compare_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asked = pa.table(batch).append_column("floor", pa.array(np.full(batch.num_rows, -2.0)))
-            yield from compare(asked, first).to_batches()
-
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         found: list[tuple[int, int, float]] = []
         if asked.num_rows and held.num_rows:
@@ -194,14 +194,12 @@ def nearest(
 
     dealt = distinct.select("vector", "keys", "first_id")
     schema = dealt.withColumns({"tree": F.lit(0).cast("bigint"), "leaf": F.lit(0).cast("bigint")}).schema
-    columns = "first_id bigint, vec_id bigint, score double"
     asking = dealt.join(queries.select("first_id").distinct(), "first_id", "left_semi").select(dealt.columns)
     asking_schema = StructType([*dealt.schema, StructField("floor", DoubleType()), *schema[-2:]])
     found = (
         asking.mapInArrow(ask, asking_schema).groupBy("tree", "leaf")
         .cogroup(dealt.mapInArrow(deal, schema).groupBy("tree", "leaf"))
-        .applyInArrow(compare, columns)
-        .unionAll(asking.mapInArrow(compare_first, columns))
+        .applyInArrow(compare, "first_id bigint, vec_id bigint, score double")
         .groupBy("first_id", "vec_id").agg(F.max("score").alias("score"))
     )
     order = [F.col("score").desc(), F.col("vec_id")]
