@@ -6,7 +6,11 @@ one bit.  Segments are decoded with the perfect binary Golay code of length
 23: every word lies within three bits of exactly one codeword.  A fingerprint
 is filed under that codeword and looks under all codewords within four bits of
 its segment (one or six of them), so segments one bit apart always meet.
-Candidates share the codewords of two segments and are then verified exactly.
+
+The bits that a pair leaves over go to the third segment.  Cut into one part
+more than it can have errors, it has a part without any, which joins the key:
+a quarter, third or half of the segment if the pair differs in no, one or two
+bits.  Candidates share such a key of 29 to 34 bits and are then verified exactly.
 
 Copies have one fingerprint, which is filed once however many there are.
 
@@ -100,17 +104,32 @@ def codewords(segments: np.ndarray) -> np.ndarray:
 
 
 def golay_keys(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which fingerprints are filed (n by 3) and looked up (n by many).
+    """Keys under which fingerprints are filed and looked up, a row for each.
 
-    A key names a pair of segments and the codeword index of each.
+    A key names a pair of segments, the codeword index of each, and an equal
+    part of the third segment.
     """
     words = bits.view(np.uint64)
-    near = [codewords((words >> np.uint64(first) & np.uint64((1 << length) - 1)).astype(np.int64)) for first, length in SEGMENTS]
+    segments = [(words >> np.uint64(first) & np.uint64((1 << length) - 1)).astype(np.int64) for first, length in SEGMENTS]
+    near = [codewords(s) for s in segments]
     filed, looked_up = [], []
-    for pair, (a, b) in enumerate(combinations(near, 2)):
-        keys = pair << 24 | a[:, :, None] << 12 | b[:, None, :]
-        filed.append(keys[:, 0, 0])
-        looked_up.append(keys.reshape(len(bits), -1))
+
+    def add(pair: int, parts: int, *nearby: np.ndarray) -> None:
+        """Keys of a pair whose third segment has fewer errors than parts."""
+        a, b = (i for i in range(3) if i != pair)
+        cuts = np.linspace(0, SEGMENTS[pair][1], parts + 1).astype(int)
+        for part, (low, high) in enumerate(zip(cuts, cuts[1:])):
+            equal = segments[pair] >> low & (1 << (high - low)) - 1
+            kind = (((pair * 5 + parts) * 4 + part) << 11 | equal) << 24
+            filed.append(kind | near[a][:, 0] << 12 | near[b][:, 0])
+            looked_up.extend(kind[:, None] | n for n in nearby)
+
+    for pair in range(3):
+        a, b = (near[i] for i in range(3) if i != pair)
+        add(pair, 4, a[:, :1] << 12 | b[:, :1])
+        add(pair, 3, a << 12 | b[:, :1], a[:, :1] << 12 | b)
+    # One differing bit in each segment: any one pair finds it.
+    add(2, 2, (near[0][:, :, None] << 12 | near[1][:, None, :]).reshape(len(bits), -1))
     return np.stack(filed, axis=1), np.concatenate(looked_up, axis=1)
 
 
@@ -127,10 +146,10 @@ def near_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                     found = np.sort(golay_keys(bits)[look_up], axis=1)
                     new = np.diff(found, axis=1, prepend=-1) != 0
                     yield pa.RecordBatch.from_pydict(
-                        {"key": found[new].astype(np.int32), "bits": np.repeat(bits, new.sum(axis=1))}
+                        {"key": found[new], "bits": np.repeat(bits, new.sum(axis=1))}
                     )
 
-        return distinct.select("bits").mapInArrow(emit, "key int, bits bigint")
+        return distinct.select("bits").mapInArrow(emit, "key bigint, bits bigint")
 
     filed = keys(False).withColumnRenamed("bits", "low")
     looked_up = keys(True).withColumnRenamed("bits", "high")
