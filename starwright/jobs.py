@@ -32,6 +32,7 @@ from starwright.plans import (
     buying_patterns,
     change_points,
     delivery,
+    demand,
     gold,
     insights,
     order_store,
@@ -508,6 +509,11 @@ def late_delivery_risk(spark: SparkSession, raw_dir: str) -> DataFrame:
     return delivery.late_delivery_risk(delivery.placed_orders(*[s[name] for name in tables]))
 
 
+def demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    g = _gold(spark, raw_dir)
+    return demand.demand_forecast(demand.weekly_demand(g["fact_sales"], g["dim_customer"], g["dim_product"]))
+
+
 def delivery_time_survival(spark: SparkSession, raw_dir: str) -> DataFrame:
     g = _gold(spark, raw_dir)
     return delivery.delivery_time_survival(g["fact_orders"], g["dim_customer"])

@@ -50,8 +50,8 @@ def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFra
 def sales_cube(sales: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Active sales by month, customer state and category, with all subtotals.
 
-    Lines are summed per order first, so that the eight levels are built from
-    fewer rows; orders and customers are counted anew at each level.
+    Orders and customers are counted anew at each level, each over its own
+    distinct rows; sums go up from the lowest level, which has few rows.
     """
     day = F.col("purchase_date_key")
     month = F.when(day.isNotNull(), F.format_string("%04d-%02d", F.floor(day / 10000), F.floor(day / 100) % 100))
@@ -62,19 +62,23 @@ def sales_cube(sales: DataFrame, customer_dim: DataFrame, product_dim: DataFrame
         .withColumn("year_month", month)
     )
     levels = ["year_month", "state", "category"]
-    per_order = lines.groupBy(*levels, "order_id", "customer_key").agg(
+    lowest = lines.groupBy(*levels).agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")
     )
-    used = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels])
+    used = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels]).alias("used")
+
+    def distinct(column: str, name: str) -> DataFrame:
+        return lines.select(*levels, column).distinct().cube(*levels).agg(used, F.count_distinct(column).alias(name))
+
+    sums = lowest.cube(*levels).agg(used, *[F.sum(c).alias(c) for c in ("items", "revenue", "freight")])
+    parts = sums.unionByName(distinct("order_id", "orders"), allowMissingColumns=True).unionByName(
+        distinct("customer_key", "customers"), allowMissingColumns=True
+    )
     return (
-        per_order.cube(*levels)
+        parts.groupBy("used", *levels)
         .agg(
-            used.alias("used"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count_distinct("customer_key").alias("customers"),
-            F.sum("items").alias("items"),
-            F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
-            F.sum("freight").cast("decimal(20,2)").alias("freight"),
+            *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "customers", "items")],
+            *[F.sum(c).cast("decimal(20,2)").alias(c) for c in ("revenue", "freight")],
         )
         .select(
             F.when(F.col("used") == "", "total").otherwise(F.col("used")).alias("level"),
@@ -139,24 +143,23 @@ def complaint_words(reviews: DataFrame) -> DataFrame:
 def price_realisation(items: DataFrame, orders: DataFrame, price_list: DataFrame) -> DataFrame:
     """Every sold line with the list price in force when it was bought.
 
-    Lines and price entries of a product are walked in time order together, so
-    no line meets more than one entry.
+    Price entries become periods that don't overlap, the first of them before
+    any entry, so a line meets one period at most.  Lines are joined and never
+    gathered by product, so those of a much-sold one can be split over tasks.
     """
-    lines = items.join(orders.select("order_id", F.col("purchased_at").alias("at")), "order_id").select(
-        "product_id", "at", F.struct("order_id", "order_item_id", "price").alias("line"), F.lit(None).cast("struct<list_price:double>").alias("entry")
-    )
-    entries = price_list.select(
-        "product_id", F.col("valid_from").alias("at"), F.lit(None).cast(lines.schema["line"].dataType).alias("line"), F.struct("list_price").alias("entry")
-    )
-    # An entry of the very moment of purchase comes first and so counts.
-    in_time = Window.partitionBy("product_id").orderBy("at", F.col("line").isNotNull())
-    known = Window.partitionBy("product_id")
-    paired = (
-        lines.unionByName(entries)
-        .withColumn("in_force", F.last("entry", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("entries", F.count("entry").over(known))
-        .where(F.col("line").isNotNull())
-        .select("line.*", "product_id", "in_force", "entries", F.col("in_force.list_price").cast("decimal(10,2)").alias("list_price"))
+    start, end = F.col("valid_from"), F.lead("valid_from").over(Window.partitionBy("product_id").orderBy("valid_from"))
+    entries = price_list.dropDuplicates(["product_id", "valid_from"])
+    unlisted = entries.groupBy("product_id").agg(F.min("valid_from").alias("end"))
+    periods = entries.select("product_id", start.alias("start"), end.alias("end"), "list_price").unionByName(
+        unlisted.select("product_id", F.lit(None).cast("timestamp_ntz").alias("start"), "end"), allowMissingColumns=True
+    )
+    lines = items.join(orders.select("order_id", F.col("purchased_at").alias("at")), "order_id").alias("line")
+    # A line without a time of purchase falls into the period before any entry.
+    within = F.coalesce(F.col("at") >= F.col("start"), F.col("start").isNull()) & F.coalesce(F.col("at") < F.col("end"), F.lit(True))
+    same = F.col("line.product_id") == F.col("period.product_id")
+    paired = lines.join(periods.alias("period"), same & within, "left").select(
+        "order_id", "order_item_id", "line.product_id", "price", F.col("list_price").cast("decimal(10,2)").alias("list_price"),
+        F.col("start").isNotNull().alias("in_force"), F.col("period.product_id").isNotNull().alias("has_entries"),
     )
     ratio = F.try_divide(F.col("price").cast("double"), F.col("list_price").cast("double"))
     return paired.select(
@@ -166,8 +169,8 @@ def price_realisation(items: DataFrame, orders: DataFrame, price_list: DataFrame
         "price",
         "list_price",
         F.when(F.col("list_price").isNotNull(), "listed")
-        .when(F.col("in_force").isNotNull(), "off list")
-        .when(F.col("entries") > 0, "not yet listed")
+        .when(F.col("in_force"), "off list")
+        .when(F.col("has_entries"), "not yet listed")
         .otherwise("never listed")
         .alias("listing"),
         (100 * (ratio - 1)).alias("difference_pct"),
