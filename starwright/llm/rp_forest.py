@@ -35,9 +35,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 TREES = 10
 LEAF_ROWS = 256
 # Rows compared with a query, counting repeats: a share of the table, but at
-# least so many.  Vectors without structure need such a large share for 90 % recall.
+# least so many.  Vectors without structure need such a large share for 90 % recall,
+# and trees of a few leaves, which hardly tell rows apart, need more.
 CANDIDATE_SHARE = 0.65
-LEAST_CANDIDATES = 2000
+LEAST_CANDIDATES = 8000
 # Sampled rows that every query is compared with first: leaves then report only
 # rows at least as near as the best of these that lie in the query's leaves.
 FIRST_ROWS = 4000
@@ -122,7 +123,7 @@ def cosines(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def nearest(
     table: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id", vector: str = "embedding",
     trees: int = TREES, leaf_rows: int = LEAF_ROWS, candidate_share: float = CANDIDATE_SHARE, sample_rows: int = SAMPLE_ROWS,
-    first_rows: int = FIRST_ROWS,
+    first_rows: int = FIRST_ROWS, least_candidates: int = LEAST_CANDIDATES,
 ) -> DataFrame:
     """The ``k`` nearest other rows found for every query row.
 
@@ -152,7 +153,7 @@ def nearest(
     forest = [grow(directed(sample.column(0)), depth, rng) for _ in range(trees)] if sample.num_rows else []
     first = matrix(sample.column(0))[:first_rows] if sample.num_rows else np.zeros((0, 0))
     first_leaves = np.array([leaves(tree, first / np.linalg.norm(first, axis=1, keepdims=True)) for tree in forest])
-    openings = math.ceil(max(LEAST_CANDIDATES, candidate_share * n) * 2**depth / max(n, 1))
+    openings = math.ceil(max(least_candidates, candidate_share * n) * 2**depth / max(n, 1))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

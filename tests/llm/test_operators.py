@@ -214,7 +214,9 @@ def test_the_forest_alone_finds_most_nearest_vectors(spark):
     vectors = np.random.default_rng(8).standard_normal((8000, 8)).astype(np.float32)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
     # The leaves opened hold under a third of all rows, so rows dealt at random would not do.
-    found = rp_forest.nearest(table, F.col("vec_id") % 100 == 0, k=5, candidate_share=0.3, first_rows=0).collect()
+    found = rp_forest.nearest(
+        table, F.col("vec_id") % 100 == 0, k=5, candidate_share=0.3, first_rows=0, least_candidates=0
+    ).collect()
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = {(q, int(i)) for q in range(0, 8000, 100) for i in np.argsort(-(units @ units[q]))[:6] if i != q}
     assert len(nearest & {(r["query_id"], r["vec_id"]) for r in found}) > 0.8 * len(nearest)
