@@ -49,6 +49,8 @@ CHUNK_WORDS = 1 << 18
 _CALL_WORDS, _COUNT_WORDS = 512, 1 << 15
 # New words that are aligned at once, and words that a worker remembers, besides those of one chunk.
 _NEW_WORDS, REMEMBERED = 1 << 13, 150_000
+# Until a Parquet file is complete, its writer holds the extreme values of every column and row group: here whole chunks.
+_CHUNKS_IN_FILE = 8
 # Bytes of groups in one batch; a column of texts in Arrow holds two gigabytes at most.
 _BATCH_BYTES = 16_000_000
 # A word begins with the blanks before it; a single blank that ends the text is no word.
@@ -362,6 +364,12 @@ def describe(counts: pa.Table) -> pa.Table:
     return pa.Table.from_batches(batches)
 
 
+def store_chunks(chunks: DataFrame, path: str) -> None:
+    """Write chunks so that each can be read on its own, and so that no task's memory grows with what it writes."""
+    each = chunks.write.option("parquet.block.row.count.limit", 1).option("maxRecordsPerFile", _CHUNKS_IN_FILE)
+    each.option("compression", "zstd").parquet(path)
+
+
 def align(docs: DataFrame, tokenizer_dir: str | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Align both tokenizations of every text.
 
@@ -379,9 +387,7 @@ def align(docs: DataFrame, tokenizer_dir: str | None = None, key: str = "doc_id"
         files = spark.sparkContext.broadcast((whole.read(), pieces.read()))
     path = f"{scratch_root(spark, 'token-alignment')}/chunks"
     rows = docs.select(F.col(key).cast("bigint"), F.col(text))
-    # Each chunk can be read on its own.
-    stored = rows.mapInArrow(align_chunks(files), _CHUNKS).write.option("parquet.block.row.count.limit", 1)
-    stored.option("compression", "zstd").parquet(path)
+    store_chunks(rows.mapInArrow(align_chunks(files), _CHUNKS), path)
     chunks = spark.read.schema(_CHUNKS).parquet(path).select("chunk", F.col("_metadata.file_path").alias("file"), "pairs", "documents")
     held = chunks.select("chunk", "file", F.explode_outer(F.arrays_zip("pairs", "documents")).alias("p")).select(
         "chunk", "file", F.col("p.pairs").alias("pair"), F.col("p.documents").alias("documents")
