@@ -68,8 +68,8 @@ def job_root(spark: SparkSession, purpose: str, source: str) -> str:
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    """Write one table as Parquet into a folder that must not exist yet."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write one table as Parquet, compressed by zstd, into a folder that must not exist yet."""
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
 
 
 def run_concurrently(actions: Mapping[str, Callable[[], T]], jobs: int = CONCURRENT_JOBS) -> dict[str, T]:
