@@ -94,7 +94,7 @@ def _write_parts(folder: str, name: str, rows: DataFrame) -> list[tuple[str, str
     """Write rows by ``month``; the parts written."""
     path = f"{folder}/{name}"
     # The month stays a column of the files, which are read one part at a time.
-    rows.withColumn("part", F.col("month")).repartition("part").write.partitionBy("part").parquet(path)
+    rows.withColumn("part", F.col("month")).repartition("part").write.partitionBy("part").option("compression", "zstd").parquet(path)
     months = rows.sparkSession.read.parquet(path).select("month").distinct().collect()  # as many as the calendar has
     return [(name, month, f"{path}/part={month}") for (month,) in sorted(months)]
 
