@@ -146,27 +146,64 @@ def with_tiles(
     return ranked.withColumn(name, tile_of(pos, size, tiles)).drop(pos, size)
 
 
-def group_medians(df: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+def group_medians(df: DataFrame, group: Sequence[str], values: Sequence[str], step: float = 0.01) -> DataFrame:
     """Exact median of each of the ``values`` per group (the mean of the two
     middle values for an even count).  NULL values are ignored; repeated
     values all count.
 
-    All columns are sorted together, once.  A very large group is spread over
+    Values are first counted in steps of ``step``; only those in the steps that
+    hold a group's middle are then sorted.  Choose ``step`` so that a group
+    spans a few to some thousand steps.  A very large group is spread over
     several tasks by the range partitioning of ``with_positions``, and so are
     many copies of one value, which an input number tells apart.
     """
-    pos, size, column, value, copy = "__sw_pos", "__sw_size", "__sw_column", "__sw_value", "__sw_copy"
-    cells = df.select(*group, F.posexplode(F.array(*values)).alias(column, value)).where(F.col(value).isNotNull())
+    pos, column, value, copy, middle = "__sw_pos", "__sw_column", "__sw_value", "__sw_copy", "__sw_middle"
+    middles = _middle_steps(df, group, values, step).cache()
+    middles.count()  # so that Spark knows how small the table is when it plans the join
+    each = [F.struct(F.col(v).alias(value), F.col(f"{middle}{i}").alias(middle)) for i, v in enumerate(values)]
+    rows = _join_slices(df.select(*group, *values), middles, group).select(*group, F.posexplode(F.array(*each)).alias(column, "cell"))
+    near = rows.select(*group, column, f"cell.{value}", f"cell.{middle}.*").where(
+        _step_of(value, step).between(F.col("first"), F.col("last"))
+    )
     ranked = with_positions(
-        cells.withColumn(copy, F.monotonically_increasing_id()),
+        near.withColumn(copy, F.monotonically_increasing_id()),
         [F.col(value).asc(), F.col(copy).asc()],
         group=[*group, column],
         position=pos,
-        group_size=size,
     )
-    lower = _idiv(F.col(size) + 1, 2)
-    upper = _idiv(F.col(size), 2) + 1
-    middle = ranked.where((F.col(pos) == lower) | (F.col(pos) == upper))
-    return middle.groupBy(*group).agg(
+    middles.unpersist()  # the ranked rows are stored
+    place = F.col(pos) + F.col("before")
+    found = ranked.where((place == _lower_middle("size")) | (place == _upper_middle("size")))
+    return found.groupBy(*group).agg(
         *[F.avg(F.when(F.col(column) == i, F.col(value))).alias(name) for i, name in enumerate(values)]
     )
+
+
+def _lower_middle(size: str) -> Column:
+    return _idiv(F.col(size) + 1, 2)
+
+
+def _upper_middle(size: str) -> Column:
+    return _idiv(F.col(size), 2) + 1
+
+
+def _step_of(value: str, step: float) -> Column:
+    return F.rint(F.col(value) / F.lit(step))
+
+
+def _middle_steps(df: DataFrame, group: Sequence[str], values: Sequence[str], step: float) -> DataFrame:
+    """Per group and value column: the first and last step that hold a middle
+    value, the number of values in earlier steps, and that of all values."""
+    column, value, at, n = "__sw_column", "__sw_value", "__sw_step", "__sw_n"
+    cells = df.select(*group, F.posexplode(F.array(*values)).alias(column, value)).where(F.col(value).isNotNull())
+    counted = cells.groupBy(*group, column, _step_of(value, step).alias(at)).agg(F.count(F.lit(1)).alias(n))
+    whole = Window.partitionBy(*group, column)
+    until = F.sum(n).over(whole.orderBy(at))
+    placed = counted.withColumns({"before": until - F.col(n), "until": until, "size": F.sum(n).over(whole)})
+    held = placed.where((F.col("before") < _upper_middle("size")) & (F.col("until") >= _lower_middle("size")))
+    bounds = F.struct(*[f(c).alias(name) for f, c, name in (
+        (F.min, at, "first"), (F.max, at, "last"), (F.min, "before", "before"), (F.max, "size", "size"))])
+    per_column = held.groupBy(*group, column).agg(bounds.alias("bounds"))
+    return per_column.groupBy(*group).agg(
+        *[F.max(F.when(F.col(column) == i, F.col("bounds"))).alias(f"__sw_middle{i}") for i in range(len(values))]
+    )

@@ -37,10 +37,22 @@ from starwright.plans import reports as report_plan
 from starwright.plans import silver as silver_plan
 from starwright.plans.checks import run_standard_checks
 from starwright.sources import runs
+from starwright.sources.aligned import write_aligned
 from starwright.sources.raw import RAW_TABLES, read_raw_tables
 from starwright.sources.text_files import read_csv, read_json, write_csv, write_json
 
 
+# Tables stored in buckets by order.
+BY_ORDER = {
+    ("silver", "orders"),
+    ("silver", "order_items"),
+    ("silver", "payments"),
+    ("silver", "reviews"),
+    ("work", "order_measures"),
+    ("gold", "fact_orders"),
+}
+
+
 class QualityGateError(RuntimeError):
     """Raised after the check results were saved, when an error check failed."""
 
@@ -98,8 +110,13 @@ class Run:
         return f"{self.folder}/{layer}/{name}"
 
     def store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the run's ``layer.name`` and return it read back."""
+        """Write ``df`` as the run's ``layer.name`` and return it read back.
+
+        Tables that are joined by order are stored by order, so that these joins don't move their rows.
+        """
         path = self.path(layer, name)
+        if (layer, name) in BY_ORDER:
+            return write_aligned(df, path, "order_id")
         runs.write_table(df, path)
         return self.spark.read.parquet(path)
 
@@ -132,7 +149,8 @@ def build_silver(run: Run, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]
     raw = {name: _without_lineage(df) for name, df in bronze.items()}
     ledger = silver_plan.quarantine_ledger(raw["shop_orders"], raw["order_payments"], run.run_time)
     first = {"quarantine": run.store("silver", "quarantine", ledger)}
-    first["orders"] = run.store("silver", "orders", silver_plan.clean_orders(raw["shop_orders"]))
+    rejected = silver_plan.rejected_orders(first["quarantine"])
+    first["orders"] = run.store("silver", "orders", silver_plan.clean_orders(raw["shop_orders"], rejected))
     rest = silver_plan.silver_tables(raw, first["orders"])
     del rest["orders"]
     return first | run.store_all("silver", rest)

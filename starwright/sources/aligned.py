@@ -31,15 +31,7 @@ def store_aligned(
     run_id = runs.new_run_id(run_time)
 
     def write(name: str, df: DataFrame) -> None:
-        # One task a bucket, so that each bucket is one sorted file.
-        (
-            df.repartition(buckets, key)
-            .write.format("parquet")
-            .bucketBy(buckets, key)
-            .sortBy(key)
-            .option("path", f"{root}/{run_id}/{name}")
-            .saveAsTable(_table(root, run_id, name))
-        )
+        _write_buckets(df, f"{root}/{run_id}/{name}", _table(root, run_id, name), key, buckets)
 
     runs.run_concurrently({name: (lambda n=name, df=df: write(n, df)) for name, df in tables.items()})
     spark.createDataFrame([(key, buckets)], _LAYOUT).coalesce(1).write.json(f"{root}/{run_id}/_layout")
@@ -47,6 +39,32 @@ def store_aligned(
     return {name: spark.table(_table(root, run_id, name)) for name in tables}
 
 
+def write_aligned(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) -> DataFrame:
+    """Write one table in buckets to a new folder, and return it read back.
+
+    Only the result knows of the buckets; to other readers the folder is plain Parquet.
+    """
+    table = _table(path, "", "table")
+    _write_buckets(df, path, table, key, buckets)
+    stored = df.sparkSession.table(table)
+    # The catalogue was needed only to open it. The files stay, as the table has a path of its own.
+    df.sparkSession.sql(f"DROP TABLE {table}")
+    return stored
+
+
+def _write_buckets(df: DataFrame, path: str, table: str, key: str, buckets: int) -> None:
+    # One task a bucket, so that each bucket is one sorted file.
+    (
+        df.repartition(buckets, key)
+        .write.format("parquet")
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("compression", "zstd")
+        .option("path", path)
+        .saveAsTable(table)
+    )
+
+
 def open_aligned(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the store at ``root``, also in a session that did not write it."""
     run_id = runs.current_run(spark, root)

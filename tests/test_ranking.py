@@ -7,6 +7,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
+from starwright.operators import ranking
 from starwright.operators.ranking import group_medians, surrogate_key, tile_of, with_positions, with_tiles
 
 
@@ -122,3 +123,18 @@ def test_medians_of_several_columns_with_many_copies(spark):
     df = spark.createDataFrame(rows, "zip string, lat double, lng double").repartition(4)
     found = {r[0]: tuple(r[1:]) for r in group_medians(df, ["zip"], ["lat", "lng"]).collect()}
     assert found == {"a": (1.5, 1.0), "b": (2.5, 3.0)}
+
+
+def test_only_values_near_the_middle_are_sorted(spark, monkeypatch):
+    rnd, sorted_rows = random.Random(2), []
+    rows = [(i % 3, rnd.uniform(-9, 9), rnd.gauss(0, 3)) for i in range(6001)]
+    df = spark.createDataFrame(rows, "grp int, a double, b double")
+
+    def watched(near, *args, **kwargs):
+        sorted_rows.append(near.count())
+        return with_positions(near, *args, **kwargs)
+
+    monkeypatch.setattr(ranking, "with_positions", watched)
+    found = {r[0]: tuple(r[1:]) for r in group_medians(df, ["grp"], ["a", "b"], step=0.1).collect()}
+    assert found == {g: tuple(statistics.median(r[c] for r in rows if r[0] == g) for c in (1, 2)) for g in range(3)}
+    assert len(sorted_rows) == 1 and sorted_rows[0] < 600

@@ -32,3 +32,19 @@ def test_layers_of_reports_hold_no_copy_of_the_raw_tables(spark, data_root):
         assert rows.columns == [*raw[name].columns, "_source_file", "_loaded_at"]
         assert rows.drop("_source_file", "_loaded_at").exceptAll(raw[name]).isEmpty()
         assert rows.count() == raw[name].count()
+
+
+def test_layers_are_joined_by_order_without_moving_rows(spark, data_root):
+    layers = jobs.stored_layers(spark, f"{data_root}/sf0.001")
+    orders, facts = layers.silver["orders"], layers.gold["fact_orders"]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = orders.join(facts, "order_id").join(layers.silver["order_items"], "order_id", "left_semi")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert 0 < joined.count() <= orders.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert not [t.name for t in spark.catalog.listTables() if t.name.endswith("_table")]
+    assert spark.read.parquet(layers.run.path("silver", "orders")).count() == orders.count()
