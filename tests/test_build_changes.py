@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from starwright.plans.build_changes import gold_changes, table_changes
+from starwright.sources.aligned import write_aligned
 
 
 def test_changes_of_a_table(spark):
@@ -38,3 +39,19 @@ def test_renumbered_keys_are_no_change(spark):
         ("fact_sales", "product_key"): (0, 0, 0, 2), ("fact_sales", "price"): (0, 0, 0, 2),
         ("fact_orders", "customer_key"): (0, 0, 0, 1),
     }
+
+
+def test_facts_stored_by_order_are_compared_where_they_lie(spark, tmp_path):
+    schema = "order_id string, customer_key long, items long"
+    old = write_aligned(spark.createDataFrame([("a", 1, 1), ("b", 2, 1), ("c", None, 1)], schema), f"{tmp_path}/old", "order_id", 2)
+    new = write_aligned(spark.createDataFrame([("a", 2, 1), ("b", 1, 3), ("c", 9, 1)], schema), f"{tmp_path}/new", "order_id", 2)
+    # The first two people changed numbers, and number 9 stands for nobody.
+    names = [spark.createDataFrame(people, "number long, meant string") for people in ([(1, "ann"), (2, "bob")], [(2, "ann"), (1, "abe")])]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = table_changes(old, new, ["order_id"], {"customer_key": tuple(names)})
+        assert "hashpartitioning(order_id" not in changes._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in changes.collect()} == {("customer_key", 0, 0, 1, 2), ("items", 0, 0, 1, 2)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
