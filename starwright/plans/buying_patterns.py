@@ -6,7 +6,10 @@ detail, which the star schema's reports don't keep.  Values are unrounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import year_month
@@ -50,8 +53,9 @@ def customer_address_history(orders: DataFrame, customers: DataFrame) -> DataFra
 def sales_cube(sales: DataFrame, customer_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Active sales by month, customer state and category, with all subtotals.
 
-    Orders and customers are counted anew at each level, each over its own
-    distinct rows; sums go up from the lowest level, which has few rows.
+    Orders and customers are counted anew at each level.  Each of them first
+    gathers the few lowest rows it belongs to, so that only counts go up from
+    there, as sums do.
     """
     day = F.col("purchase_date_key")
     month = F.when(day.isNotNull(), F.format_string("%04d-%02d", F.floor(day / 10000), F.floor(day / 100) % 100))
@@ -65,10 +69,14 @@ def sales_cube(sales: DataFrame, customer_dim: DataFrame, product_dim: DataFrame
     lowest = lines.groupBy(*levels).agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")
     )
+    subsets = [kept for n in range(len(levels) + 1) for kept in combinations(levels, n)]
     used = F.concat_ws("+", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in levels]).alias("used")
 
     def distinct(column: str, name: str) -> DataFrame:
-        return lines.select(*levels, column).distinct().cube(*levels).agg(used, F.count_distinct(column).alias(name))
+        cells = F.collect_set(F.struct(*levels)).alias("cells")
+        each = lines.where(F.col(column).isNotNull()).groupBy(column).agg(cells)
+        counted = each.select(F.explode(F.flatten(F.array(*[_cells_at(kept, levels) for kept in subsets]))).alias("cell"))
+        return counted.select("cell.*").groupBy("used", *levels).agg(F.count(F.lit(1)).alias(name))
 
     sums = lowest.cube(*levels).agg(used, *[F.sum(c).alias(c) for c in ("items", "revenue", "freight")])
     parts = sums.unionByName(distinct("order_id", "orders"), allowMissingColumns=True).unionByName(
@@ -87,6 +95,16 @@ def sales_cube(sales: DataFrame, customer_dim: DataFrame, product_dim: DataFrame
     )
 
 
+def _cells_at(kept: Sequence[str], levels: Sequence[str]) -> Column:
+    """The distinct ``cells`` that are left when only the ``kept`` levels are told apart."""
+
+    def cell(lowest: Column) -> Column:
+        values = [(lowest[c] if c in kept else F.lit(None).cast("string")).alias(c) for c in levels]
+        return F.struct(F.lit("+".join(kept)).alias("used"), *values)
+
+    return F.array_distinct(F.transform("cells", cell))
+
+
 def product_affinity(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Products bought in one order, and how much more often than by chance.
 

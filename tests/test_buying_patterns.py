@@ -51,6 +51,8 @@ def test_cube_counts_anew_at_each_level(spark):
     assert found["category", None, None, "toys"] == (2, 1, 2, D("5.00"), D("0.50"))
     assert found["year_month+state+category", "2018-02", None, "toys"] == (1, 1, 1, D("4.00"), D("0.00"))
     assert len(found) == 1 + 1 + 2 + 2 + 2 + 3 + 2 + 3
+    # Only the sums are copied for every level; ids of orders and customers are not.
+    assert bp.sales_cube(sales, people, products)._jdf.queryExecution().optimizedPlan().toString().count("Expand ") == 1
 
 
 def test_products_bought_together(spark):
