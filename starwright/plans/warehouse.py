@@ -42,14 +42,16 @@ from starwright.sources.raw import RAW_TABLES, read_raw_tables
 from starwright.sources.text_files import read_csv, read_json, write_csv, write_json
 
 
-# Tables stored in buckets by order.
-BY_ORDER = {
-    ("silver", "orders"),
-    ("silver", "order_items"),
-    ("silver", "payments"),
-    ("silver", "reviews"),
-    ("work", "order_measures"),
-    ("gold", "fact_orders"),
+# Tables stored in buckets, with the key of their buckets.
+BUCKETED_BY = {
+    ("silver", "orders"): "order_id",
+    ("silver", "order_items"): "order_id",
+    ("silver", "payments"): "order_id",
+    ("silver", "reviews"): "order_id",
+    ("silver", "customers"): "customer_unique_id",
+    ("work", "order_measures"): "order_id",
+    ("gold", "fact_sales"): "order_id",
+    ("gold", "fact_orders"): "order_id",
 }
 
 
@@ -112,11 +114,11 @@ class Run:
     def store(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the run's ``layer.name`` and return it read back.
 
-        Tables that are joined by order are stored by order, so that these joins don't move their rows.
+        Tables that are joined or grouped by order or person are stored by it, so that this doesn't move their rows.
         """
         path = self.path(layer, name)
-        if (layer, name) in BY_ORDER:
-            return write_aligned(df, path, "order_id")
+        if (layer, name) in BUCKETED_BY:
+            return write_aligned(df, path, BUCKETED_BY[layer, name])
         runs.write_table(df, path)
         return self.spark.read.parquet(path)
 

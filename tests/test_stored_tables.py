@@ -7,6 +7,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from starwright import jobs
+from starwright.operators.quality import duplicated_keys
+from starwright.plans import gold
 from starwright.sources import runs
 from starwright.sources.raw import read_raw_tables
 
@@ -48,3 +50,13 @@ def test_layers_are_joined_by_order_without_moving_rows(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert not [t.name for t in spark.catalog.listTables() if t.name.endswith("_table")]
     assert spark.read.parquet(layers.run.path("silver", "orders")).count() == orders.count()
+
+
+def test_customers_and_sold_lines_are_grouped_without_moving_rows(spark, data_root):
+    layers = jobs.stored_layers(spark, f"{data_root}/sf0.001")
+    customers, sales = layers.silver["customers"], layers.gold["fact_sales"]
+    for grouped in (gold.people(customers), duplicated_keys(sales, ["order_id", "order_item_id"])):
+        plan = grouped._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" in plan and "Exchange" not in plan
+    assert gold.people(customers).count() == customers.select("customer_unique_id").distinct().count() > 0
+    assert spark.read.parquet(layers.run.path("gold", "fact_sales")).count() == sales.count() > 0
