@@ -37,7 +37,7 @@ from starwright.plans import reports as report_plan
 from starwright.plans import silver as silver_plan
 from starwright.plans.checks import run_standard_checks
 from starwright.sources import runs
-from starwright.sources.aligned import write_aligned
+from starwright.sources.aligned import deal_out, write_aligned
 from starwright.sources.raw import RAW_TABLES, read_raw_tables
 from starwright.sources.text_files import read_csv, read_json, write_csv, write_json
 
@@ -152,8 +152,11 @@ def build_silver(run: Run, bronze: dict[str, DataFrame]) -> dict[str, DataFrame]
     ledger = silver_plan.quarantine_ledger(raw["shop_orders"], raw["order_payments"], run.run_time)
     first = {"quarantine": run.store("silver", "quarantine", ledger)}
     rejected = silver_plan.rejected_orders(first["quarantine"])
-    first["orders"] = run.store("silver", "orders", silver_plan.clean_orders(raw["shop_orders"], rejected))
-    rest = silver_plan.silver_tables(raw, first["orders"])
+    orders = silver_plan.clean_orders(raw["shop_orders"], rejected)
+    first["orders"] = run.store("silver", "orders", deal_out(orders, "order_id"))
+    by_order = {name: deal_out(raw[name], "order_id") for name in ("order_items", "order_payments", "order_reviews")}
+    rest = silver_plan.silver_tables(raw | by_order, first["orders"])
+    rest["customers"] = deal_out(rest["customers"], "customer_unique_id")
     del rest["orders"]
     return first | run.store_all("silver", rest)
 
@@ -180,7 +183,7 @@ def build_gold(
         "work",
         "order_measures",
         gold_plan.order_measures(
-            s["orders"], s["customers"], stored["dim_customer"], s["reviews"], s["payments"]
+            s["orders"], s["customers"], stored["dim_customer"], s["reviews"], s["payments"], move=deal_out
         ),
     )
     facts = {

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.text import pack_id, unpack_id
 from starwright.sources import runs
 
 BUCKETS = 32
@@ -52,6 +53,17 @@ def write_aligned(df: DataFrame, path: str, key: str, buckets: int = BUCKETS) ->
     return stored
 
 
+def deal_out(df: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
+    """The same rows, moved to where ``write_aligned`` and joins with its tables need them.
+
+    Text columns named ``..._id`` are packed on the way, which halves what hex ids take.
+    """
+    ids = [name for name, kind in df.dtypes if kind == "string" and name.endswith("_id")]
+    packed = df.withColumns({name: pack_id(name) for name in ids})
+    moved = packed.repartition(buckets, unpack_id(key) if key in ids else F.col(key))
+    return moved.withColumns({name: unpack_id(name) for name in ids})
+
+
 def _write_buckets(df: DataFrame, path: str, table: str, key: str, buckets: int) -> None:
     # One task a bucket, so that each bucket is one sorted file.
     (

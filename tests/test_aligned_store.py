@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starwright.plans import gold, order_store
 from starwright.sources import aligned, runs
@@ -69,3 +70,16 @@ def test_storing_again_replaces_the_tables(spark):
     found = aligned.open_aligned(spark, root, "orders")
     assert found.select(aligned.bucket_number().alias("b")).distinct().count() == 3
     assert sorted(r["id"] for r in found.collect()) == list(range(30))
+
+
+def test_rows_are_dealt_out_once_with_packed_ids(spark):
+    rows = spark.range(60).selectExpr("IF(id % 7 = 0, NULL, md5(CAST(id % 20 AS STRING))) AS order_id", "concat('c', id) AS customer_id", "id")
+    dealt = aligned.deal_out(rows, "order_id", 4)
+    assert dealt.schema.simpleString() == rows.schema.simpleString()
+    assert Counter(map(tuple, dealt.collect())) == Counter(map(tuple, rows.collect()))
+    again = dealt.repartition(4, "order_id")  # as a table stored by order asks for
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "unhex" in plan.split("Exchange")[1]
+    places = again.select("order_id", F.spark_partition_id().alias("place"))
+    wanted = rows.repartition(4, "order_id").select("order_id", F.spark_partition_id().alias("place"))
+    assert set(map(tuple, places.collect())) == set(map(tuple, wanted.collect()))
